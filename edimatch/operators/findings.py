@@ -215,3 +215,34 @@ def findings_resolved_since(
     current = findings(lines, receipts, as_of, mode, rules)
     previous = findings(lines, receipts, prev, mode, rules)
     return _identity_anti_join(previous, current)
+
+
+def month_end_history(
+    lines: DataFrame,
+    receipts: DataFrame,
+    first_month: dt.date,
+    last_month: dt.date,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """Month-end findings for every first-of-month from ``first_month`` to ``last_month``.
+
+    Each run reads the same tables; ``run_month`` precedes the 20 columns.
+    The receipt side of every run is the same plan, so its aggregation is
+    shared between the runs.
+    """
+    months = []
+    m = first_month.replace(day=1)
+    while m <= last_month:
+        months.append(m)
+        m = (m + dt.timedelta(days=32)).replace(day=1)
+    out = None
+    for m in months:
+        part = findings(lines, receipts, m, MONTH_END, rules).select(
+            F.lit(m).alias("run_month"), *FINDING_COLUMNS
+        )
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        return findings(lines, receipts, first_month, MONTH_END, rules).select(
+            F.lit(first_month).alias("run_month"), *FINDING_COLUMNS
+        ).limit(0)
+    return out
