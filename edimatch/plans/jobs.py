@@ -14,10 +14,26 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from edimatch.operators import eligibility, extract, findings, ingest, totals
+from pyspark.sql import functions as F
+
+from edimatch import schemas
+from edimatch.operators import (
+    clusters,
+    eligibility,
+    extract,
+    findings,
+    ingest,
+    profiling,
+    report,
+    sketches,
+    totals,
+    validation,
+)
+from edimatch.plans import compaction, runs
 from edimatch.rules import DAILY, DEFAULT_RULES, MONTH_END, to_date
+from edimatch.session import new_work_dir
 from edimatch.sources import inbox
+from edimatch.sources.batch_table import BatchTable, VersionedTable
 from edimatch.sources.tables import Tables
 
 
@@ -260,3 +276,190 @@ def _add_months(d: dt.date, months: int) -> dt.date:
     index = d.year * 12 + (d.month - 1) + months
     return dt.date(index // 12, index % 12 + 1, 1)
 
+
+
+# -- reports over the stored tables ------------------------------------------
+
+
+def daily_invoice_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines, files, POs, quantity and amount per invoice date."""
+    return profiling.daily_invoice_volume(Tables(spark, tables_dir).invoice_lines())
+
+
+def invoice_document_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines, quantity and amounts per loaded file."""
+    return profiling.invoice_document_totals(Tables(spark, tables_dir).invoice_lines())
+
+
+def resent_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices loaded from more than one file."""
+    return profiling.resent_invoices(Tables(spark, tables_dir).invoice_lines())
+
+
+def invoices_outside_period(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Eligible invoices dated before the month-end period."""
+    return profiling.invoices_outside_period(
+        Tables(spark, tables_dir).invoice_lines(), _as_of(spark, tables_dir, as_of)
+    )
+
+
+def top_po_by_invoice_lines(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """The POs with the most invoice lines."""
+    return profiling.top_po_by_invoice_lines(Tables(spark, tables_dir).invoice_lines(), k)
+
+
+def receipt_files_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt files loaded per day."""
+    return profiling.receipt_files_per_day(Tables(spark, tables_dir).receipt_files())
+
+
+def po_reconciliation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything invoiced against everything ordered and received, per PO."""
+    t = Tables(spark, tables_dir)
+    return profiling.po_reconciliation_summary(t.invoice_lines(), t.receipts())
+
+
+def receipts_without_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Receipt groups no invoice line could ever match."""
+    t = Tables(spark, tables_dir)
+    return profiling.receipts_without_invoice(t.invoice_lines(), t.receipts())
+
+
+def price_difference_by_sku(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Month-end price differences per product."""
+    return profiling.price_difference_by_sku(findings_month_end(spark, tables_dir, as_of))
+
+
+def findings_diff_pct_quantiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Quantiles of the relative differences of month-end findings per label."""
+    return profiling.diff_pct_quantiles(findings_month_end(spark, tables_dir, as_of))
+
+
+def approx_distinct_files_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct file names arriving per day."""
+    return sketches.approx_distinct_files_per_day(Tables(spark, tables_dir).edi_inbox())
+
+
+def heavy_hitter_po_numbers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """POs holding at least one percent of all invoice lines."""
+    return sketches.heavy_hitters(Tables(spark, tables_dir).invoice_lines())
+
+
+def duplicate_document_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox names that carry the same invoice, through any chain of copies."""
+    return clusters.duplicate_document_clusters(Tables(spark, tables_dir).edi_inbox())
+
+
+def _quarantine(spark: SparkSession, bad: DataFrame, name: str) -> DataFrame:
+    folder = f"{new_work_dir(spark, 'quarantine')}/{name}"
+    bad.write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def invoice_lines_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine invoice lines whose values cannot be trusted."""
+    bad = validation.invoice_lines_validation(Tables(spark, tables_dir).invoice_lines())
+    return _quarantine(spark, bad, "invoice_lines")
+
+
+def receipts_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine receipt lines with missing or impossible values."""
+    bad = validation.receipts_validation(Tables(spark, tables_dir).receipts())
+    return _quarantine(spark, bad, "receipts")
+
+
+# -- ingestion jobs ------------------------------------------------------------
+
+
+def _work_tables(spark: SparkSession, tables_dir: str) -> tuple[BatchTable, BatchTable]:
+    """A fresh invoice table over the stored lines, and a fresh rejects table."""
+    work = new_work_dir(spark, "ingest")
+    t = Tables(spark, tables_dir)
+    table = BatchTable(spark, f"{work}/invoice_lines", schemas.INVOICE_LINES, base_path=t.path("invoice_lines"))
+    rejects = BatchTable(spark, f"{work}/rejects", schemas.REJECTS)
+    return table, rejects
+
+
+def inbox_batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows one batch ingest of the inbox appends to the invoice table."""
+    table, rejects = _work_tables(spark, tables_dir)
+    return runs.batch_ingest(_docs(spark, tables_dir), table, rejects).appended
+
+
+def ingest_idempotent(spark: SparkSession, tables_dir: str, repeat: int = 2) -> DataFrame:
+    """The invoice table after ``repeat`` batch ingests of the same inbox."""
+    table, rejects = _work_tables(spark, tables_dir)
+    docs = _docs(spark, tables_dir)
+    for _ in range(repeat):
+        runs.batch_ingest(docs, table, rejects)
+    return table.read()
+
+
+def rejects_log_upsert(spark: SparkSession, tables_dir: str, repeat: int = 2) -> DataFrame:
+    """The stored rejects table after ``repeat`` batch runs over the same inbox."""
+    table, rejects = _work_tables(spark, tables_dir)
+    docs = _docs(spark, tables_dir)
+    for _ in range(repeat):
+        runs.batch_ingest(docs, table, rejects)
+    return rejects.read()
+
+
+def inbox_compaction(spark: SparkSession, tables_dir: str, repeat: int = 2) -> DataFrame:
+    """The columnar document table after merging all inbox arrivals ``repeat`` times."""
+    table = VersionedTable(spark, f"{new_work_dir(spark, 'documents')}/edi_documents", schemas.EDI_INBOX)
+    arrivals = Tables(spark, tables_dir).edi_inbox()
+    for _ in range(repeat):
+        compaction.merge_arrivals(arrivals, table)
+    return table.read()
+
+
+# -- whole runs ----------------------------------------------------------------
+
+
+def _reconcile(spark: SparkSession, tables_dir: str, as_of, mode: str, out_dir: str | None):
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or new_work_dir(spark, f"run-{mode}")
+    return runs.reconciliation_run(
+        t.invoice_lines(), t.receipts(), _docs(spark, tables_dir), t.receipt_files(),
+        _as_of(spark, tables_dir, as_of), mode, out_dir,
+    )
+
+
+def findings_report_export(
+    spark: SparkSession, tables_dir: str, as_of=None, mode: str = DAILY, out_dir: str | None = None
+) -> DataFrame:
+    """Write the run's report file (none without findings) and read it back."""
+    return _reconcile(spark, tables_dir, as_of, mode, out_dir).report
+
+
+def daily_reconciliation_run(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Daily job: report rows of the latest receipt day, report file and status row."""
+    return _reconcile(spark, tables_dir, as_of, DAILY, out_dir).report
+
+
+def month_end_close_run(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Month-end job: report rows since the start of last month, report file and status row."""
+    return _reconcile(spark, tables_dir, as_of, MONTH_END, out_dir).report
+
+
+def run_status(spark: SparkSession, tables_dir: str, as_of=None, mode: str = DAILY) -> DataFrame:
+    """The outcome of a run from its file counts and findings."""
+    t = Tables(spark, tables_dir)
+    as_of = _as_of(spark, tables_dir, as_of)
+    found = findings.findings(t.invoice_lines(), t.receipts(), as_of, mode)
+    return report.run_status(inbox.file_count(_docs(spark, tables_dir)), t.receipt_files(), found, as_of)
+
+
+def nightly_end_to_end_run(
+    spark: SparkSession, tables_dir: str, as_of=None, mode: str = DAILY, out_dir: str | None = None
+) -> DataFrame:
+    """Ingest the inbox, reconcile the updated table, report and state the outcome."""
+    t = Tables(spark, tables_dir)
+    as_of = _as_of(spark, tables_dir, as_of)
+    table, rejects = _work_tables(spark, tables_dir)
+    docs = _docs(spark, tables_dir)
+    ingested = runs.batch_ingest(docs, table, rejects)
+    appended = ingested.appended.agg(F.count(F.lit(1))).first()[0]
+    out_dir = out_dir or new_work_dir(spark, f"nightly-{mode}")
+    run = runs.reconciliation_run(table.read(), t.receipts(), docs, t.receipt_files(), as_of, mode, out_dir)
+    return run.status.withColumn("lines_appended", F.lit(appended).cast("long"))
