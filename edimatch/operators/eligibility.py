@@ -47,3 +47,26 @@ def excluded_invoice_lines(lines: DataFrame, rules: Rules = DEFAULT_RULES) -> Da
 def eligible_receipts(receipts: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Receipt lines except freight SKU ``0``; nulls, statuses and deleted lines stay."""
     return receipts.where(~F.col("sku").eqNullSafe(rules.excluded_sku))
+
+
+# The same selections in DuckDB SQL over the tables, for testing.
+ELIGIBLE_INVOICE_LINES_SQL = """
+SELECT * FROM invoice_lines
+WHERE doc_type IS NOT DISTINCT FROM 'DI'
+  AND lower(po_number) IS DISTINCT FROM 'christmas'
+  AND sku IS DISTINCT FROM '0'
+"""
+
+EXCLUDED_INVOICE_LINES_SQL = """
+SELECT *, CASE WHEN doc_type IS DISTINCT FROM 'DI' THEN 'NOT_DI'
+               WHEN lower(po_number) IS NOT DISTINCT FROM 'christmas' THEN 'CHRISTMAS'
+               ELSE 'ZERO_SKU' END AS reason
+FROM invoice_lines
+WHERE doc_type IS DISTINCT FROM 'DI'
+   OR lower(po_number) IS NOT DISTINCT FROM 'christmas'
+   OR sku IS NOT DISTINCT FROM '0'
+"""
+
+ELIGIBLE_RECEIPTS_SQL = """
+SELECT * FROM receipts WHERE sku IS DISTINCT FROM '0'
+"""

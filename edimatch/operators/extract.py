@@ -50,6 +50,19 @@ def segments(docs: DataFrame) -> DataFrame:
     )
 
 
+def _keys(docs: DataFrame) -> list[str]:
+    """Columns that identify a document: ``filename`` and any extra ones.
+
+    Extra columns (such as an arrival time) travel through every output,
+    after the output's own columns.
+    """
+    return ["filename"] + [c for c in docs.columns if c not in ("filename", "text")]
+
+
+def _extra(docs: DataFrame) -> list[str]:
+    return _keys(docs)[1:]
+
+
 def parse(docs: DataFrame) -> DataFrame:
     """Per document: its segments with their checks, header and items.
 
@@ -63,7 +76,8 @@ def parse(docs: DataFrame) -> DataFrame:
         edi.segments_of(F.col("text")),
         lambda s, i: F.struct(i.alias("pos"), s.alias("seg"), edi.elements_of(s).alias("el")),
     )
-    staged = docs.select("filename", indexed.alias("_idx"))
+    keys = _keys(docs)
+    staged = docs.select(*keys, indexed.alias("_idx"))
     with_next = F.zip_with(
         "_idx",
         F.slice("_idx", 2, F.greatest(F.size("_idx") - 1, F.lit(1))),
@@ -71,15 +85,15 @@ def parse(docs: DataFrame) -> DataFrame:
             a["pos"].alias("pos"), a["seg"].alias("seg"), a["el"].alias("el"), b["el"].alias("next_el")
         ),
     )
-    staged = staged.select("filename", with_next.alias("_segs"))
+    staged = staged.select(*keys, with_next.alias("_segs"))
     staged = staged.select(
-        "filename",
+        *keys,
         "_segs",
         F.filter("_segs", lambda x: edi.element(x["el"], 0) == edi.HEADER_TAG).alias("_bigs"),
     )
     header = F.try_element_at(F.col("_bigs"), F.lit(-1))
     staged = staged.select(
-        "filename",
+        *keys,
         "_segs",
         header.alias("header"),
         F.slice("_bigs", 1, F.greatest(F.size("_bigs") - 1, F.lit(0))).alias("superseded"),
@@ -107,7 +121,7 @@ def parse(docs: DataFrame) -> DataFrame:
     hdr_el = F.col("header.el")
     header_ok = (F.size(hdr_el) >= 8) & edi.parse_date(edi.element(hdr_el, 1)).isNotNull()
     return staged.select(
-        "filename",
+        *keys,
         "header",
         "superseded",
         F.coalesce(F.transform(items, item_check), F.array().cast(_ITEM_TYPE)).alias("items"),
@@ -156,7 +170,7 @@ def rejects(docs: DataFrame) -> DataFrame:
         F.coalesce(bad_items.cast(reject_array), empty),
         F.coalesce(superseded.cast(reject_array), empty),
     )
-    return parsed.select("filename", F.inline(all_rejects))
+    return parsed.select("filename", F.inline(all_rejects), *_extra(docs))
 
 
 def _good(parsed: DataFrame) -> DataFrame:
@@ -179,6 +193,7 @@ def headers(docs: DataFrame) -> DataFrame:
         edi.element(hdr, 4).alias("po_number"),
         edi.element(hdr, 7).alias("doc_type"),
         F.size("items").cast("int").alias("item_count"),
+        *_extra(docs),
     )
 
 
@@ -202,7 +217,7 @@ def items(docs: DataFrame) -> DataFrame:
     description``; the description keeps its apostrophes.
     """
     good = _good(parse(docs))
-    return good.select("filename", F.inline(F.transform("items", _item_struct)))
+    return good.select("filename", F.inline(F.transform("items", _item_struct)), *_extra(docs))
 
 
 def invoice_lines(docs: DataFrame) -> DataFrame:
@@ -220,6 +235,7 @@ def invoice_lines(docs: DataFrame) -> DataFrame:
         edi.parse_date(edi.element(hdr, 1)).alias("date"),
         edi.element(hdr, 7).alias("doc_type"),
         F.inline(F.transform("items", _item_struct)),
+        *_extra(docs),
     )
     return flat.select(
         "filename",
@@ -233,6 +249,7 @@ def invoice_lines(docs: DataFrame) -> DataFrame:
         F.translate(F.col("description"), "'", "").alias("description"),
         "sku",
         "measure_unit",
+        *_extra(docs),
     )
 
 
@@ -273,4 +290,5 @@ def document_outcomes(docs: DataFrame) -> DataFrame:
         _fatal().alias("fatal"),
         (F.size("superseded") > 0).alias("superseded"),
         F.size("items").cast("long").alias("item_count"),
+        *_extra(docs),
     )

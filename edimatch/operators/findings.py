@@ -246,3 +246,15 @@ def month_end_history(
             F.lit(first_month).alias("run_month"), *FINDING_COLUMNS
         ).limit(0)
     return out
+
+
+def findings_sql(as_of_literal: str, mode: str) -> str:
+    """The findings of a run as a DuckDB statement over the two tables.
+
+    ``as_of_literal`` is a SQL DATE literal. The statement lives in
+    ``findings.sql`` beside this module.
+    """
+    from importlib.resources import files
+
+    text = files("edimatch.operators").joinpath("findings.sql").read_text()
+    return text.format(as_of=as_of_literal, mode=f"'{mode}'")

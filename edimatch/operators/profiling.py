@@ -163,3 +163,82 @@ def diff_pct_quantiles(found: DataFrame, accuracy: int = 10_000) -> DataFrame:
         F.col("_q")[1].alias("p90"),
         F.col("_q")[2].alias("p99"),
     )
+
+
+# The same reports in DuckDB SQL over the tables, for testing.
+DAILY_INVOICE_VOLUME_SQL = """
+SELECT date, count(*) AS lines, count(DISTINCT filename) AS files,
+       count(DISTINCT po_number) AS pos, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(total) AS DECIMAL(28,2)) AS amount
+FROM invoice_lines GROUP BY date
+"""
+
+INVOICE_DOCUMENT_TOTALS_SQL = """
+SELECT filename, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(sum(round_even(quantity * unit_price, 2)) AS DECIMAL(28,2)) AS amount,
+       CAST(sum(total) AS DECIMAL(28,2)) AS stored_amount
+FROM invoice_lines GROUP BY filename
+"""
+
+RESENT_INVOICES_SQL = """
+SELECT po_number, invoice_number, count(DISTINCT filename) AS files,
+       count(DISTINCT date) AS dates,
+       string_agg(DISTINCT filename, ', ' ORDER BY filename) AS filenames
+FROM invoice_lines GROUP BY po_number, invoice_number
+HAVING count(DISTINCT filename) >= 2
+"""
+
+INVOICES_OUTSIDE_PERIOD_SQL = """
+SELECT po_number, date, count(*) AS lines, count(DISTINCT filename) AS files,
+       CAST(round(sum(quantity * unit_price), 2) AS DECIMAL(28,2)) AS amount
+FROM invoice_lines
+WHERE doc_type = 'DI' AND lower(po_number) <> 'christmas' AND sku <> '0' AND date < {start}
+GROUP BY po_number, date
+"""
+
+TOP_PO_BY_INVOICE_LINES_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY lines DESC, po_number) AS INTEGER) AS rank,
+       po_number, lines, lines / (SELECT count(*) FROM invoice_lines) AS share
+FROM (SELECT po_number, count(*) AS lines FROM invoice_lines GROUP BY po_number)
+ORDER BY lines DESC, po_number LIMIT {k}
+"""
+
+RECEIPT_FILES_PER_DAY_SQL = """
+SELECT CAST(received_at AT TIME ZONE 'UTC' AS DATE) AS day, count(*) AS files,
+       CAST(sum(size_bytes) AS BIGINT) AS bytes
+FROM receipt_files GROUP BY 1
+"""
+
+PO_RECONCILIATION_SUMMARY_SQL = """
+WITH inv AS (
+  SELECT po_number, count(*) AS invoice_lines, count(DISTINCT filename) AS files,
+         CAST(sum(quantity) AS BIGINT) AS invoiced_quantity,
+         CAST(round(sum(quantity * unit_price), 2) AS DECIMAL(28,2)) AS invoiced_amount
+  FROM invoice_lines
+  WHERE doc_type = 'DI' AND lower(po_number) <> 'christmas' AND sku <> '0'
+  GROUP BY po_number
+), rec AS (
+  SELECT po_number, count(*) AS receipt_lines,
+         CAST(sum(CAST(quantity AS BIGINT) * uom_quantity) AS BIGINT) AS ordered_units,
+         CAST(round(sum((received + remaining) * unit_price), 2) AS DECIMAL(28,2)) AS real_amount
+  FROM receipts WHERE sku <> '0' GROUP BY po_number
+)
+SELECT inv.*, coalesce(rec.receipt_lines, 0) AS receipt_lines, rec.ordered_units, rec.real_amount
+FROM inv LEFT JOIN rec USING (po_number)
+"""
+
+RECEIPTS_WITHOUT_INVOICE_SQL = """
+WITH groups AS (
+  SELECT po_number, status, sku, date, measure_unit,
+         CAST(sum(quantity) AS BIGINT) AS quantity, CAST(sum(received) AS BIGINT) AS received,
+         CAST(round(sum((received + remaining) * unit_price), 2) AS DECIMAL(18,2)) AS real_total
+  FROM receipts WHERE sku <> '0'
+  GROUP BY po_number, status, sku, date, measure_unit
+), eligible AS (
+  SELECT po_number, sku FROM invoice_lines
+  WHERE doc_type = 'DI' AND lower(po_number) <> 'christmas' AND sku <> '0'
+)
+SELECT * FROM groups g
+WHERE NOT EXISTS (SELECT 1 FROM eligible e
+                  WHERE e.po_number = g.po_number AND (e.sku = g.sku OR g.sku = 'Deleted'))
+"""

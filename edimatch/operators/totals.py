@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edimatch.functions.money import MONEY, round_cents
+from edimatch.functions.money import round_cents
 from edimatch.operators.eligibility import eligible_invoice_lines, eligible_receipts
 from edimatch.rules import DAILY, DEFAULT_RULES, MONTH_END, Rules, to_date
 from edimatch.schemas import INVOICE_GROUP_KEYS, RECEIPT_GROUP_KEYS
@@ -106,12 +106,40 @@ def files_by_po(lines: DataFrame) -> DataFrame:
     )
 
 
-__all__ = [
-    "MONEY",
-    "files_by_po",
-    "invoice_groups",
-    "invoice_totals",
-    "latest_receipt_date",
-    "period_start",
-    "receipt_totals",
-]
+# The same totals in DuckDB SQL over the tables, for testing. {start} is the
+# first date of the period as a DATE literal.
+INVOICE_TOTALS_SQL = """
+SELECT po_number, sku, date, measure_unit,
+       CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(avg(unit_price) AS DOUBLE) AS unit_price,
+       CAST(round(sum(quantity * unit_price), 2) AS DECIMAL(18,2)) AS total,
+       count(*) AS line_count
+FROM invoice_lines
+WHERE doc_type = 'DI' AND lower(po_number) <> 'christmas' AND sku <> '0' AND date >= {start}
+GROUP BY po_number, sku, date, measure_unit
+"""
+
+RECEIPT_TOTALS_SQL = """
+SELECT po_number, status, sku, date, measure_unit,
+       max(uom_quantity) AS uom_quantity,
+       CAST(sum(received) AS BIGINT) AS received,
+       CAST(sum(remaining) AS BIGINT) AS remaining,
+       CAST(sum(received + remaining) AS BIGINT) AS rev_quantity,
+       CAST(sum(quantity) AS BIGINT) AS quantity,
+       CAST(avg(unit_price) AS DOUBLE) AS unit_price,
+       CAST(round(sum(quantity * unit_price), 2) AS DECIMAL(18,2)) AS total,
+       CAST(round(sum((received + remaining) * unit_price), 2) AS DECIMAL(18,2)) AS real_total
+FROM receipts
+WHERE sku <> '0'
+GROUP BY po_number, status, sku, date, measure_unit
+"""
+
+LATEST_RECEIPT_DATE_SQL = """
+SELECT max(date) AS latest_date FROM receipts
+"""
+
+FILES_BY_PO_SQL = """
+SELECT po_number, string_agg(filename, ', ' ORDER BY filename) AS filenames
+FROM (SELECT DISTINCT po_number, filename FROM invoice_lines)
+GROUP BY po_number
+"""

@@ -50,3 +50,30 @@ def receipts_validation(receipts: DataFrame) -> DataFrame:
     checks = [(F.col(c).isNull(), reason) for c, reason in RECEIPT_REQUIRED]
     checks.append((F.col("uom_quantity") < 1, BAD_UOM))
     return receipts.withColumn("reasons", _reasons(checks)).where(F.size("reasons") > 0)
+
+
+# The same checks in DuckDB SQL over the tables, for testing.
+INVOICE_LINES_VALIDATION_SQL = """
+SELECT * FROM (
+  SELECT *, list_sort(list_filter([
+      CASE WHEN total IS DISTINCT FROM round_even(quantity * unit_price, 2) THEN 'TOTAL_MISMATCH' END,
+      CASE WHEN regexp_full_match(po_number, ' *') THEN 'EMPTY_PO_NUMBER' END,
+      CASE WHEN regexp_full_match(sku, ' *') THEN 'EMPTY_SKU' END], x -> x IS NOT NULL)) AS reasons
+  FROM invoice_lines)
+WHERE len(reasons) > 0
+"""
+
+RECEIPTS_VALIDATION_SQL = """
+SELECT * FROM (
+  SELECT *, list_sort(list_filter([
+      CASE WHEN status IS NULL THEN 'NULL_STATUS' END,
+      CASE WHEN measure_unit IS NULL THEN 'NULL_MEASURE_UNIT' END,
+      CASE WHEN uom_quantity IS NULL THEN 'NULL_UOM_QUANTITY' END,
+      CASE WHEN received IS NULL THEN 'NULL_RECEIVED' END,
+      CASE WHEN remaining IS NULL THEN 'NULL_REMAINING' END,
+      CASE WHEN quantity IS NULL THEN 'NULL_QUANTITY' END,
+      CASE WHEN unit_price IS NULL THEN 'NULL_UNIT_PRICE' END,
+      CASE WHEN uom_quantity < 1 THEN 'BAD_UOM' END], x -> x IS NOT NULL)) AS reasons
+  FROM receipts)
+WHERE len(reasons) > 0
+"""

@@ -68,6 +68,18 @@ REJECTS = T.StructType(
     ]
 )
 
+# Rejects of streamed arrivals: one arrival of a name is told from another
+# by its arrival time.
+STREAM_REJECTS = T.StructType(
+    [
+        T.StructField("filename", T.StringType()),
+        T.StructField("arrived_at", T.TimestampType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("segment", T.StringType()),
+    ]
+)
+
 # The 20 report columns in report order, with the header each one carries in
 # the report file.
 FINDINGS = T.StructType(
