@@ -58,7 +58,7 @@ SELECT * FROM (
   SELECT *, list_sort(list_filter([
       CASE WHEN total IS DISTINCT FROM round_even(quantity * unit_price, 2) THEN 'TOTAL_MISMATCH' END,
       CASE WHEN regexp_full_match(po_number, ' *') THEN 'EMPTY_PO_NUMBER' END,
-      CASE WHEN regexp_full_match(sku, ' *') THEN 'EMPTY_SKU' END], x -> x IS NOT NULL)) AS reasons
+      CASE WHEN regexp_full_match(sku, ' *') THEN 'EMPTY_SKU' END], lambda x: x IS NOT NULL)) AS reasons
   FROM invoice_lines)
 WHERE len(reasons) > 0
 """
@@ -73,7 +73,7 @@ SELECT * FROM (
       CASE WHEN remaining IS NULL THEN 'NULL_REMAINING' END,
       CASE WHEN quantity IS NULL THEN 'NULL_QUANTITY' END,
       CASE WHEN unit_price IS NULL THEN 'NULL_UNIT_PRICE' END,
-      CASE WHEN uom_quantity < 1 THEN 'BAD_UOM' END], x -> x IS NOT NULL)) AS reasons
+      CASE WHEN uom_quantity < 1 THEN 'BAD_UOM' END], lambda x: x IS NOT NULL)) AS reasons
   FROM receipts)
 WHERE len(reasons) > 0
 """
