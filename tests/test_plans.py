@@ -38,6 +38,6 @@ def test_extraction_plan_has_no_shuffle_or_python(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     t = Tables(spark, sf001)
     plan = _plan(inbox.documents(t.edi_inbox()).select("filename"))
-    assert "ReadSchema: struct<filename:string,text:string,arrived_at:timestamp>" in plan or "arrived_at" in plan
+    assert "ReadSchema: struct<filename:string>" in plan
     lines_plan = _plan(t.invoice_lines().select("filename").distinct())
     assert "ReadSchema: struct<filename:string>" in lines_plan

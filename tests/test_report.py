@@ -66,3 +66,13 @@ def test_report_written_only_with_findings(spark, scratch_dir):
     assert not os.path.exists(run.report_path)
     assert run.report.count() == 0
     assert run.status.first().status == "CLEAN"
+
+
+def test_report_keeps_spaces_and_empty_strings(spark, scratch_dir):
+    # Made-up values with spaces and an empty unit, which must survive the file.
+    lines = invoice_rows(spark, [dict(po_number=" PO 7 ", sku="A ", measure_unit="", quantity=8, unit_price=5)])
+    receipts = receipt_rows(spark, [dict(po_number=" PO 7 ", sku="A ", quantity=10, received=10, unit_price=5)])
+    found = FF.findings(lines, receipts, AS_OF, "month_end")
+    path = os.path.join(scratch_dir, "report")
+    assert report.write_report(FF.report_rows(found), path)
+    assert spark_rows(report.read_report(spark, path)) == spark_rows(found)
