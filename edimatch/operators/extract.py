@@ -173,8 +173,13 @@ def rejects(docs: DataFrame) -> DataFrame:
     return parsed.select("filename", F.inline(all_rejects), *_extra(docs))
 
 
-def _good(parsed: DataFrame) -> DataFrame:
-    return parsed.where(~_fatal())
+def _when_good(rows: Column) -> Column:
+    """``rows`` for a document that gives an invoice, else NULL (no rows).
+
+    Used inside ``inline`` instead of a filter: a filter would be pushed
+    below the parse and evaluate the whole parse a second time.
+    """
+    return F.when(~_fatal(), rows)
 
 
 def headers(docs: DataFrame) -> DataFrame:
@@ -183,18 +188,16 @@ def headers(docs: DataFrame) -> DataFrame:
     ``filename, pos, invoice_number, date, po_number, doc_type, item_count``;
     texts are taken exactly, empty elements give ''.
     """
-    good = _good(parse(docs))
     hdr = F.col("header.el")
-    return good.select(
-        "filename",
+    row = F.struct(
         F.col("header.pos").cast("int").alias("pos"),
         edi.element(hdr, 2).alias("invoice_number"),
         edi.parse_date(edi.element(hdr, 1)).alias("date"),
         edi.element(hdr, 4).alias("po_number"),
         edi.element(hdr, 7).alias("doc_type"),
         F.size("items").cast("int").alias("item_count"),
-        *_extra(docs),
     )
+    return parse(docs).select("filename", F.inline(_when_good(F.array(row))), *_extra(docs))
 
 
 def _item_struct(c: Column) -> Column:
@@ -216,8 +219,8 @@ def items(docs: DataFrame) -> DataFrame:
     ``filename, pos, line_number, quantity, measure_unit, unit_price, sku,
     description``; the description keeps its apostrophes.
     """
-    good = _good(parse(docs))
-    return good.select("filename", F.inline(F.transform("items", _item_struct)), *_extra(docs))
+    typed = _when_good(F.transform("items", _item_struct))
+    return parse(docs).select("filename", F.inline(typed), *_extra(docs))
 
 
 def invoice_lines(docs: DataFrame) -> DataFrame:
@@ -226,23 +229,15 @@ def invoice_lines(docs: DataFrame) -> DataFrame:
     ``total`` is quantity times price rounded half to even to cents and the
     description loses every apostrophe. A header without items gives no row.
     """
-    good = _good(parse(docs))
-    hdr = F.col("header.el")
-    flat = good.select(
+    typed = _when_good(F.transform("items", _item_struct))
+    flat = parse(docs).select("filename", F.col("header.el").alias("_hdr"), F.inline(typed), *_extra(docs))
+    hdr = F.col("_hdr")
+    return flat.select(
         "filename",
         edi.element(hdr, 4).alias("po_number"),
         edi.element(hdr, 2).alias("invoice_number"),
         edi.parse_date(edi.element(hdr, 1)).alias("date"),
         edi.element(hdr, 7).alias("doc_type"),
-        F.inline(F.transform("items", _item_struct)),
-        *_extra(docs),
-    )
-    return flat.select(
-        "filename",
-        "po_number",
-        "invoice_number",
-        "date",
-        "doc_type",
         "quantity",
         "unit_price",
         line_total(F.col("quantity"), F.col("unit_price")).alias("total"),
@@ -255,16 +250,15 @@ def invoice_lines(docs: DataFrame) -> DataFrame:
 
 def invoices(docs: DataFrame) -> DataFrame:
     """Nested invoices: the header columns plus ``items`` as an array of structs."""
-    good = _good(parse(docs))
     hdr = F.col("header.el")
-    return good.select(
-        "filename",
+    row = F.struct(
         edi.element(hdr, 2).alias("invoice_number"),
         edi.parse_date(edi.element(hdr, 1)).alias("date"),
         edi.element(hdr, 4).alias("po_number"),
         edi.element(hdr, 7).alias("doc_type"),
         F.transform("items", _item_struct).alias("items"),
     )
+    return parse(docs).select("filename", F.inline(_when_good(F.array(row))))
 
 
 def invoices_by_po(docs: DataFrame) -> DataFrame:
