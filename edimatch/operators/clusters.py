@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 from edimatch.functions.edi import strip_bom
 from edimatch.operators import extract
 from edimatch.session import can_checkpoint
+from edimatch.sources.tables import spread
 
 MAX_ROUNDS = 100
 
 
 def link_keys(rows: DataFrame) -> DataFrame:
     """Distinct ``(filename, key)`` edges of the inbox rows."""
+    rows = spread(rows.select("filename", "text"))
     normal = F.translate(strip_bom(F.coalesce(F.col("text"), F.lit(""))), "\r\n", "")
     by_text = rows.select("filename", normal.alias("_n")).where(F.col("_n") != "").select(
         "filename", F.concat(F.lit("T:"), F.sha2(F.col("_n"), 256)).alias("key")
@@ -41,32 +43,40 @@ def link_keys(rows: DataFrame) -> DataFrame:
     return by_text.unionByName(by_header).distinct()
 
 
-def _cut(df: DataFrame) -> DataFrame:
-    """Materialise one round so the plan of the next does not grow."""
-    if can_checkpoint(df.sparkSession):
+CHECKPOINT_EVERY = 3
+
+
+def _cut(df: DataFrame, reliable: bool) -> DataFrame:
+    """Materialise a round: a reliable checkpoint every few rounds, else a cache."""
+    if reliable and can_checkpoint(df.sparkSession):
         return df.checkpoint(eager=True)
-    return df.persist()
+    df = df.persist()
+    df.count()
+    return df
+
+
+def _min_over_keys(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each name's smallest label among the names sharing one of its keys."""
+    key_label = edges.join(labels, "filename").groupBy("key").agg(F.min("label").alias("kl"))
+    return edges.join(key_label, "key").groupBy("filename").agg(F.min("kl").alias("kl"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``filename, label`` where label is the smallest name of its component."""
-    edges = _cut(edges)
-    labels = _cut(edges.groupBy("filename").agg(F.min("filename").alias("label")))
-    for _ in range(MAX_ROUNDS):
-        key_label = edges.join(labels, "filename").groupBy("key").agg(F.min("label").alias("kl"))
-        proposed = (
-            edges.join(key_label, "key")
-            .groupBy("filename")
-            .agg(F.min("kl").alias("kl"))
-        )
+    edges = _cut(edges, reliable=True)
+    names = edges.select("filename").distinct().withColumn("label", F.col("filename"))
+    labels = _cut(_min_over_keys(edges, names).withColumnRenamed("kl", "label"), reliable=False)
+    for round_no in range(1, MAX_ROUNDS + 1):
+        proposed = _min_over_keys(edges, labels)
         updated = labels.join(proposed, "filename", "left").select(
-            "filename", F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"),
+            "filename",
+            F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"),
             (F.col("kl") < F.col("label")).alias("_changed"),
         )
-        updated = _cut(updated)
-        changed = updated.where(F.col("_changed")).limit(1).count()
+        updated = _cut(updated, reliable=round_no % CHECKPOINT_EVERY == 0)
+        labels.unpersist()
         labels = updated.select("filename", "label")
-        if changed == 0:
+        if updated.where(F.col("_changed")).isEmpty():
             break
     return labels
 

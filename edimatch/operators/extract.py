@@ -129,8 +129,8 @@ def parse(docs: DataFrame) -> DataFrame:
     )
 
 
-def _fatal() -> Column:
-    """True when the document cannot give an invoice."""
+def fatal() -> Column:
+    """Over a parsed document: true when it cannot give an invoice."""
     bad_item = F.exists("items", lambda c: ~c["ok"])
     return F.col("header").isNull() | ~F.col("header_ok") | bad_item
 
@@ -179,7 +179,7 @@ def _when_good(rows: Column) -> Column:
     Used inside ``inline`` instead of a filter: a filter would be pushed
     below the parse and evaluate the whole parse a second time.
     """
-    return F.when(~_fatal(), rows)
+    return F.when(~fatal(), rows)
 
 
 def headers(docs: DataFrame) -> DataFrame:
@@ -281,7 +281,7 @@ def document_outcomes(docs: DataFrame) -> DataFrame:
     parsed = parse(docs)
     return parsed.select(
         "filename",
-        _fatal().alias("fatal"),
+        fatal().alias("fatal"),
         (F.size("superseded") > 0).alias("superseded"),
         F.size("items").cast("long").alias("item_count"),
         *_extra(docs),

@@ -139,8 +139,11 @@ def reconciliation_run(
     spark = lines.sparkSession
     out_dir = out_dir.rstrip("/")
     report_path = f"{out_dir}/report"
-    found = findings(lines, receipts, as_of, mode, rules)
+    # Kept for the sort's sampling pass and the write; recomputed from its
+    # lineage if an executor holding part of it is lost.
+    found = findings(lines, receipts, as_of, mode, rules).persist()
     written = write_report(report_rows(found), report_path)
+    found.unpersist()
     report = read_report(spark, report_path) if written else spark.createDataFrame([], schemas.FINDINGS)
     status = run_status(inbox.file_count(docs), receipt_files, report, as_of)
     status_path = f"{out_dir}/status"
