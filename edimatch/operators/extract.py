@@ -63,6 +63,13 @@ def _extra(docs: DataFrame) -> list[str]:
     return _keys(docs)[1:]
 
 
+PARSED_COLUMNS = ("filename", "header", "superseded", "items", "header_ok")
+
+
+def _parsed_extra(parsed: DataFrame) -> list[str]:
+    return [c for c in parsed.columns if c not in PARSED_COLUMNS]
+
+
 def parse(docs: DataFrame) -> DataFrame:
     """Per document: its segments with their checks, header and items.
 
@@ -141,7 +148,11 @@ def rejects(docs: DataFrame) -> DataFrame:
     NO_HEADER (pos and segment NULL), BAD_HEADER, one BAD_ITEM per bad item
     of a good header, and one non-fatal SUPERSEDED_HEADER per earlier header.
     """
-    parsed = parse(docs)
+    return rejects_of(parse(docs))
+
+
+def rejects_of(parsed: DataFrame) -> DataFrame:
+    """:func:`rejects` over the output of :func:`parse`."""
     reject_array = f"array<{_REJECT_TYPE}>"
 
     def reject(pos: Column, reason: str, segment: Column) -> Column:
@@ -170,7 +181,7 @@ def rejects(docs: DataFrame) -> DataFrame:
         F.coalesce(bad_items.cast(reject_array), empty),
         F.coalesce(superseded.cast(reject_array), empty),
     )
-    return parsed.select("filename", F.inline(all_rejects), *_extra(docs))
+    return parsed.select("filename", F.inline(all_rejects), *_parsed_extra(parsed))
 
 
 def _when_good(rows: Column) -> Column:
@@ -229,8 +240,14 @@ def invoice_lines(docs: DataFrame) -> DataFrame:
     ``total`` is quantity times price rounded half to even to cents and the
     description loses every apostrophe. A header without items gives no row.
     """
+    return invoice_lines_of(parse(docs))
+
+
+def invoice_lines_of(parsed: DataFrame) -> DataFrame:
+    """:func:`invoice_lines` over the output of :func:`parse`."""
+    extra = _parsed_extra(parsed)
     typed = _when_good(F.transform("items", _item_struct))
-    flat = parse(docs).select("filename", F.col("header.el").alias("_hdr"), F.inline(typed), *_extra(docs))
+    flat = parsed.select("filename", F.col("header.el").alias("_hdr"), F.inline(typed), *extra)
     hdr = F.col("_hdr")
     return flat.select(
         "filename",
@@ -244,7 +261,7 @@ def invoice_lines(docs: DataFrame) -> DataFrame:
         F.translate(F.col("description"), "'", "").alias("description"),
         "sku",
         "measure_unit",
-        *_extra(docs),
+        *extra,
     )
 
 
@@ -278,11 +295,15 @@ def segment_tag_counts(docs: DataFrame) -> DataFrame:
 
 def document_outcomes(docs: DataFrame) -> DataFrame:
     """Per document: whether it is fatal, superseded, and its item count."""
-    parsed = parse(docs)
+    return document_outcomes_of(parse(docs))
+
+
+def document_outcomes_of(parsed: DataFrame) -> DataFrame:
+    """:func:`document_outcomes` over the output of :func:`parse`."""
     return parsed.select(
         "filename",
         fatal().alias("fatal"),
         (F.size("superseded") > 0).alias("superseded"),
         F.size("items").cast("long").alias("item_count"),
-        *_extra(docs),
+        *_parsed_extra(parsed),
     )

@@ -70,17 +70,23 @@ def batch_ingest(
     nothing, since every file that gave rows is now loaded.
     """
     batch_id = batch_id or new_batch_id()
+    spark = docs.sparkSession
+    # The table as committed now: later appends add folders this snapshot
+    # does not list, so a recomputed partition sees the same loaded names.
     stored = table.read()
-    manifest = ingest.processed_file_manifest(docs, stored)
-    summary = ingest.ingest_run_summary(manifest).collect()
-    new_docs = ingest.new_documents(docs, stored)
+    # Each document is parsed once; the manifest, the rejects and the lines
+    # are all read from this parse.
+    parsed = extract.parse(ingest.flag_loaded(docs, stored)).persist()
+    manifest = ingest.manifest_of(extract.document_outcomes_of(parsed))
+    summary = ingest.ingest_run_summary(manifest)
+    summary_rows = summary.collect()
+    fresh = parsed.where(F.col("_loaded").isNull())
+    rejects = extract.rejects_of(fresh).drop("_loaded")
     if rejects_store is not None:
-        rejects = upsert_rejects(extract.rejects(new_docs), rejects_store, batch_id)
-    else:
-        rejects = extract.rejects(new_docs)
-    table.append(extract.invoice_lines(new_docs), batch_id)
-    spark = docs.sparkSession
-    summary_df = spark.createDataFrame(summary, ingest.ingest_run_summary(manifest).schema)
+        rejects = upsert_rejects(rejects, rejects_store, batch_id)
+    table.append(extract.invoice_lines_of(fresh).drop("_loaded"), batch_id)
+    parsed.unpersist()
+    summary_df = spark.createDataFrame(summary_rows, summary.schema)
     return IngestRun(batch_id, table.read_batches([batch_id]), rejects, summary_df)
 
 
