@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from edimatch.operators.discrepancy import labelled, variance_columns, with_gate
 from edimatch.operators.match import MATCH_COLUMNS, match
-from edimatch.operators.totals import invoice_groups, latest_receipt_date, receipt_totals
+from edimatch.operators.totals import files_by_po, invoice_groups, latest_receipt_date, receipt_totals
 from edimatch.rules import DAILY, DEFAULT_RULES, MONTH_END, MODES, Rules
 from edimatch.schemas import FINDING_COLUMNS, PAIR_KEYS
 
@@ -84,12 +84,14 @@ def variance_measures(
 
 
 def _attach_files(found: DataFrame, lines: DataFrame) -> DataFrame:
-    """Join the file list of each reported PO, built only for those POs."""
-    reported = found.select("po_number").distinct()
-    names = lines.select("po_number", "filename").distinct().join(reported, "po_number", "left_semi")
-    files = names.groupBy("po_number").agg(
-        F.array_join(F.array_sort(F.collect_list("filename")), ", ").alias("filename")
-    )
+    """Join the file list of each PO.
+
+    The lists come from the distinct (PO, file) pairs of the whole table,
+    which must be read in full anyway. Restricting them to the reported POs
+    first would need the reported POs, and so a second run of the whole
+    reconciliation plan.
+    """
+    files = files_by_po(lines).withColumnRenamed("filenames", "filename")
     return found.join(files, "po_number", "left")
 
 
