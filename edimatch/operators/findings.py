@@ -107,7 +107,27 @@ def findings(
     PO-side columns are NULL when no receipt matched. The file list covers
     every loaded file of the PO, with no eligibility filter or period.
     """
-    found = labelled_pairs(lines, receipts, as_of, mode, rules).select(
+    return with_file_lists(findings_without_files(lines, receipts, as_of, mode, rules), lines)
+
+
+def with_file_lists(found: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add the ``filename`` column (all files of the PO) in report column order.
+
+    A PO with many files repeats a long list on every finding, so callers
+    that keep findings around keep them without it and add it last.
+    """
+    return _attach_files(found, lines).select(FINDING_COLUMNS)
+
+
+def findings_without_files(
+    lines: DataFrame,
+    receipts: DataFrame,
+    as_of: dt.date | str,
+    mode: str = DAILY,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The first 19 report columns of the findings."""
+    return labelled_pairs(lines, receipts, as_of, mode, rules).select(
         "po_number",
         F.col("po_status").alias("status"),
         "finding",
@@ -128,7 +148,6 @@ def findings(
         "diff",
         "diff_pct",
     )
-    return _attach_files(found, lines).select(FINDING_COLUMNS)
 
 
 REPORT_ORDER = [

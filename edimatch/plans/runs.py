@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from edimatch import schemas
 from edimatch.operators import extract, ingest
-from edimatch.operators.findings import findings, report_rows
+from edimatch.operators.findings import findings_without_files, report_rows, with_file_lists
 from edimatch.operators.report import read_report, run_status, write_report
 from edimatch.rules import DEFAULT_RULES, Rules
 from edimatch.sources import inbox
@@ -145,10 +145,10 @@ def reconciliation_run(
     spark = lines.sparkSession
     out_dir = out_dir.rstrip("/")
     report_path = f"{out_dir}/report"
-    # Kept for the sort's sampling pass and the write; recomputed from its
-    # lineage if an executor holding part of it is lost.
-    found = findings(lines, receipts, as_of, mode, rules).persist()
-    written = write_report(report_rows(found), report_path)
+    # Kept, without the long file lists, for the sort's sampling pass and the
+    # write; recomputed from its lineage if an executor holding part of it is lost.
+    found = findings_without_files(lines, receipts, as_of, mode, rules).persist()
+    written = write_report(report_rows(with_file_lists(found, lines)), report_path)
     found.unpersist()
     report = read_report(spark, report_path) if written else spark.createDataFrame([], schemas.FINDINGS)
     status = run_status(inbox.file_count(docs), receipt_files, report, as_of)
