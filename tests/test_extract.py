@@ -15,24 +15,24 @@ H = "BIG*20200131*INV1**PO1***DI~"
 
 # Documents made up for the tests: each one exercises one extraction rule.
 DOCUMENTS = {
-    "E01": f"ST*810*1~{H}IT1*1*10*EA*5.25**VP*A~PID*F****Men's glove~SE*5*1~",
-    "E02": f"{H}IT1*1*3*CA***VP*B~PID*F****Tape~",
-    "E03": f"{H}\r\nIT1*1*1*EA*0.125**VP*A~\nPID*F****Pin~",
-    "E04": f"{H}IT1*1*1*EA*2**VP*A~IT1*2*1*EA*3*PE*VP*B~PID*F****Cap~",
-    "E05": f"IT1*1*1*EA*2**VP*A~PID*F****Pin~{H}",
-    "E06": f"{H}IT1*1*1*EA*2**VP*A~PID*F****Pin~BIG*20200131*INV2**PO2***DI~IT1*1*2*EA*3**VP*B~PID*F****Cap~",
-    "E07": "ST*810*1~SE*2*1~",
-    "E08": "BIG*20200230*INV1**PO1***DI~IT1*1*1*EA*2**VP*A~PID*F****Pin~",
-    "E09": "BIG*20200131*INV1**PO1~IT1*1*1*EA*2**VP*A~PID*F****Pin~",
-    "E10": f"{H}IT1*1*1*EA*2**VP*A~PID*F****Pin~IT1*2*1.5*EA*2**VP*B~PID*F****Cap~",
-    "E11": f"{H}IT1*1*1*EA*2**VP*A~CTT*1~",
-    "E12": f"{H}IT1*1*1*EA*2**VP*A",
-    "E13": "",
-    "E14": "big*20200131*INV1**PO1***DI~IT1*1*1*EA*2**VP*A~PID*F****Pin~",
-    "E15": f"{H}IT1*1*1,020*EA*2**VP*A~PID*F****Pin~",
-    "E16": f"{H}IT1*1*1*EA*1,000.50**VP*A~PID*F****Pin~",
-    "E17": f"{H}IT1*1*-2*EA*+1.5**VP*A ~PID*F****Señal tarp~",
-    "E18": "BIG*2026-12-01*INV1**PO1***DI~IT1*1*1*EA*2**VP*A~PID*F****Pin~",
+    "apostrophe": f"ST*810*1~{H}IT1*1*10*EA*5.25**VP*A~PID*F****Men's glove~SE*5*1~",
+    "empty_price": f"{H}IT1*1*3*CA***VP*B~PID*F****Tape~",
+    "line_breaks": f"{H}\r\nIT1*1*1*EA*0.125**VP*A~\nPID*F****Pin~",
+    "next_not_pid": f"{H}IT1*1*1*EA*2**VP*A~IT1*2*1*EA*3*PE*VP*B~PID*F****Cap~",
+    "items_before_header": f"IT1*1*1*EA*2**VP*A~PID*F****Pin~{H}",
+    "two_headers": f"{H}IT1*1*1*EA*2**VP*A~PID*F****Pin~BIG*20200131*INV2**PO2***DI~IT1*1*2*EA*3**VP*B~PID*F****Cap~",
+    "no_header": "ST*810*1~SE*2*1~",
+    "bad_date": "BIG*20200230*INV1**PO1***DI~IT1*1*1*EA*2**VP*A~PID*F****Pin~",
+    "short_header": "BIG*20200131*INV1**PO1~IT1*1*1*EA*2**VP*A~PID*F****Pin~",
+    "decimal_quantity": f"{H}IT1*1*1*EA*2**VP*A~PID*F****Pin~IT1*2*1.5*EA*2**VP*B~PID*F****Cap~",
+    "next_too_short": f"{H}IT1*1*1*EA*2**VP*A~CTT*1~",
+    "cut_after_item": f"{H}IT1*1*1*EA*2**VP*A",
+    "empty_file": "",
+    "lower_case_tag": "big*20200131*INV1**PO1***DI~IT1*1*1*EA*2**VP*A~PID*F****Pin~",
+    "thousands_quantity": f"{H}IT1*1*1,020*EA*2**VP*A~PID*F****Pin~",
+    "thousands_price": f"{H}IT1*1*1*EA*1,000.50**VP*A~PID*F****Pin~",
+    "signs_and_spaces": f"{H}IT1*1*-2*EA*+1.5**VP*A ~PID*F****Señal tarp~",
+    "iso_date": "BIG*2026-12-01*INV1**PO1***DI~IT1*1*1*EA*2**VP*A~PID*F****Pin~",
 }
 
 
@@ -44,45 +44,45 @@ def docs(spark):
 def test_lines(docs):
     got = X.invoice_lines(docs).select("filename", "po_number", "sku", "quantity", "total", "description").collect()
     rows = sorted((r.filename, r.po_number, r.sku, r.quantity, str(r.total), r.description) for r in got)
-    assert rows == [
-        ("E01", "PO1", "A", 10, "52.50", "Mens glove"),
-        ("E02", "PO1", "B", 3, "0.00", "Tape"),
-        ("E03", "PO1", "A", 1, "0.12", "Pin"),
-        ("E04", "PO1", "A", 1, "2.00", "PE"),
-        ("E04", "PO1", "B", 1, "3.00", "Cap"),
-        ("E06", "PO2", "B", 2, "6.00", "Cap"),
-        ("E17", "PO1", "A ", -2, "-3.00", "Señal tarp"),
-    ]
+    assert rows == sorted([
+        ("apostrophe", "PO1", "A", 10, "52.50", "Mens glove"),
+        ("empty_price", "PO1", "B", 3, "0.00", "Tape"),
+        ("line_breaks", "PO1", "A", 1, "0.12", "Pin"),
+        ("next_not_pid", "PO1", "A", 1, "2.00", "PE"),
+        ("next_not_pid", "PO1", "B", 1, "3.00", "Cap"),
+        ("two_headers", "PO2", "B", 2, "6.00", "Cap"),
+        ("signs_and_spaces", "PO1", "A ", -2, "-3.00", "Señal tarp"),
+    ])
 
 
 def test_rejects(docs):
     got = X.rejects(docs).collect()
     assert sorted((r.filename, r.pos, r.reason) for r in got) == sorted(
         [
-            ("E06", 0, "SUPERSEDED_HEADER"),
-            ("E07", None, "NO_HEADER"),
-            ("E08", 0, "BAD_HEADER"),
-            ("E09", 0, "BAD_HEADER"),
-            ("E10", 3, "BAD_ITEM"),
-            ("E11", 1, "BAD_ITEM"),
-            ("E12", 1, "BAD_ITEM"),
-            ("E13", None, "NO_HEADER"),
-            ("E14", None, "NO_HEADER"),
-            ("E15", 1, "BAD_ITEM"),
-            ("E16", 1, "BAD_ITEM"),
-            ("E18", 0, "BAD_HEADER"),
+            ("two_headers", 0, "SUPERSEDED_HEADER"),
+            ("no_header", None, "NO_HEADER"),
+            ("bad_date", 0, "BAD_HEADER"),
+            ("short_header", 0, "BAD_HEADER"),
+            ("decimal_quantity", 3, "BAD_ITEM"),
+            ("next_too_short", 1, "BAD_ITEM"),
+            ("cut_after_item", 1, "BAD_ITEM"),
+            ("empty_file", None, "NO_HEADER"),
+            ("lower_case_tag", None, "NO_HEADER"),
+            ("thousands_quantity", 1, "BAD_ITEM"),
+            ("thousands_price", 1, "BAD_ITEM"),
+            ("iso_date", 0, "BAD_HEADER"),
         ],
         key=str,
     )
-    seg = [r.segment for r in got if r.filename == "E10"][0]
+    seg = [r.segment for r in got if r.filename == "decimal_quantity"][0]
     assert seg == "IT1*2*1.5*EA*2**VP*B"
 
 
 def test_headers_and_items(docs):
     hdr = {r.filename: r for r in X.headers(docs).collect()}
-    assert set(hdr) == {"E01", "E02", "E03", "E04", "E05", "E06", "E17"}
-    assert hdr["E05"].item_count == 0 and hdr["E06"].pos == 3 and hdr["E01"].pos == 1
-    items = [r for r in X.items(docs).collect() if r.filename == "E01"]
+    assert set(hdr) == {"apostrophe", "empty_price", "line_breaks", "next_not_pid", "items_before_header", "two_headers", "signs_and_spaces"}
+    assert hdr["items_before_header"].item_count == 0 and hdr["two_headers"].pos == 3 and hdr["apostrophe"].pos == 1
+    items = [r for r in X.items(docs).collect() if r.filename == "apostrophe"]
     assert items[0].description == "Men's glove" and str(items[0].unit_price) == "5.2500"
     assert items[0].line_number == "1" and items[0].pos == 2
 
@@ -96,7 +96,7 @@ def test_segments_law(docs):
         pieces = sorted(by_file[name], key=lambda r: r.pos)
         assert [r.pos for r in pieces] == list(range(len(pieces)))
         assert "~".join(r.segment for r in pieces) == text.replace("\r", "").replace("\n", "")
-    empty = by_file["E13"]
+    empty = by_file["empty_file"]
     assert len(empty) == 1 and empty[0].segment == "" and list(empty[0].elements) == [""] and empty[0].tag == ""
 
 

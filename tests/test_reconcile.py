@@ -18,46 +18,46 @@ JAN31 = dt.date(2020, 1, 31)
 
 # case: (invoice date, [(quantity, price)], [(status, sku, uom, qty, received, remaining, price)])
 CASES = {
-    "P01": (JAN31, [(10, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
-    "P02": (JAN31, [(10, 5)], []),
-    "P03": (dt.date(2020, 2, 1), [(10, 5)], []),
-    "P04": (JAN31, [(10, 5)], [("Cancelled", "A", 1, 10, 0, 0, 5)]),
-    "P05": (JAN31, [(10, 5), (10, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
-    "P06": (JAN31, [(4, 5), (6, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
-    "P07": (JAN31, [(8, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
-    "P08": (JAN31, [(12, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
-    "P09": (JAN31, [(10, 100)], [("Open", "A", 1, 10, 10, 0, 103)]),
-    "P10": (JAN31, [(10, 100)], [("Open", "A", 1, 10, 10, 0, "102.99")]),
-    "P11": (JAN31, [(10, 5)], [("Open", "A", 1, 10, 12, -2, 5)]),
-    "P12": (JAN31, [(10, 5)], [("Open", "A", 6, 10, 12, -2, 5)]),
-    "P13": (JAN31, [(10, 5)], [("Open", "Deleted", 1, 10, 9, 0, 5)]),
-    "P14": (JAN31, [(120, 1)], [("Open", "A", 12, 10, 10, 0, 12)]),
-    "P15": (JAN31, [(10, 0)], [("Open", "A", 1, 10, 10, 0, 5)]),
-    "P16": (JAN31, [(10, 5)], [("Open", "A", 1, 10, 10, 0, 5), ("Open", "Deleted", 1, 3, 3, 0, 7)]),
-    "P17": (JAN31, [(3, "0.1")], [("Open", "A", 1, 5, 3, 0, "0.1")]),
-    "P18": (JAN31, [(120, 1)], [("Open", "A", 12, 10, 10, 0, "12.12")]),
-    "P19": (JAN31, [(10, 5)], [("Cancelled", "A", 1, 10, 10, 0, 5)]),
-    "P20": (dt.date(2019, 12, 31), [(8, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
-    "P21": (dt.date(2020, 1, 1), [(8, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
-    "P22": (dt.date(2020, 1, 30), [(8, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
+    "clean": (JAN31, [(10, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
+    "no_receipt": (JAN31, [(10, 5)], []),
+    "grace_period": (dt.date(2020, 2, 1), [(10, 5)], []),
+    "cancelled": (JAN31, [(10, 5)], [("Cancelled", "A", 1, 10, 0, 0, 5)]),
+    "repeated_line": (JAN31, [(10, 5), (10, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
+    "split_lines": (JAN31, [(4, 5), (6, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
+    "short": (JAN31, [(8, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
+    "over": (JAN31, [(12, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
+    "price_at_limit": (JAN31, [(10, 100)], [("Open", "A", 1, 10, 10, 0, 103)]),
+    "price_inside": (JAN31, [(10, 100)], [("Open", "A", 1, 10, 10, 0, "102.99")]),
+    "negative_rem_single": (JAN31, [(10, 5)], [("Open", "A", 1, 10, 12, -2, 5)]),
+    "negative_rem_pack": (JAN31, [(10, 5)], [("Open", "A", 6, 10, 12, -2, 5)]),
+    "deleted_sku": (JAN31, [(10, 5)], [("Open", "Deleted", 1, 10, 9, 0, 5)]),
+    "case_pack": (JAN31, [(120, 1)], [("Open", "A", 12, 10, 10, 0, 12)]),
+    "zero_price": (JAN31, [(10, 0)], [("Open", "A", 1, 10, 10, 0, 5)]),
+    "fan_out": (JAN31, [(10, 5)], [("Open", "A", 1, 10, 10, 0, 5), ("Open", "Deleted", 1, 3, 3, 0, 7)]),
+    "exact_decimals": (JAN31, [(3, "0.1")], [("Open", "A", 1, 5, 3, 0, "0.1")]),
+    "pack_vs_amount": (JAN31, [(120, 1)], [("Open", "A", 12, 10, 10, 0, "12.12")]),
+    "cancelled_received": (JAN31, [(10, 5)], [("Cancelled", "A", 1, 10, 10, 0, 5)]),
+    "before_period": (dt.date(2019, 12, 31), [(8, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
+    "first_day": (dt.date(2020, 1, 1), [(8, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
+    "not_latest_day": (dt.date(2020, 1, 30), [(8, 5)], [("Open", "A", 1, 10, 10, 0, 5)]),
 }
 
 MONTH_END_EXPECTED = {
-    "P02": R.NOT_FOUND,
-    "P04": R.CANCELLED_WITH_INVOICE,
-    "P05": R.DUPLICATE_PO,
-    "P07": R.SHORTAGE,
-    "P08": R.OVERAGE,
-    "P09": R.PRICE_DIFFERENCE,
-    "P12": R.NEGATIVE_REMAINING,
-    "P13": R.DELETED_SKU,
-    "P16": R.OVERAGE,
-    "P17": R.PRICE_DIFFERENCE,
-    "P19": R.CANCELLED_WITH_INVOICE,
-    "P21": R.SHORTAGE,
-    "P22": R.SHORTAGE,
+    "no_receipt": R.NOT_FOUND,
+    "cancelled": R.CANCELLED_WITH_INVOICE,
+    "repeated_line": R.DUPLICATE_PO,
+    "short": R.SHORTAGE,
+    "over": R.OVERAGE,
+    "price_at_limit": R.PRICE_DIFFERENCE,
+    "negative_rem_pack": R.NEGATIVE_REMAINING,
+    "deleted_sku": R.DELETED_SKU,
+    "fan_out": R.OVERAGE,
+    "exact_decimals": R.PRICE_DIFFERENCE,
+    "cancelled_received": R.CANCELLED_WITH_INVOICE,
+    "first_day": R.SHORTAGE,
+    "not_latest_day": R.SHORTAGE,
 }
-DAILY_EXPECTED = {k: v for k, v in MONTH_END_EXPECTED.items() if k not in ("P21", "P22")}
+DAILY_EXPECTED = {k: v for k, v in MONTH_END_EXPECTED.items() if k not in ("first_day", "not_latest_day")}
 
 
 @pytest.fixture(scope="module")
@@ -84,18 +84,18 @@ def test_case_labels(case_tables, mode, expected):
 def test_case_variance(case_tables):
     lines, receipts = case_tables
     rows = {r.po_number: r for r in FF.findings(lines, receipts, AS_OF, "month_end").collect()}
-    assert str(rows["P07"].diff) == "-10.00"
-    assert rows["P07"].diff_pct == 0.2
-    assert rows["P04"].diff_pct is None
-    assert rows["P02"].status is None and rows["P02"].po_qty is None
-    assert rows["P02"].filename == "810_P02.txt"
+    assert str(rows["short"].diff) == "-10.00"
+    assert rows["short"].diff_pct == 0.2
+    assert rows["cancelled"].diff_pct is None
+    assert rows["no_receipt"].status is None and rows["no_receipt"].po_qty is None
+    assert rows["no_receipt"].filename == "810_no_receipt.txt"
 
 
 def test_gate_and_labels_are_never_null(case_tables):
     lines, receipts = case_tables
     gate = FF.discrepancy_gate(lines, receipts, AS_OF).collect()
     assert gate and all(g is not None for r in gate for g in (r.g1, r.g2, r.g3, r.g4, r.g5, r.passes))
-    p06 = [r for r in gate if r.po_number == "P06"][0]
+    p06 = [r for r in gate if r.po_number == "split_lines"][0]
     assert not p06.passes
 
 
