@@ -71,12 +71,13 @@ def batch_ingest(
     """
     batch_id = batch_id or new_batch_id()
     spark = docs.sparkSession
-    # The table as committed now: later appends add folders this snapshot
+    # The names as committed now: later appends add folders this snapshot
     # does not list, so a recomputed partition sees the same loaded names.
-    stored = table.read()
+    loaded = table.names(list(table.committed()))
     # Each document is parsed once; the manifest, the rejects and the lines
     # are all read from this parse.
-    parsed = extract.parse(ingest.flag_loaded(docs, stored)).persist()
+    flagged = docs.join(loaded.withColumn("_loaded", F.lit(True)), "filename", "left")
+    parsed = extract.parse(flagged).persist()
     manifest = ingest.manifest_of(extract.document_outcomes_of(parsed))
     summary = ingest.ingest_run_summary(manifest)
     summary_rows = summary.collect()
