@@ -52,21 +52,26 @@ def _price_off(delta: Column, base: Column, rules: Rules) -> Column:
     return (lhs - rhs) >= 0
 
 
-def gate_columns(as_of: dt.date | str, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
-    """The five gate conditions g1..g5 as never-NULL booleans."""
+def gate_columns(as_of: dt.date | str | Column, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:
+    """The five gate conditions g1..g5 as never-NULL booleans.
+
+    ``as_of`` is a date, or a date column when rows belong to different runs.
+    """
     s = _Symbols()
-    as_of = to_date(as_of)
     balanced = s.iq == s.rev * s.u
     means_known = (s.icnt > 0) & (s.rcnt > 0) & (s.isum != 0)
     # (rp - ip*u) / ip with rp = rsum/rcnt and ip = isum/icnt
     g3_delta = s.rsum * s.icnt - s.isum * s.u * s.rcnt
     g3_base = s.rcnt * s.isum
-    cutoff = as_of - dt.timedelta(days=rules.missing_po_grace_days)
+    if isinstance(as_of, Column):
+        cutoff = F.date_sub(as_of, rules.missing_po_grace_days)
+    else:
+        cutoff = F.lit(to_date(as_of) - dt.timedelta(days=rules.missing_po_grace_days))
     return {
         "g1": _false_if_null(s.iq != s.rev * s.u),
         "g2": _false_if_null(balanced & (s.oq * s.u != s.iq)),
         "g3": _false_if_null(balanced & means_known & _price_off(g3_delta, g3_base, rules)),
-        "g4": _false_if_null(s.unmatched & (F.col("date") < F.lit(cutoff))),
+        "g4": _false_if_null(s.unmatched & (F.col("date") < cutoff)),
         "g5": _false_if_null(
             (F.col("po_status") == F.lit(rules.cancelled_status)) & (s.it != 0)
         ),
@@ -108,7 +113,7 @@ def finding_label(rules: Rules = DEFAULT_RULES) -> Column:
     )
 
 
-def labelled(pairs: DataFrame, as_of: dt.date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def labelled(pairs: DataFrame, as_of: dt.date | str | Column, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Pairs that pass the gate and get a label, with column ``finding``."""
     gates = gate_columns(as_of, rules)
     passes = gates["g1"] | gates["g2"] | gates["g3"] | gates["g4"] | gates["g5"]

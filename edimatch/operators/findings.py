@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from edimatch.operators.discrepancy import labelled, variance_columns, with_gate
 from edimatch.operators.match import MATCH_COLUMNS, match
-from edimatch.operators.totals import files_by_po, invoice_groups, latest_receipt_date, receipt_totals
-from edimatch.rules import DAILY, DEFAULT_RULES, MONTH_END, MODES, Rules
+from edimatch.operators.totals import files_by_po, invoice_groups, latest_receipt_date, period_start, receipt_totals
+from edimatch.rules import DAILY, DEFAULT_RULES, MONTH_END, MODES, Rules, to_date
 from edimatch.schemas import FINDING_COLUMNS, PAIR_KEYS
 
 
@@ -127,7 +127,11 @@ def findings_without_files(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """The first 19 report columns of the findings."""
-    return labelled_pairs(lines, receipts, as_of, mode, rules).select(
+    return labelled_pairs(lines, receipts, as_of, mode, rules).select(*_report_select())
+
+
+def _report_select():
+    return [
         "po_number",
         F.col("po_status").alias("status"),
         "finding",
@@ -147,7 +151,7 @@ def findings_without_files(
         "po_real_total",
         "diff",
         "diff_pct",
-    )
+    ]
 
 
 REPORT_ORDER = [
@@ -202,6 +206,17 @@ def _identity_anti_join(left: DataFrame, right: DataFrame) -> DataFrame:
     return left.join(right.select(IDENTITY), cond, "left_anti")
 
 
+def _two_runs(lines, receipts, as_of, prev_as_of, mode, rules):
+    as_of = to_date(as_of)
+    prev = to_date(prev_as_of) if prev_as_of is not None else as_of - dt.timedelta(days=1)
+    both = findings_for_runs(lines, receipts, [as_of, prev], mode, rules)
+
+    def run(d):
+        return both.where(F.col("run_as_of") == F.lit(d)).drop("run_as_of")
+
+    return run(as_of), run(prev)
+
+
 def findings_new_since(
     lines: DataFrame,
     receipts: DataFrame,
@@ -210,14 +225,13 @@ def findings_new_since(
     mode: str = DAILY,
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
-    """Findings at ``as_of`` whose identity the run at ``prev_as_of`` did not report."""
-    from edimatch.rules import to_date
+    """Findings at ``as_of`` whose identity the run at ``prev_as_of`` did not report.
 
-    as_of = to_date(as_of)
-    prev = to_date(prev_as_of) if prev_as_of is not None else as_of - dt.timedelta(days=1)
-    current = findings(lines, receipts, as_of, mode, rules)
-    previous = findings(lines, receipts, prev, mode, rules)
-    return _identity_anti_join(current, previous)
+    The identity is PO, label, SKU, invoice date and unit, status, receipt
+    date and unit, with NULLs equal. Repeats of a new identity all stay.
+    """
+    current, previous = _two_runs(lines, receipts, as_of, prev_as_of, mode, rules)
+    return with_file_lists(_identity_anti_join(current, previous), lines)
 
 
 def findings_resolved_since(
@@ -229,13 +243,41 @@ def findings_resolved_since(
     rules: Rules = DEFAULT_RULES,
 ) -> DataFrame:
     """Findings of the run at ``prev_as_of`` that the run at ``as_of`` no longer reports."""
-    from edimatch.rules import to_date
+    current, previous = _two_runs(lines, receipts, as_of, prev_as_of, mode, rules)
+    return with_file_lists(_identity_anti_join(previous, current), lines)
 
-    as_of = to_date(as_of)
-    prev = to_date(prev_as_of) if prev_as_of is not None else as_of - dt.timedelta(days=1)
-    current = findings(lines, receipts, as_of, mode, rules)
-    previous = findings(lines, receipts, prev, mode, rules)
-    return _identity_anti_join(previous, current)
+
+def findings_for_runs(
+    lines: DataFrame,
+    receipts: DataFrame,
+    run_dates: list[dt.date],
+    mode: str = MONTH_END,
+    rules: Rules = DEFAULT_RULES,
+) -> DataFrame:
+    """The findings of several runs of one mode, without file lists.
+
+    ``run_as_of`` precedes the first 19 report columns. Groups, pairs,
+    labels and variances do not depend on the run date; only the period and
+    the missing-PO grace test do. So the tables are reconciled once over the
+    earliest run's period and each pair is repeated for the runs whose period
+    covers its date (a generator over the given dates, no join), with the
+    gate evaluated per run.
+    """
+    run_dates = sorted({to_date(d) for d in run_dates})
+    pairs = matched_pairs(lines, receipts, run_dates[0], mode, rules)
+    runs = F.array(
+        *[
+            F.struct(F.lit(d).alias("run_as_of"), F.lit(period_start(d, mode, rules)).alias("start"))
+            for d in run_dates
+        ]
+    )
+    per_run = (
+        pairs.withColumn("_run", F.explode(F.filter(runs, lambda r: r["start"] <= F.col("date"))))
+        .withColumn("run_as_of", F.col("_run.run_as_of"))
+        .drop("_run")
+    )
+    found = labelled(per_run, F.col("run_as_of"), rules).withColumns(variance_columns())
+    return found.select("run_as_of", *_report_select())
 
 
 def month_end_history(
@@ -248,25 +290,18 @@ def month_end_history(
     """Month-end findings for every first-of-month from ``first_month`` to ``last_month``.
 
     Each run reads the same tables; ``run_month`` precedes the 20 columns.
-    The receipt side of every run is the same plan, so its aggregation is
-    shared between the runs.
+    All runs share one reconciliation (:func:`findings_for_runs`).
     """
     months = []
     m = first_month.replace(day=1)
     while m <= last_month:
         months.append(m)
         m = (m + dt.timedelta(days=32)).replace(day=1)
-    out = None
-    for m in months:
-        part = findings(lines, receipts, m, MONTH_END, rules).select(
-            F.lit(m).alias("run_month"), *FINDING_COLUMNS
-        )
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        return findings(lines, receipts, first_month, MONTH_END, rules).select(
-            F.lit(first_month).alias("run_month"), *FINDING_COLUMNS
-        ).limit(0)
-    return out
+    empty_range = not months
+    narrow = findings_for_runs(lines, receipts, months or [first_month.replace(day=1)], MONTH_END, rules)
+    narrow = narrow.withColumnRenamed("run_as_of", "run_month")
+    out = _attach_files(narrow, lines).select("run_month", *FINDING_COLUMNS)
+    return out.where(F.lit(False)) if empty_range else out
 
 
 def findings_sql(as_of_literal: str, mode: str) -> str:

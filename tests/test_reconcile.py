@@ -132,3 +132,42 @@ def test_findings_match_sql_statement(spark, data_root, folder, mode):
     b = duckdb_rows(_oracle(tables_dir), sql, got.columns)
     assert sum(a.values()) > 0
     assert a == b, diff_summary(a, b)
+
+
+def test_history_equals_one_run_per_month(spark, sf001):
+    from pyspark.sql import functions as F
+
+    t = Tables(spark, sf001)
+    lines, receipts = t.invoice_lines(), t.receipts()
+    months = [dt.date(2026, 10, 1), dt.date(2026, 11, 1), dt.date(2026, 12, 1), dt.date(2027, 1, 1)]
+    got = spark_rows(FF.month_end_history(lines, receipts, months[0], months[-1]))
+    want = None
+    for m in months:
+        part = FF.findings(lines, receipts, m, "month_end").select(F.lit(m).alias("run_month"), "*")
+        want = part if want is None else want.unionByName(part)
+    want_rows = spark_rows(want)
+    assert sum(want_rows.values()) > 0
+    assert got == want_rows, diff_summary(got, want_rows)
+
+
+@pytest.mark.parametrize("mode", ["month_end", "daily"])
+def test_new_and_resolved_since_previous_run(spark, sf01, mode):
+    from collections import Counter
+
+    t = Tables(spark, sf01)
+    lines, receipts = t.invoice_lines(), t.receipts()
+    as_of, prev = dt.date(2026, 12, 24), dt.date(2026, 11, 24)
+    cur_rows = FF.findings(lines, receipts, as_of, mode).collect()
+    prev_rows = FF.findings(lines, receipts, prev, mode).collect()
+
+    def ident(r):
+        return tuple(r[c] for c in FF.IDENTITY)
+
+    cur_ids, prev_ids = {ident(r) for r in cur_rows}, {ident(r) for r in prev_rows}
+    want_new = Counter(tuple(r) for r in cur_rows if ident(r) not in prev_ids)
+    want_gone = Counter(tuple(r) for r in prev_rows if ident(r) not in cur_ids)
+    got_new = Counter(tuple(r) for r in FF.findings_new_since(lines, receipts, as_of, prev, mode).collect())
+    got_gone = Counter(tuple(r) for r in FF.findings_resolved_since(lines, receipts, as_of, prev, mode).collect())
+    assert got_new == want_new and got_gone == want_gone
+    if mode == "month_end":
+        assert sum(want_new.values()) > 0 and sum(want_gone.values()) > 0
