@@ -195,3 +195,11 @@ def test_inbox_latest_arrival_and_glob(spark):
     got = {r.filename: r.text for r in inbox.documents(df).collect()}
     assert got == {"810_a.txt": "new", "810_b.txt": "c", "810_z.txt": "", "810_%_.txt": "\ufeffq"}
     assert inbox.file_count(inbox.documents(df)).first().files == 4
+
+
+def test_nested_invoices(docs):
+    got = {r.filename: r for r in X.invoices(docs).collect()}
+    assert set(got) == {"apostrophe", "empty_price", "line_breaks", "next_not_pid", "items_before_header", "two_headers", "signs_and_spaces"}
+    two = got["next_not_pid"]
+    assert two.po_number == "PO1" and [i.sku for i in two.items] == ["A", "B"]
+    assert got["items_before_header"].items == []
