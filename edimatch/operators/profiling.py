@@ -242,3 +242,48 @@ SELECT * FROM groups g
 WHERE NOT EXISTS (SELECT 1 FROM eligible e
                   WHERE e.po_number = g.po_number AND (e.sku = g.sku OR g.sku = 'Deleted'))
 """
+
+
+SENDER_PATTERN = r"^810_([^_]+)_"
+
+
+def sender_of(filename):
+    """The sender code of an inbox file name ``810_<sender>_<n>.txt``, else NULL."""
+    code = F.regexp_extract(filename, SENDER_PATTERN, 1)
+    return F.when(code != "", code)
+
+
+def supplier_findings_summary(
+    found: DataFrame, lines: DataFrame, as_of: dt.date | str, mode: str = MONTH_END, rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Findings per sender and label, to rank suppliers by discrepancies.
+
+    ``found`` are a run's findings. A finding belongs to every sender whose
+    files hold eligible lines of its invoice group (PO, SKU, date, unit);
+    the group keys are made distinct per sender before the join, so a group
+    with many lines adds one row per sender.
+    """
+    start = period_start(as_of, mode, rules)
+    group_senders = (
+        eligible_invoice_lines(lines, rules)
+        .where(F.col("date") >= F.lit(start))
+        .select(
+            "po_number",
+            "sku",
+            F.col("date").alias("edi_date"),
+            F.col("measure_unit").alias("edi_measure_unit"),
+            sender_of(F.col("filename")).alias("sender"),
+        )
+        .distinct()
+    )
+    keys = ["po_number", "sku", "edi_date", "edi_measure_unit"]
+    return (
+        found.join(group_senders, keys)
+        .groupBy("sender", "finding")
+        .agg(
+            F.count(F.lit(1)).alias("findings"),
+            F.count_distinct("po_number").alias("pos"),
+            F.sum("edi_total").cast(WIDE_MONEY).alias("edi_total"),
+            F.sum("diff").cast(WIDE_MONEY).alias("diff"),
+        )
+    )

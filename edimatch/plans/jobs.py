@@ -463,3 +463,11 @@ def nightly_end_to_end_run(
     out_dir = out_dir or new_work_dir(spark, f"nightly-{mode}")
     run = runs.reconciliation_run(table.read(), t.receipts(), docs, t.receipt_files(), as_of, mode, out_dir)
     return run.status.withColumn("lines_appended", F.lit(appended).cast("long"))
+
+
+def supplier_findings_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Month-end findings per sender code and label, to rank suppliers."""
+    t = Tables(spark, tables_dir)
+    as_of = _as_of(spark, tables_dir, as_of)
+    found = findings.findings_without_files(t.invoice_lines(), t.receipts(), as_of, MONTH_END)
+    return profiling.supplier_findings_summary(found, t.invoice_lines(), as_of, MONTH_END)

@@ -112,3 +112,24 @@ def test_quantiles_within_rank_tolerance(spark, sf01):
             target = math.ceil(q * n)
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(rk - target) for rk in ranks) <= tol
+
+
+def test_supplier_summary_matches_brute_force(spark, sf001):
+    import re
+
+    t = Tables(spark, sf001)
+    lines, receipts = t.invoice_lines(), t.receipts()
+    as_of = dt.date(2026, 12, 24)
+    found = FF.findings_without_files(lines, receipts, as_of, "month_end")
+    got = {(r.sender, r.finding): (r.findings, r.pos) for r in profiling.supplier_findings_summary(found, lines, as_of).collect()}
+    senders = defaultdict(set)
+    for r in lines.collect():
+        if r.doc_type == "DI" and r.po_number.lower() != "christmas" and r.sku != "0" and r.date >= dt.date(2026, 11, 1):
+            m = re.match(r"^810_([^_]+)_", r.filename)
+            senders[(r.po_number, r.sku, r.date, r.measure_unit)].add(m.group(1) if m else None)
+    want_n, want_pos = Counter(), defaultdict(set)
+    for f in found.collect():
+        for s in senders[(f.po_number, f.sku, f.edi_date, f.edi_measure_unit)]:
+            want_n[(s, f.finding)] += 1
+            want_pos[(s, f.finding)].add(f.po_number)
+    assert got == {k: (n, len(want_pos[k])) for k, n in want_n.items()}
