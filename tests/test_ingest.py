@@ -115,3 +115,32 @@ def test_compaction_upsert(spark, scratch_dir):
     compaction.merge_arrivals(second, table)
     got = {r.filename: (r.text, r.arrived_at) for r in table.read().collect()}
     assert got == {"810_a.txt": ("A2", t2), "810_b.txt": ("B", t1)}
+
+
+def test_stream_from_inbox_files(spark, scratch_dir):
+    from edimatch.streaming import inbox_stream
+
+    folder = os.path.join(scratch_dir, "inbox")
+    done = os.path.join(scratch_dir, "done")
+    os.makedirs(folder)
+    # Made-up inbox files; the stream must skip the acknowledgement name and
+    # load each invoice file once across two runs of the same query.
+    first = {"810_g.txt": "\ufeff" + GOOD, "810_b.txt": BAD, "997_x.txt": GOOD}
+    for name, text in first.items():
+        with open(os.path.join(folder, name), "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+    table, rejects = inbox_stream.stream_tables(spark, os.path.join(scratch_dir, "tables"), None)
+    checkpoint = os.path.join(scratch_dir, "checkpoint")
+
+    def run():
+        arrivals = inbox_stream.read_inbox_stream(spark, folder, archive_dir=done)
+        inbox_stream.ingest_stream(arrivals, table, rejects, checkpoint).awaitTermination()
+
+    run()
+    with open(os.path.join(folder, "810_r.txt"), "w", encoding="utf-8") as fh:
+        fh.write(GOOD)
+    run()
+    lines = table.read_batches().collect()
+    assert sorted({r.filename for r in lines}) == ["810_g.txt", "810_r.txt"]
+    assert len(lines) == 4
+    assert sorted((r.filename, r.reason) for r in rejects.read_batches().collect()) == [("810_b.txt", "BAD_ITEM")]
