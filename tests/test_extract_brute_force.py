@@ -87,3 +87,21 @@ def test_extraction_matches_plain_python(spark, data_root, folder):
     assert got_rejects == want_rejects
     assert got_lines == want_lines
     assert sum(want_lines.values()) > 0 and sum(want_rejects.values()) > 0
+
+
+def test_batch_ingest_matches_plain_python(spark, data_root, scratch_dir):
+    from edimatch import schemas
+    from edimatch.plans import runs
+    from edimatch.sources.batch_table import BatchTable
+
+    folder = f"{data_root}/sf0.01"
+    t = Tables(spark, folder)
+    loaded = {r.filename for r in t.invoice_lines().select("filename").distinct().collect()}
+    docs_py = _documents([(r.filename, r.text, r.arrived_at) for r in t.edi_inbox().collect()])
+    want = Counter()
+    for name, text in docs_py.items():
+        if name not in loaded:
+            want.update(_extract(name, text)[1])
+    table = BatchTable(spark, f"{scratch_dir}/lines", schemas.INVOICE_LINES, base_path=t.path("invoice_lines"))
+    got = runs.batch_ingest(inbox.documents(t.edi_inbox()), table).appended
+    assert Counter(tuple(r) for r in got.collect()) == want
