@@ -76,3 +76,11 @@ def test_report_keeps_spaces_and_empty_strings(spark, scratch_dir):
     path = os.path.join(scratch_dir, "report")
     assert report.write_report(FF.report_rows(found), path)
     assert spark_rows(report.read_report(spark, path)) == spark_rows(found)
+
+
+def test_display_rows(spark):
+    lines = invoice_rows(spark, [dict(quantity=1200, unit_price="5.5")])
+    receipts = receipt_rows(spark, [dict(quantity=1500, received=1500, unit_price="5.5")])
+    row = report.display_rows(FF.findings(lines, receipts, AS_OF, "month_end")).first()
+    assert row.edi_date == "31/01/2020" and row.edi_qty == "1,200" and row.po_remaining == "-"
+    assert row.edi_total == "6,600.00" and row.diff == "-1,650.00" and row.diff_pct == "20.0 %"
