@@ -174,11 +174,21 @@ def report_rows(found: DataFrame) -> DataFrame:
 
 
 def findings_by_label(lines: DataFrame, receipts: DataFrame, as_of: dt.date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Count and total the findings of both modes per label."""
-    both = None
-    for mode in (DAILY, MONTH_END):
-        part = findings(lines, receipts, as_of, mode, rules).withColumn("mode", F.lit(mode))
-        both = part if both is None else both.unionByName(part)
+    """Count and total the findings of both modes per label.
+
+    Groups, pairs and labels do not depend on the period, and the daily
+    period (from ``as_of`` minus the look-back) lies inside the month-end
+    period, so the daily findings are the month-end findings dated on the
+    newest receipt day within the daily period. One reconciliation serves
+    both modes; file lists are not needed for counts.
+    """
+    as_of = to_date(as_of)
+    month_end = findings_without_files(lines, receipts, as_of, MONTH_END, rules)
+    latest = latest_receipt_date(receipts).scalar()
+    daily = month_end.where(
+        (F.col("edi_date") >= F.lit(period_start(as_of, DAILY, rules))) & (F.col("edi_date") == latest)
+    )
+    both = month_end.withColumn("mode", F.lit(MONTH_END)).unionByName(daily.withColumn("mode", F.lit(DAILY)))
     return both.groupBy("mode", "finding").agg(
         F.count(F.lit(1)).alias("findings"),
         F.sum("edi_total").cast("decimal(28,2)").alias("edi_total"),

@@ -327,12 +327,16 @@ def receipts_without_invoice(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_difference_by_sku(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Month-end price differences per product."""
-    return profiling.price_difference_by_sku(findings_month_end(spark, tables_dir, as_of))
+    t = Tables(spark, tables_dir)
+    found = findings.findings_without_files(t.invoice_lines(), t.receipts(), _as_of(spark, tables_dir, as_of), MONTH_END)
+    return profiling.price_difference_by_sku(found)
 
 
 def findings_diff_pct_quantiles(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Quantiles of the relative differences of month-end findings per label."""
-    return profiling.diff_pct_quantiles(findings_month_end(spark, tables_dir, as_of))
+    t = Tables(spark, tables_dir)
+    found = findings.findings_without_files(t.invoice_lines(), t.receipts(), _as_of(spark, tables_dir, as_of), MONTH_END)
+    return profiling.diff_pct_quantiles(found)
 
 
 def approx_distinct_files_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -446,7 +450,7 @@ def run_status(spark: SparkSession, tables_dir: str, as_of=None, mode: str = DAI
     """The outcome of a run from its file counts and findings."""
     t = Tables(spark, tables_dir)
     as_of = _as_of(spark, tables_dir, as_of)
-    found = findings.findings(t.invoice_lines(), t.receipts(), as_of, mode)
+    found = findings.findings_without_files(t.invoice_lines(), t.receipts(), as_of, mode)
     return report.run_status(inbox.file_count(_docs(spark, tables_dir)), t.receipt_files(), found, as_of)
 
 

@@ -171,3 +171,16 @@ def test_new_and_resolved_since_previous_run(spark, sf01, mode):
     assert got_new == want_new and got_gone == want_gone
     if mode == "month_end":
         assert sum(want_new.values()) > 0 and sum(want_gone.values()) > 0
+
+
+def test_findings_by_label_equals_both_modes(spark, sf01):
+    from collections import Counter
+
+    t = Tables(spark, sf01)
+    lines, receipts = t.invoice_lines(), t.receipts()
+    want = Counter()
+    for mode in ("daily", "month_end"):
+        for r in FF.findings(lines, receipts, "2026-12-24", mode).collect():
+            want[(mode, r.finding)] += 1
+    got = {(r.mode, r.finding): r.findings for r in FF.findings_by_label(lines, receipts, "2026-12-24").collect()}
+    assert got == dict(want)
