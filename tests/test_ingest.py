@@ -144,3 +144,14 @@ def test_stream_from_inbox_files(spark, scratch_dir):
     assert sorted({r.filename for r in lines}) == ["810_g.txt", "810_r.txt"]
     assert len(lines) == 4
     assert sorted((r.filename, r.reason) for r in rejects.read_batches().collect()) == [("810_b.txt", "BAD_ITEM")]
+
+
+def test_folder_names_are_decoded(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "inbox")
+    os.makedirs(folder)
+    names = ["810_a b.txt", "810_a+b.txt", "810_100%_c.txt", "810_ñ.txt"]
+    for name in names:
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as fh:
+            fh.write(GOOD)
+    got = sorted(r.filename for r in inbox.read_inbox_folder(spark, folder).collect())
+    assert got == sorted(names)
