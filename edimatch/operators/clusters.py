@@ -3,12 +3,9 @@
 Two names are linked when rows of both have the same non-empty text (after
 removing a byte-order mark, CR and LF) or give the same invoice header (PO,
 invoice number, date). Links are never built as pairs: every row yields
-link keys (a hash of its text, its header), and the names sharing a key form
-a star. Connected components come from label propagation on the bipartite
-graph names <-> keys: each key takes the smallest label of its names, each
-name the smallest label of its keys, until nothing changes. A round is two
-aggregations and a join over the edge table; rounds grow with the length of
-the longest chain of copies, not with the data.
+link keys (a hash of its text, its header), and each name is linked to the
+smallest name of its keys. Clusters are the connected components of these
+links, however long the chains of copies are.
 """
 
 from __future__ import annotations
@@ -18,15 +15,12 @@ from pyspark.sql import functions as F
 
 from edimatch.functions.edi import strip_bom
 from edimatch.operators import extract
-from edimatch.session import can_checkpoint
-from edimatch.sources.tables import spread
-
-MAX_ROUNDS = 100
+from edimatch.operators.components import connected_components
 
 
 def link_keys(rows: DataFrame) -> DataFrame:
     """Distinct ``(filename, key)`` edges of the inbox rows."""
-    rows = spread(rows.select("filename", "text"))
+    rows = rows.select("filename", "text")
     normal = F.translate(strip_bom(F.coalesce(F.col("text"), F.lit(""))), "\r\n", "")
     by_text = rows.select("filename", normal.alias("_n")).where(F.col("_n") != "").select(
         "filename", F.concat(F.lit("T:"), F.sha2(F.col("_n"), 256)).alias("key")
@@ -43,50 +37,11 @@ def link_keys(rows: DataFrame) -> DataFrame:
     return by_text.unionByName(by_header).distinct()
 
 
-CHECKPOINT_EVERY = 3
-
-
-def _cut(df: DataFrame, reliable: bool) -> DataFrame:
-    """Materialise a round: a reliable checkpoint every few rounds, else a cache."""
-    if reliable and can_checkpoint(df.sparkSession):
-        return df.checkpoint(eager=True)
-    df = df.persist()
-    df.count()
-    return df
-
-
-def _min_over_keys(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Each name's smallest label among the names sharing one of its keys."""
-    key_label = edges.join(labels, "filename").groupBy("key").agg(F.min("label").alias("kl"))
-    return edges.join(key_label, "key").groupBy("filename").agg(F.min("kl").alias("kl"))
-
-
-def connected_components(edges: DataFrame) -> DataFrame:
-    """``filename, label`` where label is the smallest name of its component."""
-    edges = _cut(edges, reliable=True)
-    names = edges.select("filename").distinct().withColumn("label", F.col("filename"))
-    labels = _cut(_min_over_keys(edges, names).withColumnRenamed("kl", "label"), reliable=False)
-    for round_no in range(1, MAX_ROUNDS + 1):
-        proposed = _min_over_keys(edges, labels)
-        updated = labels.join(proposed, "filename", "left").select(
-            "filename",
-            F.least(F.col("label"), F.coalesce(F.col("kl"), F.col("label"))).alias("label"),
-            (F.col("kl") < F.col("label")).alias("_changed"),
-        )
-        updated = _cut(updated, reliable=round_no % CHECKPOINT_EVERY == 0)
-        labels.unpersist()
-        labels = updated.select("filename", "label")
-        if updated.where(F.col("_changed")).isEmpty():
-            break
-    return labels
-
-
 def duplicate_document_clusters(inbox_rows: DataFrame) -> DataFrame:
     """One row per name in a cluster of two or more: ``filename, cluster, names``."""
-    labels = connected_components(link_keys(inbox_rows))
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("names"))
-    return (
-        labels.join(sizes, "label")
-        .where(F.col("names") >= 2)
-        .select("filename", F.col("label").alias("cluster"), "names")
-    )
+    keys = link_keys(inbox_rows)
+    shared = keys.groupBy("key").agg(F.min("filename").alias("first"), F.max("filename").alias("last"))
+    links = keys.join(shared.where("first < last"), "key").select("filename", "first")
+    labels = connected_components(links, "filename", "first")
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("names"))
+    return labels.join(sizes, "component").select(F.col("node").alias("filename"), F.col("component").alias("cluster"), "names")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -34,8 +35,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and work tables.
 
     Taken from ``spark.checkpoint.dir`` (the cluster names it). The Spark
-    context is pointed at it when it is not yet. Without that setting the
-    warehouse folder is used, which is shared storage on a cluster as well.
+    context is pointed at it when it is not yet. A local session without that
+    setting uses a folder in its warehouse. On a cluster the warehouse may be
+    a disk of one machine, so there an unset folder is an error.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
@@ -46,16 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return f"{warehouse}/_edimatch_work"
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_edimatch_work"
+    sc.setCheckpointDir(folder)
+    return folder
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder under the shared work root for one run."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
-def can_checkpoint(spark: SparkSession) -> bool:
-    """True when reliable checkpoints can be written."""
-    checkpoint_root(spark)
-    return spark.sparkContext.getCheckpointDir() is not None
