@@ -35,12 +35,29 @@ from edimatch.operators.components import connected_components
 
 #: Sets compared within one task, on either side.
 NODE_SETS = 2048
+#: Fewest buckets that shingles are dealt into; a larger cluster has one for each shuffle partition.
+LEAST_BUCKETS = 64
+#: Bytes of a shingle's hash that travel.
+TOKEN_BYTES = 6
 
 
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Consecutive slices of an array as a binary column."""
-    ends = (np.asarray(bounds, np.int64) * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(values))])
+    width = values.strides[0]
+    ends = (np.asarray(bounds, np.int64) * width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def packed(tokens: np.ndarray) -> np.ndarray:
+    """The low bytes of 64-bit tokens, one row each."""
+    return np.ascontiguousarray(tokens.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOKEN_BYTES])
+
+
+def unpacked(data: bytes | pa.Buffer) -> np.ndarray:
+    rows = np.frombuffer(data, np.uint8).reshape(-1, TOKEN_BYTES)
+    out = np.zeros((len(rows), 8), np.uint8)
+    out[:, :TOKEN_BYTES] = rows
+    return out.view("<u8").ravel()
 
 
 def _set_parts(size: int, buckets: int):
@@ -68,7 +85,7 @@ def _set_parts(size: int, buckets: int):
                         "bucket": pa.array(bucket[at].astype(np.int32)),
                         "doc_id": pa.array(ids[a:b][row[at]]),
                         "n": pa.array(np.where(home, counts[row[at]], -1)),
-                        "tokens": binary_column(tokens, np.append(at, len(tokens))),
+                        "tokens": binary_column(packed(tokens), np.append(at, len(tokens))),
                     }
                 )
                 if not counts.all():
@@ -92,12 +109,10 @@ def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         return
     table = pa.Table.from_batches(batches).combine_chunks()
     column = table["tokens"].combine_chunks()
-    lengths = np.array([len(x) // 8 for x in column.to_pylist()]) if column.offset else None
-    ends = np.frombuffer(column.buffers()[1], np.int32)[: len(column) + 1] // 8
-    if lengths is not None:
-        ends = np.concatenate([[0], np.cumsum(lengths)])
+    ends = np.frombuffer(column.buffers()[1], np.int32)[column.offset : column.offset + len(column) + 1]
     data = column.buffers()[2]
-    tokens = np.frombuffer(data, np.uint64)[: ends[-1]] if data is not None and ends[-1] else np.zeros(0, np.uint64)
+    tokens = unpacked(data[ends[0] : ends[-1]] if data is not None else b"")
+    ends = (ends - ends[0]) // TOKEN_BYTES
     _, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
     spread = counts[place]
     shared = spread > 1
@@ -110,8 +125,8 @@ def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             "doc_id": pa.array(table["doc_id"].to_numpy()[keep]),
             "n": pa.array(n[keep]),
             "shared": pa.array(np.diff(bounds)),
-            "tokens": binary_column(tokens[shared], bounds),
-            "spread": binary_column(spread[shared].astype(np.int32), bounds),
+            "tokens": binary_column(packed(tokens[shared]), bounds),
+            "spread": binary_column(np.minimum(spread[shared], 65535).astype(np.uint16), bounds),
         }
     )
 
@@ -120,7 +135,7 @@ def _rare_first(tokens: pd.Series, spread: pd.Series) -> pd.Series:
     """A document's shared shingles from all buckets, rare ones first."""
     out = []
     for parts, counts in zip(tokens, spread):
-        own, rows = np.frombuffer(b"".join(parts), np.uint64), np.frombuffer(b"".join(counts), np.int32)
+        own, rows = unpacked(b"".join(parts)), np.frombuffer(b"".join(counts), np.uint16)
         out.append(own[np.lexsort((own, rows))].tobytes())
     return pd.Series(out)
 
@@ -192,7 +207,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75, n
     with all their runs. Other columns are ignored.
     """
     spark = docs.sparkSession
-    buckets = shuffle_partitions(spark)
+    buckets = max(LEAST_BUCKETS, shuffle_partitions(spark))
     docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     parts = docs.mapInArrow(_set_parts(shingle_words, buckets), "bucket int, doc_id long, n long, tokens binary")
     shared = stored(
