@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edimatch.llm import decontamination, language_id, near_duplicates, packing, resharding, toxicity, vector_search
+from edimatch.llm import decontamination, language_id, near_duplicates, packing, repeated_passages, resharding, toxicity, vector_search
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -55,3 +55,15 @@ def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read(spark, tables_dir, "documents")
     model = toxicity.train(toxicity.labelled_texts(docs, read(spark, tables_dir, "labels")))
     return toxicity.grade_documents(docs, model)
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without passages that stand earlier in the corpus."""
+    cut = repeated_passages.without_repeats(read(spark, tables_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

@@ -229,6 +229,21 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     return docs.mapInArrow(_documents(model), "doc_id long, lang_pred string, score double, spans long")
 
 
+def with_determined_language(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text is in a language the model can tell.
+
+    Only null texts and texts without letters are left out.
+    """
+
+    def determined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a, b, words, labels, _ in _labelled_words(model, batch.column("text")):
+                letters = np.bincount(words.rows()[labels >= 0], minlength=b - a) > 0
+                yield batch.slice(a, b - a).filter(pa.array(letters))
+
+    return docs.mapInArrow(determined, docs.schema) if model.languages else docs.limit(0)
+
+
 def language_spans(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, first_byte, last_byte, lang`` of every passage in one language."""
 

@@ -41,10 +41,10 @@ _INVERSE = pow(_BASE, -1, _WORD)
 _INVERSE_LOW = _powers(_INVERSE, 1 << 16)
 
 
-def _positions(n: int) -> np.ndarray:
-    """``_BASE ** i`` for the positions of a block."""
-    high = _powers(pow(_BASE, 1 << 16, _WORD), (n >> 16) + 1)
-    return (high[:, None] * _LOW[None, :]).ravel()[:n]
+def _positions(n: int, base: int = _BASE, low: np.ndarray = _LOW) -> np.ndarray:
+    """``base ** i`` for the positions of a block."""
+    high = _powers(pow(base, 1 << 16, _WORD), (n >> 16) + 1)
+    return (high[:, None] * low[None, :]).ravel()[:n]
 
 
 def _inverse_at(at: np.ndarray) -> np.ndarray:
@@ -53,6 +53,25 @@ def _inverse_at(at: np.ndarray) -> np.ndarray:
     return _INVERSE_LOW[at & 0xFFFF] * high[at >> 16]
 
 
+class ByteRanges:
+    """Hashes of any byte ranges of a block."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.cumsum(_BYTE_CODES[data] * _positions(len(data)), out=self.sums[1:])
+
+    def all_of(self, length: int) -> np.ndarray:
+        """Hash of every range of one length, in order."""
+        value = self.sums[length:] - self.sums[:-length]
+        value *= _positions(len(value), _INVERSE, _INVERSE_LOW)
+        value ^= value >> np.uint64(32)
+        value *= np.uint64(_BASE)
+        return value
+
+    def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return splitmix((self.sums[ends] - self.sums[starts]) * _inverse_at(starts))
+
+
 def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a string column and where each text begins and ends."""
     if isinstance(column, pa.ChunkedArray):
