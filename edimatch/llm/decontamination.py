@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edimatch.llm.tables import stored
+from edimatch.llm.tables import in_small_batches, stored
 from edimatch.llm.text_arrays import NOT_ALPHANUMERIC, Words, ascii_lower, blocks, shingles, string_buffers
 
 SEED_WORDS = 3
@@ -191,7 +191,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float =
     are ignored.
     """
     spark = docs.sparkSession
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("text RLIKE '[0-9A-Za-z\\\\x{80}-\\\\x{10FFFF}]'")
     size = items.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     passes = -(-size // item_bytes)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from edimatch.llm.tables import in_small_batches
 from edimatch.llm.text_arrays import Words, ascii_lower, blocks, byte_set, string_buffers
 
 UNDETERMINED = "und"
@@ -130,7 +131,7 @@ def train(labelled: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS) -> Mode
     About ``sample_documents`` of each language are used, chosen by the hash
     of their text. Rows without a text or a language are left out.
     """
-    rows = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
+    rows = in_small_batches(labelled).select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
     sizes = {r.lang: r.n for r in rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     if not sizes:
         return Model([], np.zeros((FEATURES, 0)), np.zeros((len(_SCRIPT_NAMES), 0), bool))
@@ -223,7 +224,7 @@ def identify(docs: DataFrame, model: Model) -> DataFrame:
     each row, also where a ``doc_id`` repeats or is null. Other columns are
     ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     if not model.languages:
         return docs.select("doc_id", F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("spans"))
     return docs.mapInArrow(_documents(model), "doc_id long, lang_pred string, score double, spans long")
@@ -241,7 +242,7 @@ def with_determined_language(docs: DataFrame, model: Model) -> DataFrame:
                 letters = np.bincount(words.rows()[labels >= 0], minlength=b - a) > 0
                 yield batch.slice(a, b - a).filter(pa.array(letters))
 
-    return docs.mapInArrow(determined, docs.schema) if model.languages else docs.limit(0)
+    return in_small_batches(docs).mapInArrow(determined, docs.schema) if model.languages else docs.limit(0)
 
 
 def language_spans(docs: DataFrame, model: Model) -> DataFrame:
@@ -267,7 +268,7 @@ def language_spans(docs: DataFrame, model: Model) -> DataFrame:
                     }
                 )
 
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return docs.mapInArrow(spans, "doc_id long, first_byte long, last_byte long, lang string")
 
 

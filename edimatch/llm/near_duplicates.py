@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edimatch.llm.signature_tree import SignatureTree, linking_pairs
-from edimatch.llm.tables import shuffle_partitions, stored
+from edimatch.llm.tables import in_small_batches, shuffle_partitions, stored
 from edimatch.llm.text_arrays import WHITESPACE, Words, ascii_lower, blocks, shingles, string_buffers
 from edimatch.operators.components import connected_components
 
@@ -208,7 +208,7 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75, n
     """
     spark = docs.sparkSession
     buckets = max(LEAST_BUCKETS, shuffle_partitions(spark))
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     parts = docs.mapInArrow(_set_parts(shingle_words, buckets), "bucket int, doc_id long, n long, tokens binary")
     shared = stored(
         parts.repartitionById(buckets, F.col("bucket")).mapInArrow(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edimatch.llm.run_length_index import RunLengthIndex
-from edimatch.llm.tables import shuffle_partitions, stored
+from edimatch.llm.tables import in_small_batches, shuffle_partitions, stored
 from edimatch.llm.text_arrays import ByteRanges, blocks, string_buffers
 
 LENGTH = 100
@@ -257,7 +257,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, decoded: bool = False
     Other columns are ignored.
     """
     buckets = max(LEAST_BUCKETS, shuffle_partitions(docs.sparkSession))
-    docs = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
         docs = stored(docs.groupBy("doc_id").agg(F.max("text").alias("text")), "single-documents")
     dealt = docs.mapInArrow(_deal(length, buckets), "bucket int, doc_id long, stretches binary")

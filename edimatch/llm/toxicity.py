@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from edimatch.llm.tables import in_small_batches
 from edimatch.llm.text_arrays import NOT_ALPHANUMERIC, Words, ascii_lower, blocks, string_buffers
 
 #: Graded documents that the model learns from, about.
@@ -95,7 +96,7 @@ def train(graded: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, features:
     toxic (1) from other texts (0) are graded here: the more different telling
     words a toxic text has, the more severe it is (SEVERE_WORDS).
     """
-    rows = graded.select(F.col("text").cast("string"), F.col("grade").cast("int")).where("text IS NOT NULL AND grade IS NOT NULL")
+    rows = in_small_batches(graded).select(F.col("text").cast("string"), F.col("grade").cast("int")).where("text IS NOT NULL AND grade IS NOT NULL")
     share = min(1.0, sample_documents / max(1, rows.count()))
     chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
     words = chosen.mapInArrow(_sample_words, "grade int, words array<long>").persist()
@@ -165,7 +166,7 @@ def grade_documents(docs: DataFrame, model: SeverityModel) -> DataFrame:
     returned for each row, also where a ``doc_id`` repeats or is null. Other
     columns are ignored.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    docs = in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return docs.mapInArrow(_severity(model), "doc_id long, severity double, toxic_probability double, toxic boolean")
 
 
