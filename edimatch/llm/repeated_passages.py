@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from edimatch.llm.run_length_index import RunLengthIndex
 from edimatch.llm.tables import in_small_batches, shuffle_partitions, stored
-from edimatch.llm.text_arrays import ByteRanges, blocks, string_buffers
+from edimatch.llm.text_arrays import ByteRanges, blocks, splitmix, string_buffers
 
 LENGTH = 100
 SEED = 20
@@ -69,7 +69,8 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.nd
     first, last = bounds[:-1][kept], bounds[1:][kept] - 1
     row = np.searchsorted(offsets, first, "right") - 1
     out = np.empty(len(first), STRETCH)
-    out["seed"] = hashes[at[first]]
+    # Seeds are the smallest hashes; mixed again, they spread over all buckets.
+    out["seed"] = splitmix(hashes[at[first]])
     out["content"] = ranges.of(first, last + length)
     out["start"] = first - offsets[row]
     out["strings"] = last - first + 1
