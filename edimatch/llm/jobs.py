@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from edimatch.llm import decontamination, language_id, near_duplicates, packing, repeated_passages, resharding, toxicity, vector_search
+from edimatch.llm import (
+    decontamination,
+    language_id,
+    license_scan,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    resharding,
+    toxicity,
+    url_filter,
+    vector_search,
+)
 
 
 def read(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -67,3 +78,23 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+#: Addresses of web pages that are known to be wanted or not.
+PAGE_RULES = {
+    "com/": "allow",
+    "example.com/en/": "block",
+    "www.example.com/en/": "allow",
+    "net/es/": "block",
+    "net/fr/": "block",
+}
+
+
+def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which web pages to take, by their address."""
+    return url_filter.judge(read(spark, tables_dir, "pages"), PAGE_RULES)
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licenses that documents name or quote."""
+    return license_scan.scan(read(spark, tables_dir, "documents"))

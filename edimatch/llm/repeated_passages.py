@@ -30,7 +30,7 @@ from edimatch.llm.text_arrays import ByteRanges, blocks, splitmix, string_buffer
 LENGTH = 100
 SEED = 20
 #: Fewest groups that seeds are dealt into; a larger cluster has one for each shuffle partition.
-LEAST_BUCKETS = 64
+LEAST_BUCKETS = 128
 
 #: Stretches: seed and content hash, first byte, and number of strings that start in it.
 STRETCH = np.dtype([("seed", "<u8"), ("content", "<u8"), ("start", "<i4"), ("strings", "<i4")])
