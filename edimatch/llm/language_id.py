@@ -94,7 +94,7 @@ class Model:
         """Score of each word (rows) in each language."""
         count = np.maximum(np.bincount(forms.owners, minlength=forms.count), 1)
         total = np.stack([np.bincount(forms.owners, own[forms.grams], minlength=forms.count) for own in self.scores.T], axis=1)
-        total *= (np.sqrt(forms.lengths) / count)[:, None]
+        total = total * (np.sqrt(forms.lengths) / count)[:, None]
         possible = forms.scripts.astype(np.int64) @ self.scripts > 0
         return np.where(possible | ~possible.any(axis=1)[:, None], total, total.min(axis=1)[:, None] - 100.0)
 

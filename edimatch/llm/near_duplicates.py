@@ -43,7 +43,7 @@ TOKEN_BYTES = 6
 
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Consecutive slices of an array as a binary column."""
-    width = values.strides[0]
+    width = values.itemsize * (values.shape[1] if values.ndim > 1 else 1)
     ends = (np.asarray(bounds, np.int64) * width).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)])
 
