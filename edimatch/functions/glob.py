@@ -20,7 +20,7 @@ def glob_regex(glob: str) -> str:
             out.append(".")
         else:
             out.append(re.escape(ch))
-    return "(?s)^" + "".join(out) + "$"
+    return r"(?s)\A" + "".join(out) + r"\z"
 
 
 def matches_glob(name: Column, glob: str) -> Column:

@@ -15,6 +15,16 @@ def line_total(quantity: Column, unit_price: Column) -> Column:
     return F.bround(quantity * unit_price, 2).cast(MONEY)
 
 
+def line_total_fits(quantity: Column, unit_price: Column) -> Column:
+    """True when the total of a line can be stored as money."""
+    return F.bround(quantity * unit_price, 2).try_cast(MONEY).isNotNull()
+
+
+def mean(amount: str) -> Column:
+    """Plain mean of the non-null values, as a double; NULL when there are none."""
+    return F.try_divide(F.sum(amount).cast("double"), F.count(amount).cast("double"))
+
+
 def round_cents(amount: Column, type_name: str = MONEY) -> Column:
     """Round half away from zero to cents."""
     return F.round(amount, 2).cast(type_name)

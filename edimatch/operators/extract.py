@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edimatch.functions import edi
-from edimatch.functions.money import line_total
+from edimatch.functions.money import line_total, line_total_fits
 
 NO_HEADER = "NO_HEADER"
 BAD_HEADER = "BAD_HEADER"
@@ -114,6 +114,7 @@ def parse(docs: DataFrame) -> DataFrame:
             (F.size(el) >= 8)
             & edi.parse_int(edi.element(el, 2)).isNotNull()
             & edi.parse_price(edi.element(el, 4)).isNotNull()
+            & line_total_fits(edi.parse_int(edi.element(el, 2)), edi.parse_price(edi.element(el, 4)))
             & nxt.isNotNull()
             & (F.size(nxt) >= 6)
         )

@@ -94,7 +94,7 @@ def po_reconciliation_summary(lines: DataFrame, receipts: DataFrame, rules: Rule
     rec = eligible_receipts(receipts, rules).groupBy("po_number").agg(
         F.count(F.lit(1)).alias("receipt_lines"),
         F.sum(F.col("quantity").cast("long") * F.col("uom_quantity")).cast("long").alias("ordered_units"),
-        F.round(F.sum((F.col("received") + F.col("remaining")) * F.col("unit_price")), 2)
+        F.round(F.sum((F.col("received").cast("long") + F.col("remaining")) * F.col("unit_price")), 2)
         .cast(WIDE_MONEY)
         .alias("real_amount"),
     )

@@ -1,4 +1,4 @@
-"""Cheap estimates over large tables: distinct counts and heavy hitters."""
+"""Cheap summaries of large tables: distinct counts and heavy hitters."""
 
 from __future__ import annotations
 
@@ -7,30 +7,15 @@ from pyspark.sql import functions as F
 
 from edimatch.functions.money import utc_date
 
-# Days whose estimate falls below this are counted exactly; with a relative
-# standard deviation of 1 percent an estimate is never off by half of it.
-EXACT_BELOW = 200
 
+def approx_distinct_files_per_day(inbox: DataFrame) -> DataFrame:
+    """Distinct file names arriving per UTC day.
 
-def approx_distinct_files_per_day(inbox: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct file names arriving per UTC day, estimated with HyperLogLog++.
-
-    The estimate keeps a fixed-size sketch per day, so a busy day costs no
-    more memory than a quiet one. Days with few names, where an estimate
-    could miss by one, are recounted exactly; that pass only reads the rows
-    of those small days.
+    Names are made distinct first and then counted, with both steps combined
+    before their shuffle, so one exact method serves quiet and busy days.
     """
-    days = inbox.select(utc_date(F.col("arrived_at")).alias("day"), "filename")
-    estimate = days.groupBy("day").agg(F.approx_count_distinct("filename", rsd).alias("estimate"))
-    small = estimate.where(F.col("estimate") < EXACT_BELOW).select("day")
-    exact = (
-        days.join(small, "day", "left_semi")
-        .groupBy("day")
-        .agg(F.count_distinct("filename").alias("exact"))
-    )
-    return estimate.join(exact, "day", "left").select(
-        "day", F.coalesce(F.col("exact"), F.col("estimate")).cast("long").alias("files")
-    )
+    days = inbox.select(utc_date(F.col("arrived_at")).alias("day"), "filename").distinct()
+    return days.groupBy("day").agg(F.count("filename").alias("files"))
 
 
 def heavy_hitters(lines: DataFrame, key: str = "po_number", share: float = 0.01) -> DataFrame:

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edimatch.functions.money import round_cents
+from edimatch.functions.money import mean, round_cents
 from edimatch.operators.eligibility import eligible_invoice_lines, eligible_receipts
 from edimatch.rules import DAILY, DEFAULT_RULES, MONTH_END, Rules, to_date
 from edimatch.schemas import INVOICE_GROUP_KEYS, RECEIPT_GROUP_KEYS
@@ -51,7 +51,7 @@ def invoice_groups(
     eligible = eligible_invoice_lines(lines, rules).where(F.col("date") >= F.lit(start))
     aggs = [
         F.sum("quantity").cast("long").alias("quantity"),
-        F.avg("unit_price").cast("double").alias("unit_price"),
+        mean("unit_price").alias("unit_price"),
         round_cents(F.sum(F.col("quantity") * F.col("unit_price"))).alias("total"),
         F.count(F.lit(1)).alias("line_count"),
     ]
@@ -73,14 +73,14 @@ def receipt_totals(receipts: DataFrame, rules: Rules = DEFAULT_RULES, keep_exact
     NULL keys form their own groups; a NULL term adds nothing to its
     aggregate, and an aggregate without any non-NULL term is NULL.
     """
-    rev = F.col("received") + F.col("remaining")
+    rev = F.col("received").cast("long") + F.col("remaining")
     aggs = [
         F.max("uom_quantity").alias("uom_quantity"),
         F.sum("received").cast("long").alias("received"),
         F.sum("remaining").cast("long").alias("remaining"),
         F.sum(rev).cast("long").alias("rev_quantity"),
         F.sum("quantity").cast("long").alias("quantity"),
-        F.avg("unit_price").cast("double").alias("unit_price"),
+        mean("unit_price").alias("unit_price"),
         round_cents(F.sum(F.col("quantity") * F.col("unit_price"))).alias("total"),
         round_cents(F.sum(rev * F.col("unit_price"))).alias("real_total"),
     ]

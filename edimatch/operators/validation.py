@@ -31,7 +31,7 @@ def _reasons(checks: list[tuple[Column, str]]) -> Column:
 
 
 def _blank(c: Column) -> Column:
-    return c.rlike("^ *$")
+    return c.rlike(r"\A *\z")
 
 
 def invoice_lines_validation(lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from edimatch.operators.findings import findings_without_files, report_rows, wit
 from edimatch.operators.report import read_report, run_status, write_report
 from edimatch.rules import DEFAULT_RULES, Rules
 from edimatch.sources import inbox
-from edimatch.sources.batch_table import BatchTable, glob_paths, rename
+from edimatch.sources.batch_table import BatchTable, move_file
 
 REJECT_KEY = ["filename", "reason", "pos"]
 
@@ -63,8 +63,7 @@ def batch_ingest(
 ) -> IngestRun:
     """Append the invoice lines of the inbox files whose names are not loaded.
 
-    Names already in the table are skipped before extraction, whatever
-    their content. A file with a fatal reject loads nothing; all lines of a
+    Names already in the table load nothing, whatever their content. A file with a fatal reject loads nothing; all lines of a
     run are one batch, visible at once after commit. Rejects are merged
     into ``rejects_store``. Running again over the same folder appends
     nothing, since every file that gave rows is now loaded.
@@ -91,17 +90,15 @@ def batch_ingest(
     return IngestRun(batch_id, table.read_batches([batch_id]), rejects, summary_df)
 
 
-def archive_files(spark: SparkSession, inbox_dir: str, glob: str, done_dir: str) -> int:
-    """Move every file of the inbox matching ``glob`` into ``done_dir``.
+def archive_files(spark: SparkSession, files: list[str], done_dir: str) -> int:
+    """Move ``files`` into ``done_dir``, each in place of an archived one of its name.
 
-    The paths come from the same folder listing the read used.
+    Every move is tried; those that fail are then reported as an error.
     """
-    moved = 0
-    for path in glob_paths(spark, f"{inbox_dir.rstrip('/')}/{glob}"):
-        name = path.rsplit("/", 1)[1]
-        if rename(spark, path, f"{done_dir.rstrip('/')}/{name}"):
-            moved += 1
-    return moved
+    failed = [uri for uri in files if not move_file(spark, uri, done_dir)]
+    if failed:
+        raise OSError(f"{len(failed)} of {len(files)} files could not be archived: {', '.join(failed[:5])}")
+    return len(files)
 
 
 def ingest_inbox_folder(
@@ -114,9 +111,11 @@ def ingest_inbox_folder(
 ) -> IngestRun:
     """Batch ingest straight from the inbox folder, then archive what was examined."""
     docs = inbox.read_inbox_folder(spark, inbox_dir, rules.inbox_glob).select("filename", "text")
+    # The folder is listed once, by the reader: a file that lands later is neither read nor archived.
+    examined = docs.inputFiles()
     run = batch_ingest(docs, table, rejects_store)
     if done_dir is not None:
-        archive_files(spark, inbox_dir, rules.inbox_glob, done_dir)
+        archive_files(spark, examined, done_dir)
     return run
 
 

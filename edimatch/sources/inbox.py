@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edimatch.functions.edi import strip_bom
@@ -10,6 +10,11 @@ from edimatch.functions.glob import matches_glob
 from edimatch.rules import DEFAULT_RULES
 
 
+def file_name() -> Column:
+    """Name of the file a row was read from, as the folder shows it."""
+    return F.try_url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+
+
 def read_inbox_folder(spark: SparkSession, path: str, glob: str = DEFAULT_RULES.inbox_glob) -> DataFrame:
     """Read one folder, not recursively, by glob; each file whole.
 
@@ -22,9 +27,8 @@ def read_inbox_folder(spark: SparkSession, path: str, glob: str = DEFAULT_RULES.
         .option("recursiveFileLookup", "false")
         .text(path, wholetext=True)
     )
-    name = F.try_url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
     return raw.select(
-        name.alias("filename"),
+        file_name().alias("filename"),
         strip_bom(F.col("value")).alias("text"),
         F.col("_metadata.file_modification_time").alias("arrived_at"),
     )

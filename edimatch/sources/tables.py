@@ -36,17 +36,3 @@ class Tables:
 
     def edi_inbox(self) -> DataFrame:
         return read_table(self.spark, self.path("edi_inbox"), schemas.EDI_INBOX)
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster's cores when it has fewer partitions.
-
-    Parsing documents is CPU work per row; a small table stored as a single
-    row group would otherwise be parsed by one task. Large inputs already
-    have more partitions than cores and are returned unchanged, without a
-    shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
