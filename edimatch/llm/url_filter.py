@@ -66,6 +66,8 @@ def train(labelled: DataFrame, sample_addresses: int = SAMPLE_ADDRESSES) -> Pipe
         return None
     chosen = rows.where(F.pmod(F.xxhash64("host", "path"), F.lit(1_000_000)) < 1_000_000 * min(1.0, sample_addresses / count))
     hashing = HashingTF(numFeatures=FEATURES, binary=True, inputCol="grams", outputCol="features")
+    # A small table in few partitions: the regression passes over it many times.
+    chosen = chosen.repartition(8)
     features = hashing.transform(chosen.withColumn("grams", grams(F.col("host"), F.col("path")))).select("features", "label")
     return PipelineModel([hashing, LogisticRegression(maxIter=30, regParam=0.01).fit(features)])
 
