@@ -41,6 +41,11 @@ def segments_of(text: Column) -> Column:
     return split_keep_empty(F.translate(text, "\r\n", ""), SEGMENT_TERMINATOR)
 
 
+def header_count(text: Column) -> Column:
+    """Number of header segments, without splitting the document."""
+    return F.regexp_count(F.translate(text, "\r\n", ""), F.lit(rf"(?:^|~){HEADER_TAG}(?=[*~]|\z)"))
+
+
 def elements_of(segment: Column) -> Column:
     """Elements of one segment, split on ``*`` keeping empty pieces."""
     return split_keep_empty(segment, ELEMENT_SEPARATOR_REGEX)
@@ -51,14 +56,6 @@ def element(elements: Column, index: int) -> Column:
     return F.get(elements, index)
 
 
-def positions_where(tags: Column, predicate) -> Column:
-    """Ordinals of the segments whose tag satisfies ``predicate``."""
-    return F.filter(
-        F.transform(tags, lambda t, i: F.when(predicate(t, i), i)),
-        lambda p: p.isNotNull(),
-    )
-
-
 def parse_date(text: Column) -> Column:
     """Eight digits forming a real ``yyyyMMdd`` date, else NULL."""
     return F.when(text.rlike(DATE_TEXT), F.try_to_date(text, DATE_FORMAT))

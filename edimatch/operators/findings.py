@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from edimatch.operators.discrepancy import labelled, variance_columns, with_gate
@@ -37,6 +37,8 @@ def matched_pairs(
     if mode == DAILY:
         latest = latest_receipt_date(receipts).scalar()
         lines = lines.where(F.col("date") == latest)
+        # One day's invoices concern few POs: only their receipts are totalled.
+        receipts = receipts.join(lines.select("po_number").distinct(), "po_number", "left_semi")
     inv = invoice_groups(lines, as_of, mode, rules, keep_exact=True)
     rec = receipt_totals(receipts, rules, keep_exact=True)
     return match(inv, rec, rules)
@@ -165,12 +167,16 @@ REPORT_ORDER = [
 ]
 
 
+def report_order() -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in REPORT_ORDER]
+
+
 def report_rows(found: DataFrame) -> DataFrame:
     """Findings in report order: date, PO, then the remaining group keys.
 
     Ascending with NULLs first; strings compare by code point.
     """
-    return found.orderBy(*[F.col(c).asc_nulls_first() for c in REPORT_ORDER])
+    return found.orderBy(*report_order())
 
 
 def findings_by_label(lines: DataFrame, receipts: DataFrame, as_of: dt.date | str, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -185,10 +191,9 @@ def findings_by_label(lines: DataFrame, receipts: DataFrame, as_of: dt.date | st
     as_of = to_date(as_of)
     month_end = findings_without_files(lines, receipts, as_of, MONTH_END, rules)
     latest = latest_receipt_date(receipts).scalar()
-    daily = month_end.where(
-        (F.col("edi_date") >= F.lit(period_start(as_of, DAILY, rules))) & (F.col("edi_date") == latest)
-    )
-    both = month_end.withColumn("mode", F.lit(MONTH_END)).unionByName(daily.withColumn("mode", F.lit(DAILY)))
+    is_daily = (F.col("edi_date") >= F.lit(period_start(as_of, DAILY, rules))) & (F.col("edi_date") == latest)
+    modes = F.when(is_daily, F.array(F.lit(MONTH_END), F.lit(DAILY))).otherwise(F.array(F.lit(MONTH_END)))
+    both = month_end.withColumn("mode", F.explode(modes))
     return both.groupBy("mode", "finding").agg(
         F.count(F.lit(1)).alias("findings"),
         F.sum("edi_total").cast("decimal(28,2)").alias("edi_total"),

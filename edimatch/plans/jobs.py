@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from edimatch import schemas
 from edimatch.operators import (
     clusters,
+    control_totals,
     eligibility,
     extract,
     findings,
     ingest,
+    order_lines,
     profiling,
     report,
     sketches,
@@ -101,6 +103,11 @@ def segment_tag_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.segment_tag_counts(_docs(spark, tables_dir))
 
 
+def edi_control_totals_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Inbox invoices against the amount and item count stated in their file."""
+    return control_totals.control_totals_check(_docs(spark, tables_dir))
+
+
 # -- ingestion state ------------------------------------------------------
 
 
@@ -408,6 +415,27 @@ def rejects_log_upsert(spark: SparkSession, tables_dir: str, repeat: int = 2) ->
     return rejects.read()
 
 
+def ingest_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored log of one ingest run per day of arrival."""
+    table, _ = _work_tables(spark, tables_dir)
+    log = BatchTable(spark, f"{new_work_dir(spark, 'ingest-log')}/runs", schemas.INGEST_LOG)
+    return runs.replay_nightly_ingests(Tables(spark, tables_dir).edi_inbox(), table, log)
+
+
+def invoice_table_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The invoice table after replacing files that were half loaded or corrected later."""
+    table = VersionedTable(spark, f"{new_work_dir(spark, 'repair')}/invoice_lines", schemas.INVOICE_LINES)
+    return runs.repair_invoice_table(_docs(spark, tables_dir), Tables(spark, tables_dir).invoice_lines(), table)
+
+
+def receipts_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The receipts table built from the warehouses' receipt files."""
+    work = new_work_dir(spark, "receipts")
+    receipts = VersionedTable(spark, f"{work}/receipts", schemas.RECEIPTS)
+    rejects = BatchTable(spark, f"{work}/rejects", schemas.RECEIPT_REJECTS)
+    return runs.load_receipt_files(Tables(spark, tables_dir).receipt_inbox(), receipts, rejects)
+
+
 def inbox_compaction(spark: SparkSession, tables_dir: str, repeat: int = 2) -> DataFrame:
     """The columnar document table after merging all inbox arrivals ``repeat`` times."""
     table = VersionedTable(spark, f"{new_work_dir(spark, 'documents')}/edi_documents", schemas.EDI_INBOX)
@@ -469,6 +497,12 @@ def nightly_end_to_end_run(
     return run.status.withColumn("lines_appended", F.lit(appended).cast("long"))
 
 
+def po_line_overbilling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines invoiced for more units than were ordered, and since when."""
+    t = Tables(spark, tables_dir)
+    return order_lines.overbilled_order_lines(t.invoice_lines(), t.receipts())
+
+
 def supplier_findings_summary(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Month-end findings per sender code and label, to rank suppliers."""
     t = Tables(spark, tables_dir)

@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from edimatch import schemas
-from edimatch.operators import extract, ingest
-from edimatch.operators.findings import findings_without_files, report_rows, with_file_lists
+from edimatch.functions import edi
+from edimatch.operators import extract, ingest, receipt_files
+from edimatch.operators.findings import findings_without_files, with_file_lists
 from edimatch.operators.report import read_report, run_status, write_report
 from edimatch.rules import DEFAULT_RULES, Rules
 from edimatch.sources import inbox
-from edimatch.sources.batch_table import BatchTable, move_file
+from edimatch.sources.batch_table import BatchTable, VersionedTable, move_file
 
 REJECT_KEY = ["filename", "reason", "pos"]
 
@@ -60,34 +61,84 @@ def batch_ingest(
     table: BatchTable,
     rejects_store: BatchTable | None = None,
     batch_id: str | None = None,
+    log: BatchTable | None = None,
 ) -> IngestRun:
     """Append the invoice lines of the inbox files whose names are not loaded.
 
-    Names already in the table load nothing, whatever their content. A file with a fatal reject loads nothing; all lines of a
-    run are one batch, visible at once after commit. Rejects are merged
-    into ``rejects_store``. Running again over the same folder appends
-    nothing, since every file that gave rows is now loaded.
+    Names already in the table load nothing, whatever their content, and are
+    not parsed. A file with a fatal reject loads nothing; all lines of a run
+    are one batch, visible at once after commit. Rejects are merged into
+    ``rejects_store`` and the run's counts are added to ``log``. Running again
+    over the same folder appends nothing, since every file that gave rows is
+    now loaded.
     """
     batch_id = batch_id or new_batch_id()
     spark = docs.sparkSession
     # The names as committed now: later appends add folders this snapshot
     # does not list, so a recomputed partition sees the same loaded names.
     loaded = table.names(list(table.committed()))
-    # Each document is parsed once; the manifest, the rejects and the lines
-    # are all read from this parse.
-    flagged = docs.join(loaded.withColumn("_loaded", F.lit(True)), "filename", "left")
-    parsed = extract.parse(flagged).persist()
-    manifest = ingest.manifest_of(extract.document_outcomes_of(parsed))
-    summary = ingest.ingest_run_summary(manifest)
-    summary_rows = summary.collect()
-    fresh = parsed.where(F.col("_loaded").isNull())
-    rejects = extract.rejects_of(fresh).drop("_loaded")
+    # Each new document is parsed once; its outcome, rejects and lines are all
+    # read from this parse.
+    parsed = extract.parse(docs.join(loaded, "filename", "left_anti")).persist()
+    known = docs.join(loaded, "filename", "left_semi").select(
+        "filename", F.lit(ingest.ALREADY_LOADED).alias("outcome"), F.lit(0).cast("long").alias("lines"),
+        (edi.header_count(F.col("text")) > 1).alias("superseded"),
+    )
+    fresh = ingest.manifest_of(extract.document_outcomes_of(parsed).withColumn("_loaded", F.lit(None)))
+    summary = ingest.ingest_run_summary(known.unionByName(fresh))
+    summary = spark.createDataFrame(summary.collect(), summary.schema)
+    rejects = extract.rejects_of(parsed)
     if rejects_store is not None:
         rejects = upsert_rejects(rejects, rejects_store, batch_id)
-    table.append(extract.invoice_lines_of(fresh).drop("_loaded"), batch_id)
+    table.append(extract.invoice_lines_of(parsed), batch_id)
     parsed.unpersist()
-    summary_df = spark.createDataFrame(summary_rows, summary.schema)
-    return IngestRun(batch_id, table.read_batches([batch_id]), rejects, summary_df)
+    if log is not None:
+        today = dt.datetime.now(dt.timezone.utc).date()
+        log.append(summary.withColumn("run_date", F.lit(today)), batch_id)
+    return IngestRun(batch_id, table.read_batches([batch_id]), rejects, summary)
+
+
+def replay_nightly_ingests(arrivals: DataFrame, table: BatchTable, log: BatchTable) -> DataFrame:
+    """Make up for nightly ingest runs that did not take place: one per day of arrival.
+
+    All days are worked out together, with the result that one run after the
+    other would have had. Appends their lines to ``table`` and one row per run
+    to ``log``; returns these rows.
+    """
+    batch_id = new_batch_id()
+    docs = inbox.daily_documents(arrivals)
+    manifests = ingest.nightly_manifests(docs, table.names(list(table.committed()))).persist()
+    chosen = manifests.where(F.col("outcome") == ingest.LOADED).select("filename", "run_date")
+    table.append(extract.invoice_lines(docs.join(chosen, ["filename", "run_date"], "left_semi")), batch_id)
+    log.append(ingest.ingest_run_summary(manifests, "run_date"), batch_id)
+    manifests.unpersist()
+    return log.read_batches([batch_id])
+
+
+def repair_invoice_table(docs: DataFrame, lines: DataFrame, table: VersionedTable) -> DataFrame:
+    """Replace the stored lines of files that were half loaded or have changed since.
+
+    The repaired table is written as a new version, so readers see all of a
+    file's old lines or all of its new ones. Files that are not loaded yet are
+    not added, and a file that cannot be read now keeps its stored lines.
+    """
+    changed = ingest.loaded_name_content_changed(docs, lines).where("NOT rejected AND file_lines > 0")
+    names = changed.select("filename").persist()
+    kept = lines.join(names, "filename", "left_anti")
+    fresh = extract.invoice_lines(docs.join(names, "filename", "left_semi"))
+    table.write_version(kept.unionByName(fresh), new_batch_id())
+    names.unpersist()
+    return table.read()
+
+
+def load_receipt_files(files: DataFrame, receipts: VersionedTable, rejects: BatchTable) -> DataFrame:
+    """Build the receipts table anew from the warehouses' files; lines that cannot be used go to ``rejects``."""
+    version = new_batch_id()
+    lines = receipt_files.receipt_lines(files).persist()
+    rejects.append(lines.where("reason IS NOT NULL"), version)
+    receipts.write_version(receipt_files.latest_exports(lines), version)
+    lines.unpersist()
+    return receipts.read()
 
 
 def archive_files(spark: SparkSession, files: list[str], done_dir: str) -> int:
@@ -131,7 +182,7 @@ def reconciliation_run(
     lines: DataFrame,
     receipts: DataFrame,
     docs: DataFrame,
-    receipt_files: DataFrame,
+    loaded_receipt_files: DataFrame,
     as_of: dt.date,
     mode: str,
     out_dir: str,
@@ -139,21 +190,22 @@ def reconciliation_run(
 ) -> ReconciliationRun:
     """Reconcile, write the report when there are findings, write the status row.
 
-    The findings are computed once, by the report write; the status counts
-    the written report instead of computing them again.
+    The findings are computed once and kept without their long file lists: the
+    status counts them, and the lists are built for their POs only.
     """
     spark = lines.sparkSession
     out_dir = out_dir.rstrip("/")
     report_path = f"{out_dir}/report"
-    # Kept, without the long file lists, for the sort's sampling pass and the
-    # write; recomputed from its lineage if an executor holding part of it is lost.
     found = findings_without_files(lines, receipts, as_of, mode, rules).persist()
-    written = write_report(report_rows(with_file_lists(found, lines)), report_path)
-    found.unpersist()
+    written = not found.isEmpty()
+    if written:
+        reported = lines.join(found.select("po_number").distinct(), "po_number", "left_semi")
+        write_report(with_file_lists(found, reported), report_path)
     report = read_report(spark, report_path) if written else spark.createDataFrame([], schemas.FINDINGS)
-    status = run_status(inbox.file_count(docs), receipt_files, report, as_of)
+    status = run_status(inbox.file_count(docs), loaded_receipt_files, found, as_of)
     status_path = f"{out_dir}/status"
     status.withColumn("as_of", F.lit(as_of)).withColumn("mode", F.lit(mode)).write.json(status_path)
+    found.unpersist()
     stored_status = spark.read.schema(_STATUS_LOG).json(status_path)
     return ReconciliationRun(
         report, stored_status.select("status", "edi_files", "receipt_files", "findings"), written, report_path

@@ -2,13 +2,6 @@
 
 from pyspark.sql import types as T
 
-EDI_DOCUMENTS = T.StructType(
-    [
-        T.StructField("filename", T.StringType()),
-        T.StructField("text", T.StringType()),
-    ]
-)
-
 EDI_INBOX = T.StructType(
     [
         T.StructField("filename", T.StringType()),
@@ -68,6 +61,24 @@ REJECTS = T.StructType(
     ]
 )
 
+RECEIPT_REJECTS = T.StructType(
+    [
+        T.StructField("filename", T.StringType()),
+        T.StructField("pos", T.IntegerType()),
+        T.StructField("reason", T.StringType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
+
+# One row per ingest run.
+INGEST_LOG = T.StructType(
+    [T.StructField("run_date", T.DateType())]
+    + [
+        T.StructField(c, T.LongType())
+        for c in ("files", "already_loaded", "rejected", "no_items", "loaded", "lines_appended", "superseded")
+    ]
+)
+
 # Rejects of streamed arrivals: one arrival of a name is told from another
 # by its arrival time.
 STREAM_REJECTS = T.StructType(

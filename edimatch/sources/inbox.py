@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edimatch.functions.edi import strip_bom
 from edimatch.functions.glob import matches_glob
+from edimatch.functions.money import utc_date
 from edimatch.rules import DEFAULT_RULES
 
 
@@ -46,6 +47,13 @@ def latest_arrivals(inbox: DataFrame, glob: str = DEFAULT_RULES.inbox_glob) -> D
     return latest.select("filename", F.col("_m.text").alias("text"), F.col("_m.arrived_at").alias("arrived_at"))
 
 
+def daily_documents(inbox: DataFrame, glob: str = DEFAULT_RULES.inbox_glob) -> DataFrame:
+    """The latest document of each name and UTC day of arrival: ``filename, text, run_date``."""
+    kept = inbox.where(matches_glob(F.col("filename"), glob)).withColumn("run_date", utc_date(F.col("arrived_at")))
+    latest = kept.groupBy("filename", "run_date").agg(F.max(F.struct("arrived_at", "text")).alias("_m"))
+    return latest.select("filename", strip_bom(F.coalesce("_m.text", F.lit(""))).alias("text"), "run_date")
+
+
 def documents(inbox: DataFrame, glob: str = DEFAULT_RULES.inbox_glob) -> DataFrame:
     """Documents of the inbox folder: ``filename, text`` with the byte-order mark removed."""
     latest = latest_arrivals(inbox, glob)

@@ -36,3 +36,6 @@ class Tables:
 
     def edi_inbox(self) -> DataFrame:
         return read_table(self.spark, self.path("edi_inbox"), schemas.EDI_INBOX)
+
+    def receipt_inbox(self) -> DataFrame:
+        return read_table(self.spark, self.path("receipt_inbox"))

@@ -74,7 +74,7 @@ def test_report_keeps_spaces_and_empty_strings(spark, scratch_dir):
     receipts = receipt_rows(spark, [dict(po_number=" PO 7 ", sku="A ", quantity=10, received=10, unit_price=5)])
     found = FF.findings(lines, receipts, AS_OF, "month_end")
     path = os.path.join(scratch_dir, "report")
-    assert report.write_report(FF.report_rows(found), path)
+    report.write_report(found, path)
     assert spark_rows(report.read_report(spark, path)) == spark_rows(found)
 
 

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from compare import diff_summary, duckdb_rows, spark_rows
 
-from edimatch.operators import eligibility, profiling, totals, validation
+from edimatch.operators import eligibility, order_lines, profiling, totals, validation
 from edimatch.sources.tables import Tables
 
 AS_OF = dt.date(2026, 12, 24)
@@ -56,6 +56,10 @@ CASES = {
         lambda t: profiling.receipts_without_invoice(t.invoice_lines(), t.receipts()),
         profiling.RECEIPTS_WITHOUT_INVOICE_SQL,
     ),
+    "overbilled_order_lines": (
+        lambda t: order_lines.overbilled_order_lines(t.invoice_lines(), t.receipts()),
+        order_lines.OVERBILLED_ORDER_LINES_SQL,
+    ),
     "invoice_lines_validation": (lambda t: validation.invoice_lines_validation(t.invoice_lines()), validation.INVOICE_LINES_VALIDATION_SQL),
     "receipts_validation": (lambda t: validation.receipts_validation(t.receipts()), validation.RECEIPTS_VALIDATION_SQL),
 }
