@@ -8,7 +8,7 @@ import glob
 from builders import invoice_rows, receipt_rows
 
 from edimatch import schemas
-from edimatch.operators import control_totals, extract, findings, order_lines, report
+from edimatch.operators import control_totals, extract, findings, ingest, order_lines, report
 from edimatch.plans import runs
 from edimatch.sources.batch_table import BatchTable, VersionedTable
 
@@ -117,3 +117,22 @@ def test_report_parts_have_one_header_row(spark, scratch_dir):
     assert rows[0].split(",") == schemas.REPORT_HEADERS
     assert len(rows) == 201 and rows.count(rows[0]) == 1
     assert report.read_report(spark, f"{scratch_dir}/report").count() == 200
+
+
+def test_inbox_against_the_loaded_names(spark):
+    docs = _docs(spark, {"half": _document(1, [1, 2]), "full": _document(2, [1]), "new": _document(3, [1])})
+    lines = invoice_rows(spark, [dict(filename="half"), dict(filename="full"), dict(filename="NEW")])
+    assert {tuple(r) for r in ingest.loaded_file_lookup(docs, lines).collect()} == {("half", True), ("full", True), ("new", False)}
+    assert [tuple(r) for r in ingest.new_documents(docs, lines).collect()] == [("new", _document(3, [1]))]
+    assert [tuple(r) for r in ingest.half_loaded_files(docs, lines).collect()] == [("half", 1, 2)]
+
+
+def test_inbox_profiles(spark):
+    docs = _docs(spark, {"b": _document(2, [1, 2]), "a": _document(1, [1]), "empty": ""})
+    by_po = extract.invoices_by_po(docs).collect()
+    assert [(r.po_number, [(i.filename, i.invoice_number, i.item_count) for i in r.invoices]) for r in by_po] == [
+        ("5500000009", [("a", "INV1", 1), ("b", "INV2", 2)])
+    ]
+    assert {tuple(r) for r in extract.segment_tag_counts(docs).collect()} == {
+        ("TDS", 2, 2), ("BIG", 2, 2), ("IT1", 3, 2), ("PID", 3, 2), ("", 3, 3)
+    }
