@@ -1,10 +1,10 @@
 """Training passages that repeat benchmark items, also in edited form.
 
 Runs of three words of the items are the seeds. One pass over the corpus notes
-where a document has a seed, with the words around it. Seeds that are common
-for their item are then dropped, and what a rare seed has found is aligned
-with the item word by word (Smith-Waterman), so a copy is found although words
-were replaced, added or left out.
+where a document has a seed, with the words around it. What shares enough words
+with the item to reach the limit is aligned with it word by word
+(Smith-Waterman), so a copy is found although words were replaced, added or
+left out, and however many documents have it.
 """
 
 from __future__ import annotations
@@ -12,22 +12,21 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from edimatch.llm.tables import in_small_batches, stored
+from edimatch.llm.tables import in_small_batches
 from edimatch.llm.text_arrays import NOT_ALPHANUMERIC, Words, ascii_lower, blocks, shingles, string_buffers
 
 SEED_WORDS = 3
-#: A seed is common when it occurs this many times as often as the median seed of its item.
-COMMON = 4
 #: Alignment score of equal words, of different words and of a word left out or added.
 MATCH, REPLACED, GAP = 2, -1, -1
 #: UTF-8 bytes of benchmark items held by every task; a larger benchmark takes several passes.
 ITEM_BYTES = 16 << 20
+#: Words of passages compared with their items at once, and cells of one alignment step.
+PASSAGE_WORDS, CELLS = 1 << 20, 1 << 18
 
 
 class Items:
@@ -40,6 +39,8 @@ class Items:
         self.vocabulary, codes = np.unique(words.hashes, return_inverse=True)
         self.words = [codes[a:b].astype(np.int32) for a, b in zip(words.bounds[:-1], words.bounds[1:])]
         self.lengths = np.diff(words.bounds)
+        # Each different word of each item, and how often the item has it.
+        self.own_words, self.times = np.unique(words.rows() * len(self.vocabulary) + codes, return_counts=True)
         runs, bounds = shingles(words, SEED_WORDS)
         item = np.repeat(np.arange(len(ids)), np.diff(bounds))
         pairs = np.unique(np.rec.fromarrays([runs, item]))
@@ -60,12 +61,22 @@ class Items:
         at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         return np.where(self.vocabulary[at] == hashes, at, -1).astype(np.int32)
 
+    def shared(self, item: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Words that each passage shares with its item, repeated ones as often as both have them."""
+        passage = np.repeat(np.arange(len(item)), np.diff(bounds))
+        passage, codes = passage[codes >= 0], codes[codes >= 0]
+        word = item[passage] * len(self.vocabulary) + codes
+        at = np.minimum(np.searchsorted(self.own_words, word), len(self.own_words) - 1)
+        right = self.own_words[at] == word
+        pairs, times = np.unique(passage[right] * len(self.own_words) + at[right], return_counts=True)
+        return np.bincount(pairs // len(self.own_words), np.minimum(times, self.times[pairs % len(self.own_words)]), minlength=len(item))
 
-_FOUND = "doc_id long, item int, start long, seeds array<int>, words binary"
 
+_FOUND = "doc_id long, item_id long, score double, first_word long, last_word long"
 
-def _passages(items: Items):
-    """Passages around the seeds of one item in one document."""
+
+def _passages(items: Items, least: float):
+    """Where documents repeat an item: passages around its seeds, aligned with it."""
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,92 +103,82 @@ def _passages(items: Items):
                 last = np.append(first[1:], len(at)) - 1
                 start = np.maximum(words.bounds[row[first]], at[first] - length[first])
                 end = np.minimum(words.bounds[row[first] + 1], at[last] + length[first] + SEED_WORDS)
-                yield pa.record_batch(
-                    {
-                        "doc_id": ids.take(pa.array(a + row[first])),
-                        "item": pa.array(item[first].astype(np.int32)),
-                        "start": pa.array(start - words.bounds[row[first]]),
-                        "seeds": pa.ListArray.from_arrays(
-                            pa.array(np.append(first, len(at)).astype(np.int32)), pa.array(seed.astype(np.int32))
-                        ),
-                        "words": pa.array([items.codes(words.hashes[x:y]).tobytes() for x, y in zip(start, end)], pa.binary()),
-                    }
-                )
+                row, item = row[first], item[first]
+                sizes = np.concatenate([[0], np.cumsum(end - start)])
+                for x, y in blocks(sizes, PASSAGE_WORDS):
+                    bounds = sizes[x : y + 1] - sizes[x]
+                    codes = items.codes(words.hashes[np.repeat(start[x:y] - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])])
+                    # Every shared word a match: no alignment scores more.
+                    enough = np.flatnonzero(items.shared(item[x:y], codes, bounds) / items.lengths[item[x:y]] >= least)
+                    passages = [codes[bounds[k] : bounds[k + 1]] for k in enough]
+                    number, score, begin, stop = repeats(items, item[x + enough], passages, least)
+                    at = x + enough[number]
+                    offset = start[at] - words.bounds[row[at]]
+                    yield pa.record_batch(
+                        {
+                            "doc_id": ids.take(pa.array(a + row[at])),
+                            "item_id": pa.array(items.ids[item[at]]),
+                            "score": pa.array(score),
+                            "first_word": pa.array(offset + begin),
+                            "last_word": pa.array(offset + stop - 1),
+                        }
+                    )
 
     return passages
 
 
-def align(item: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Best local alignment of an item with each passage: score and end (exclusive).
+def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Best local alignment of each item with its passage: score, start and end (exclusive).
 
-    ``passages`` is a matrix of word codes; places after a passage's end hold -1.
+    Both are matrices of word codes, one row for each pair. Places after the
+    end of an item hold -2, those after the end of a passage -1.
     """
     rows, width = passages.shape
-    slope = -GAP * np.arange(width + 1)
-    above = np.zeros((rows, width + 1), np.int64)
+    # A score and, in the lower half of the number, where its alignment starts.
+    unit = 1 << 32
+    places = np.arange(width + 1)
+    slope = -GAP * unit * places
+    above = np.tile(places, (rows, 1))
     best, end = np.zeros(rows, np.int64), np.zeros(rows, np.int64)
-    for word in item:
-        here = np.maximum(above + GAP, 0)
-        here[:, 1:] = np.maximum(here[:, 1:], above[:, :-1] + np.where(passages == word, MATCH, REPLACED))
+    for words in items.T:
+        here = np.maximum(above + GAP * unit, places)
+        here[:, 1:] = np.maximum(here[:, 1:], above[:, :-1] + np.where(passages == words[:, None], MATCH * unit, REPLACED * unit))
         # Words added in the passage: each place may continue from any earlier one.
         above = np.maximum.accumulate(here + slope, axis=1) - slope
         top = above.argmax(axis=1)
-        score = above[np.arange(rows), top]
-        better = score > best
-        best[better], end[better] = score[better], top[better]
-    return best, end
+        value = above[np.arange(rows), top]
+        better = value >> 32 > best >> 32
+        best[better], end[better] = value[better], top[better]
+    return best >> 32, best & (unit - 1), end
 
 
-def _padded(passages: list[np.ndarray]) -> np.ndarray:
-    out = np.full((len(passages), max(map(len, passages))), -1, np.int32)
-    for row, words in zip(out, passages):
+def _padded(rows: list[np.ndarray], filler: int) -> np.ndarray:
+    out = np.full((len(rows), max(map(len, rows))), filler, np.int32)
+    for row, words in zip(out, rows):
         row[: len(words)] = words
     return out
 
 
-def _aligned(items: Items, least: float):
-    def aligned(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame = frame.assign(size=frame["words"].str.len() // 256).sort_values(["item", "size"])
-            for (number, _), part in frame.groupby(["item", "size"], sort=False):
-                item = items.words[number]
-                for k in range(0, len(part), 512):
-                    own = part.iloc[k : k + 512]
-                    passages = [np.frombuffer(x, np.int32) for x in own["words"]]
-                    score, end = align(item, _padded(passages))
-                    share = score / (MATCH * len(item))
-                    keep = np.flatnonzero(share >= least)
-                    if not len(keep):
-                        continue
-                    # Read backwards, the same alignment ends where it starts.
-                    back = [passages[i][: end[i]][::-1] for i in keep]
-                    start = end[keep] - align(item[::-1], _padded(back))[1]
-                    offset = own["start"].to_numpy()[keep]
-                    yield pd.DataFrame(
-                        {
-                            "doc_id": own["doc_id"].to_numpy()[keep],
-                            "item_id": items.ids[number],
-                            "score": share[keep],
-                            "first_word": offset + start,
-                            "last_word": offset + end[keep] - 1,
-                        }
-                    )
-
-    return aligned
-
+def _aligned(items: Items, item: np.ndarray, passages: list[np.ndarray]) -> np.ndarray:
+    """Score, start and end of the best alignment of each passage with its item."""
+    out = np.zeros((3, len(passages)), np.int64)
+    # Pairs of similar size are aligned together.
+    sizes = np.array([(int(items.lengths[i]).bit_length(), len(p).bit_length()) for i, p in zip(item, passages)]).reshape(-1, 2)
+    for size in np.unique(sizes, axis=0):
+        own = np.flatnonzero((sizes == size).all(axis=1))
+        step = max(1, CELLS >> int(size[1]))
+        for k in range(0, len(own), step):
+            part = own[k : k + step]
+            out[:, part] = align(_padded([items.words[i] for i in item[part]], -2), _padded([passages[i] for i in part], -1))
+    return out
 
-def _contaminated_by(docs: DataFrame, items: Items, least: float) -> DataFrame:
-    found = stored(docs.mapInArrow(_passages(items), _FOUND), "seeded-passages")
-    spread = found.select("item", F.explode("seeds").alias("seed")).groupBy("item", "seed").agg(F.count(F.lit(1)).alias("n"))
-    usual = spread.groupBy("item").agg(F.percentile("n", F.lit(0.5)).alias("usual"))
-    rare = spread.join(usual, "item").where(F.col("n") <= COMMON * F.col("usual")).groupBy("item").agg(F.collect_set("seed").alias("rare"))
-    return (
-        found.join(rare, "item")
-        .where(F.arrays_overlap("seeds", "rare"))
-        .select("doc_id", "item", "start", "words")
-        .mapInPandas(_aligned(items, least), "doc_id long, item_id long, score double, first_word long, last_word long")
-    )
 
+def repeats(items: Items, item: np.ndarray, passages: list[np.ndarray], least: float) -> tuple[np.ndarray, ...]:
+    """Passage number, score, start and end (exclusive) wherever a passage repeats its item."""
+    score, start, end = _aligned(items, item, passages)
+    share = score / (MATCH * items.lengths[item])
+    keep = np.flatnonzero(share >= least)
+    return keep, share[keep], start[keep], end[keep]
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, item_bytes: int = ITEM_BYTES) -> DataFrame:
     """``doc_id, item_id, score, first_word, last_word`` of passages that repeat an item.
@@ -199,7 +200,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float =
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
         if rows:
-            found = _contaminated_by(docs, Items([r[0] if r[0] is not None else -1 for r in rows], [r[1] for r in rows]), least)
+            found = docs.mapInArrow(_passages(Items([r[0] if r[0] is not None else -1 for r in rows], [r[1] for r in rows]), least), _FOUND)
             out = found if out is None else out.unionByName(found)
     if out is None:
         return spark.createDataFrame([], "doc_id long, item_id long, score double, first_word long, last_word long")
