@@ -175,10 +175,20 @@ def _aligned(items: Items, item: np.ndarray, passages: list[np.ndarray]) -> np.n
 
 def repeats(items: Items, item: np.ndarray, passages: list[np.ndarray], least: float) -> tuple[np.ndarray, ...]:
     """Passage number, score, start and end (exclusive) wherever a passage repeats its item."""
-    score, start, end = _aligned(items, item, passages)
-    share = score / (MATCH * items.lengths[item])
-    keep = np.flatnonzero(share >= least)
-    return keep, share[keep], start[keep], end[keep]
+    number, offset = np.arange(len(passages)), np.zeros(len(passages), np.int64)
+    found = []
+    while True:
+        score, start, end = _aligned(items, item[number], passages)
+        share = score / (MATCH * items.lengths[item[number]])
+        keep = np.flatnonzero((share >= least) & (score > 0))
+        found.append((number[keep], share[keep], offset[keep] + start[keep], offset[keep] + end[keep]))
+        if not len(keep):
+            return tuple(map(np.concatenate, zip(*found)))
+        # What is left before and after may hold the item again.
+        passages = [passages[k][: start[k]] for k in keep] + [passages[k][end[k] :] for k in keep]
+        number, offset = np.tile(number[keep], 2), np.concatenate([offset[keep], offset[keep] + end[keep]])
+        long = np.flatnonzero([len(p) > 0 and len(p) >= least * items.lengths[i] for p, i in zip(passages, item[number])])
+        passages, number, offset = [passages[k] for k in long], number[long], offset[long]
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float = 0.5, item_bytes: int = ITEM_BYTES) -> DataFrame:
     """``doc_id, item_id, score, first_word, last_word`` of passages that repeat an item.
