@@ -1,12 +1,13 @@
-"""License notices in documents: known phrases, and lines that contain most of a notice.
+"""License notices in documents: known phrases, and paragraphs that contain most of a notice.
 
 Phrases are places where their words stand one after the other. For whole
-notices, an exact set-similarity join compares the words of every line with
-those of license templates. The templates' words are ordered from rare to
-common in the corpus. A line that contains enough of a template has one of its
-rarest words, so only such lines are looked at; the length filter drops lines
-with too few words, and the positional filter those whose remaining words no
-longer suffice.
+notices, an exact set-similarity join compares the words of every paragraph
+with those of license templates. The templates' words are ordered from rare to
+common in the corpus. A paragraph that contains enough of a template has one of
+its rarest words, so only such paragraphs are looked at; the length filter
+drops those with too few words, and the positional filter those whose remaining
+words no longer suffice. Long paragraphs have many words by chance, so the
+template's words must also stand close together.
 """
 
 from __future__ import annotations
@@ -37,6 +38,9 @@ TEMPLATES = {
     "mpl": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
 }
 
+#: A notice may take this many times the words of its template, for marks and remarks in between.
+SPREAD = 2
+
 
 def words_of(text: Column) -> Column:
     """Lower-case words of a text, in order."""
@@ -57,7 +61,7 @@ def _template_words(text: str) -> list[str]:
 
 
 def _notices(docs: DataFrame, templates: Mapping[str, str], least: float) -> DataFrame:
-    """``doc, label, share`` of every line that contains at least ``least`` of a template's words."""
+    """``doc, label, share`` of every document with at least ``least`` of a template's words close together in a paragraph."""
     sets = {label: _template_words(text) for label, text in templates.items()}
     every = sorted({word for own in sets.values() for word in own})
     known = F.array(*map(F.lit, every))
@@ -67,22 +71,36 @@ def _notices(docs: DataFrame, templates: Mapping[str, str], least: float) -> Dat
     need = {label: math.ceil(least * len(own)) for label, own in sets.items()}
     prefix = {label: sorted(own, key=order.get)[: len(own) - need[label] + 1] for label, own in sets.items()}
     rare = "|".join(sorted({word for own in prefix.values() for word in own}))
-    lines = docs.where(F.col("text").rlike(rf"(?i)(?<!{WORD})({rare})(?!{WORD})")).select(
-        "doc", F.explode(F.split("text", "\n")).alias("line")
+    # Notices are wrapped over lines; a paragraph ends at a line without words.
+    paragraphs = docs.where(F.col("text").rlike(rf"(?i)(?<!{WORD})({rare})(?!{WORD})")).select(
+        "doc", F.explode(F.split("text", rf"\n{BREAK}*\n")).alias("paragraph")
     )
-    # The templates' words in a line, rarest first, as numbers of their order.
+    # The templates' words in a paragraph, rarest first, as numbers of their order.
     ranks = F.create_map(*[F.lit(x) for word, k in order.items() for x in (word, k)])
-    own = F.array_sort(F.transform(F.array_intersect(words_of(F.col("line")), known), lambda w: ranks[w]))
-    lines = lines.select("doc", own.alias("own")).where(F.size("own") >= min(need.values()))
-    starts = [(order[word], label, place, len(sets[label]), need[label], sorted(order[w] for w in sets[label])) for label, ws in prefix.items() for place, word in enumerate(ws)]
-    index = docs.sparkSession.createDataFrame(starts, "rank int, label string, place int, size int, need int, words array<int>")
+    own = F.array_sort(F.transform(F.array_intersect(words_of(F.col("paragraph")), known), lambda w: ranks[w]))
+    paragraphs = paragraphs.select("doc", "paragraph", F.explode(F.array(own)).alias("own")).where(F.size("own") >= min(need.values()))
+    starts = [
+        (order[word], label, place, len(sets[label]), need[label], sorted(order[w] for w in sets[label]), sets[label], SPREAD * len(re.findall(r"[0-9a-z]+", templates[label].lower())))
+        for label, ws in prefix.items()
+        for place, word in enumerate(ws)
+    ]
+    index = docs.sparkSession.createDataFrame(
+        starts, "rank int, label string, place int, size int, need int, words array<int>, spelled array<string>, spread int"
+    )
+    common = F.array_intersect("own", "words")
     pairs = (
-        lines.select("doc", "own", F.posexplode("own").alias("at", "rank"))
+        paragraphs.select("doc", "paragraph", "own", F.posexplode("own").alias("at", "rank"))
         .join(F.broadcast(index), "rank")
         .where(F.least(F.size("own") - F.col("at"), F.col("size") - F.col("place")) + F.least("at", "place") >= F.col("need"))
+        # A paragraph meets a template once, at the rarest word they share.
+        .where((F.size(common) >= F.col("need")) & (F.get(common, F.lit(0)) == F.col("rank")))
     )
-    share = F.size(F.array_intersect("own", "words")) / F.col("size")
-    return pairs.select("doc", "label", share.alias("share")).where(F.col("share") >= least).groupBy("doc", "label").agg(F.max("share").alias("share"))
+    # Generators keep the words and their places from being worked out again for each place.
+    spelled = pairs.select("doc", "label", "size", "spelled", "spread", F.explode(F.array(words_of(F.col("paragraph")))).alias("all"))
+    places = F.filter(F.sequence(F.lit(1), F.size("all")), lambda i: F.array_contains("spelled", F.get("all", i - 1)))
+    close = F.transform(places, lambda i: F.size(F.array_intersect(F.slice("all", i, F.col("spread")), "spelled")))
+    share = F.array_max(close) / F.col("size")
+    return spelled.select("doc", "label", share.alias("share")).where(F.col("share") >= least).groupBy("doc", "label").agg(F.max("share").alias("share"))
 
 
 def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mapping[str, str] = TEMPLATES, least: float = 0.8) -> DataFrame:
@@ -91,7 +109,7 @@ def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mappi
     Returns ``doc_id``, the number of words, the number of phrases with the
     first word of the first and of the last one (from 0, else null), their
     labels, these with the labels of templates found, and as ``score`` the
-    largest share of a template in one line, 1 where a phrase was found and 0
+    largest share of a template in one place, 1 where a phrase was found and 0
     where nothing was. Null texts are empty. Rows that repeat a ``doc_id``, or
     lack one, are told apart by their text. Other columns are ignored.
     """
