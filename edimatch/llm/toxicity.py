@@ -91,20 +91,27 @@ def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int
 def train(graded: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, features: int = FEATURES) -> SeverityModel:
     """Learn from the ``text`` and ``grade`` (0 upwards) of graded documents.
 
-    About ``sample_documents`` rows are used, chosen by the hash of their
-    text. Rows without a text or a grade are left out. Labels that only tell
+    About ``sample_documents`` different pairs of text and grade are used,
+    chosen by the hash of the text, so a text that is repeated often weighs no
+    more than others. Rows without a text or a grade are left out. Labels that only tell
     toxic (1) from other texts (0) are graded here: the more different telling
     words a toxic text has, the more severe it is (SEVERE_WORDS).
     """
     rows = in_small_batches(graded).select(F.col("text").cast("string"), F.col("grade").cast("int")).where("text IS NOT NULL AND grade IS NOT NULL")
     share = min(1.0, sample_documents / max(1, rows.count()))
-    chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000)
-    words = chosen.mapInArrow(_sample_words, "grade int, words array<long>").persist()
-    # How much more often toxic documents have a word than others, in standard deviations.
-    total, toxic = words.agg(F.count(F.lit(1)), F.coalesce(F.sum((F.col("grade") > 0).cast("int")), F.lit(0))).first()
+    while True:
+        chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
+        words = chosen.mapInArrow(_sample_words, "grade int, words array<long>").persist()
+        total, toxic = words.agg(F.count(F.lit(1)), F.coalesce(F.sum((F.col("grade") > 0).cast("int")), F.lit(0))).first()
+        if share == 1 or 2 * total >= sample_documents:
+            break
+        # Many rows repeat a text, so there is room for more different ones.
+        words.unpersist()
+        share = min(1.0, 2 * share)
     if not total or toxic in (0, total):
         words.unpersist()
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, -50.0 if toxic else 50.0))
+    # How much more often toxic documents have a word than others, in standard deviations.
     base = toxic / total
     seen = words.select(F.explode("words").alias("word"), (F.col("grade") > 0).cast("int").alias("toxic")).groupBy("word")
     telling = (
