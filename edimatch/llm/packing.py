@@ -4,8 +4,8 @@ Documents are dealt at random into blocks of bounded size and each block is
 packed by itself, so the work spreads over the cluster and a sequence never
 waits for documents of another task. Within a block, pieces go from long to
 short into the open sequence they fill best. A piece that fits none opens the
-length with the lowest cost per word that the rest of the block can still
-fill. In the end every sequence shrinks to the shortest permitted length that
+length with the lowest cost per word, counting the words that it and the
+pieces after it would put there. In the end every sequence shrinks to the shortest permitted length that
 holds its contents.
 """
 
@@ -34,8 +34,23 @@ def word_count(text):
 
 
 def sequence_cost(length: int) -> float:
-    """Cost of training on one sequence: its words and a fixed part of 32."""
-    return length + 32.0
+    """Cost of training on one sequence: its words, their attention to each other and a fixed part of 32.
+
+    Attention takes length / (6 * width) of the other work on a word, here for
+    a model of width 4096.
+    """
+    return length + length**2 / (6 * 4096) + 32.0
+
+
+def _filled(sizes: Sequence[int], at: int, length: int) -> int:
+    """Words that piece ``at`` and later ones, the longest that fit first, put into one sequence.
+
+    ``sizes`` are the negative sizes of all pieces, in ascending order.
+    """
+    space = length + sizes[at]
+    while space and (at := bisect_left(sizes, -space, at + 1)) < len(sizes):
+        space += sizes[at]
+    return length - space
 
 
 def pack(words: Sequence[int], lengths: Sequence[int], cost: Callable[[int], float] = sequence_cost) -> list[tuple[int, list[int]]]:
@@ -52,8 +67,8 @@ def pack(words: Sequence[int], lengths: Sequence[int], cost: Callable[[int], flo
                 insort(spaces, space)
             by_space[space].append(number)
 
-    rest = sum(words)
-    for i in order:
+    sizes = [-words[i] for i in order]
+    for place, i in enumerate(order):
         size = words[i]
         at = bisect_left(spaces, size)
         if at < len(spaces):
@@ -63,11 +78,10 @@ def pack(words: Sequence[int], lengths: Sequence[int], cost: Callable[[int], flo
                 del spaces[at]
             sequences[number][1].append(i)
         else:
-            space = min((x for x in lengths if x >= size), key=lambda x: (cost(x) / min(x, rest), x))
+            space = min((x for x in lengths if x >= size), key=lambda x: (cost(x) / _filled(sizes, place, x), x))
             number = len(sequences)
             sequences.append((space, [i]))
         offer(number, space - size)
-        rest -= size
     return [(lengths[bisect_left(lengths, sum(words[i] for i in own))], own) for _, own in sequences]
 
 
