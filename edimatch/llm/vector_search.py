@@ -50,8 +50,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def best_of_tile(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """Row, column and score of each query's ``k`` best vectors, equal scores by place; its own id is left out."""
+    """Row, column and score of each query's ``k`` best vectors, equal scores by place; its own id is left out.
+
+    ``ids`` are in order. Of vectors with the same id only the best score counts.
+    """
     scores = np.rint(queries @ vectors.T).astype(np.int64)
+    first = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    if len(first) < len(ids):
+        scores, ids = np.maximum.reduceat(scores, first, axis=1), ids[first]
     # Earlier places win ties: the place is part of the number that is compared.
     keys = scores * len(ids) + np.arange(len(ids) - 1, -1, -1)
     keys[query_ids[:, None] == ids[None, :]] = np.iinfo(np.int64).min
@@ -60,7 +66,7 @@ def best_of_tile(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     rows = np.repeat(np.arange(len(query_ids)), k)
     columns = top.ravel()
     valid = keys[rows, columns] > np.iinfo(np.int64).min
-    return rows[valid], columns[valid], scores[rows[valid], columns[valid]]
+    return rows[valid], first[columns[valid]], scores[rows[valid], columns[valid]]
 
 
 def _tiles(k: int):
@@ -96,7 +102,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     queries; every row of the same length but the query's own id is a
     candidate. Equal scores are ranked by id. Rows with a null id or vector
     take no part, a query without candidates has no row, and rows that repeat
-    an id are candidates each, listed once. Other columns are ignored.
+    an id are candidates each, listed once with the best score. Other columns are ignored.
     """
     spark = vectors.sparkSession
     kept = vectors.where("id IS NOT NULL AND vector IS NOT NULL").select(
@@ -117,7 +123,9 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     ).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     best = shards.join(blocks, ["part", "column", "dim"]).mapInArrow(_tiles(k), "query_id long, part int, vec_id long, score long")
     while True:
-        ranked = F.slice(F.sort_array(F.collect_set(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k)
+        # Both groupings use the same exchange.
+        best = best.repartition("query_id", "part").groupBy("query_id", "part", "vec_id").agg(F.max("score").alias("score"))
+        ranked = F.slice(F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("minus"), "vec_id"))), 1, k)
         best = best.groupBy("query_id", "part").agg(ranked.alias("best"))
         if parts == 1:
             break
