@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from edimatch.llm import (
     decontamination,
+    fill_in_middle,
     language_id,
     license_scan,
     near_duplicates,
@@ -98,3 +99,17 @@ def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licenses that documents name or quote."""
     return license_scan.scan(read(spark, tables_dir, "documents"))
+
+
+def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut for filling in the middle, with hashes of the result and of the text rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(read(spark, tables_dir, "documents"))
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.original_text(made.form, made.output), 256).alias("restored_sha256"),
+    )
