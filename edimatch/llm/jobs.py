@@ -12,6 +12,7 @@ from edimatch.llm import (
     license_scan,
     near_duplicates,
     packing,
+    periodic_runs,
     repeated_passages,
     resharding,
     toxicity,
@@ -113,3 +114,20 @@ def fill_in_middle_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("output", 256).alias("output_sha256"),
         F.sha2(fill_in_middle.original_text(made.form, made.output), 256).alias("restored_sha256"),
     )
+
+
+def collapsed_run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of words of every document: how many, the longest, and hashes of all and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    ranked = F.transform("runs", lambda r: F.struct(r["length"].alias("length"), (-r["start"]).alias("start"), (-r["period"]).alias("period")))
+    return found.withColumn("longest", F.array_max(ranked)).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"),
+        F.col("longest.length").alias("length"),
+        (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )

@@ -17,6 +17,7 @@ BLOCK_BYTES = 2 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _WORD = 1 << 64
+_ALL_BITS = np.uint64(_WORD - 1)
 
 
 def splitmix(x: np.ndarray) -> np.ndarray:
@@ -96,6 +97,22 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         at = end
 
 
+def _string_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """64-bit hash of each non-empty byte range: its pieces of 8 bytes, mixed with their place and added up."""
+    if not len(starts):
+        return np.zeros(0, np.uint64)
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data) + 1, np.dtype("<u8"), padded, strides=(1,))
+    length = ends - starts
+    pieces = (length + 7) // 8
+    first = np.cumsum(pieces) - pieces
+    place = np.arange(first[-1] + pieces[-1]) - np.repeat(first, pieces)
+    left = np.repeat(length, pieces) - 8 * place
+    value = eights[np.repeat(starts, pieces) + 8 * place] & (_ALL_BITS >> (8 * np.maximum(8 - left, 0)).astype(np.uint64))
+    mixed = splitmix(value ^ splitmix(place.astype(np.uint64)))
+    return splitmix(np.add.reduceat(mixed, first) ^ length.astype(np.uint64))
+
+
 class Words:
     """The words of some texts: 64-bit hash, byte range and row of each."""
 
@@ -112,9 +129,7 @@ class Words:
         stops = ~inside[1:]
         stops[first[1:] - 1] = True
         self.ends = np.flatnonzero(stops & inside[:n]) + 1
-        sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTE_CODES[fold][data] * _positions(n), out=sums[1:])
-        self.hashes = splitmix((sums[self.ends] - sums[self.starts]) * _inverse_at(self.starts))
+        self.hashes = _string_hashes(fold[data], self.starts, self.ends)
         #: Words of row i are those from bounds[i] to bounds[i + 1].
         self.bounds = np.searchsorted(self.starts, offsets)
 
