@@ -13,6 +13,7 @@ from edimatch.llm import (
     near_duplicates,
     packing,
     periodic_runs,
+    quality,
     repeated_passages,
     resharding,
     toxicity,
@@ -131,3 +132,11 @@ def collapsed_run_digests(docs: DataFrame) -> DataFrame:
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
         F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good the text of every document is, learned from two thirds of the labelled ones."""
+    docs = read(spark, tables_dir, "documents")
+    labels = read(spark, tables_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    scored = quality.score_documents(docs, quality.train(docs, labels.where(~language_id.is_held_out())))
+    return scored.select("doc_id", language_id.is_held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
