@@ -19,7 +19,7 @@ ITEM_TAG = "IT1"
 
 # Element values the extraction accepts.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?[0-9]+([.][0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)$"
 DATE_TEXT = r"^[0-9]{8}$"
 DATE_FORMAT = "yyyyMMdd"
 

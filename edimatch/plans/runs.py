@@ -21,7 +21,7 @@ from edimatch.operators.findings import findings_without_files, with_file_lists
 from edimatch.operators.report import read_report, run_status, write_report
 from edimatch.rules import DEFAULT_RULES, Rules
 from edimatch.sources import inbox
-from edimatch.sources.batch_table import BatchTable, VersionedTable, move_file
+from edimatch.sources.batch_table import BatchTable, VersionedTable, move_files
 
 REJECT_KEY = ["filename", "reason", "pos"]
 
@@ -141,17 +141,6 @@ def load_receipt_files(files: DataFrame, receipts: VersionedTable, rejects: Batc
     return receipts.read()
 
 
-def archive_files(spark: SparkSession, files: list[str], done_dir: str) -> int:
-    """Move ``files`` into ``done_dir``, each in place of an archived one of its name.
-
-    Every move is tried; those that fail are then reported as an error.
-    """
-    failed = [uri for uri in files if not move_file(spark, uri, done_dir)]
-    if failed:
-        raise OSError(f"{len(failed)} of {len(files)} files could not be archived: {', '.join(failed[:5])}")
-    return len(files)
-
-
 def ingest_inbox_folder(
     spark: SparkSession,
     inbox_dir: str,
@@ -166,7 +155,7 @@ def ingest_inbox_folder(
     examined = docs.inputFiles()
     run = batch_ingest(docs, table, rejects_store)
     if done_dir is not None:
-        archive_files(spark, examined, done_dir)
+        move_files(spark, examined, done_dir)
     return run
 
 

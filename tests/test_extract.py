@@ -32,6 +32,8 @@ DOCUMENTS = {
     "thousands_quantity": f"{H}IT1*1*1,020*EA*2**VP*A~PID*F****Pin~",
     "thousands_price": f"{H}IT1*1*1*EA*1,000.50**VP*A~PID*F****Pin~",
     "signs_and_spaces": f"{H}IT1*1*-2*EA*+1.5**VP*A ~PID*F****Señal tarp~",
+    "open_decimals": f"{H}IT1*1*2*EA*.5**VP*A~PID*F****Pin~IT1*2*2*EA*5.**VP*B~PID*F****Cap~IT1*3*2*EA*-.5**VP*C~PID*F****Nut~",
+    "lone_point": f"{H}IT1*1*1*EA*.**VP*A~PID*F****Pin~",
     "iso_date": "BIG*2026-12-01*INV1**PO1***DI~IT1*1*1*EA*2**VP*A~PID*F****Pin~",
 }
 
@@ -52,6 +54,9 @@ def test_lines(docs):
         ("next_not_pid", "PO1", "B", 1, "3.00", "Cap"),
         ("two_headers", "PO2", "B", 2, "6.00", "Cap"),
         ("signs_and_spaces", "PO1", "A ", -2, "-3.00", "Señal tarp"),
+        ("open_decimals", "PO1", "A", 2, "1.00", "Pin"),
+        ("open_decimals", "PO1", "B", 2, "10.00", "Cap"),
+        ("open_decimals", "PO1", "C", 2, "-1.00", "Nut"),
     ])
 
 
@@ -70,6 +75,7 @@ def test_rejects(docs):
             ("lower_case_tag", None, "NO_HEADER"),
             ("thousands_quantity", 1, "BAD_ITEM"),
             ("thousands_price", 1, "BAD_ITEM"),
+            ("lone_point", 1, "BAD_ITEM"),
             ("iso_date", 0, "BAD_HEADER"),
         ],
         key=str,
@@ -80,7 +86,7 @@ def test_rejects(docs):
 
 def test_headers_and_items(docs):
     hdr = {r.filename: r for r in X.headers(docs).collect()}
-    assert set(hdr) == {"apostrophe", "empty_price", "line_breaks", "next_not_pid", "items_before_header", "two_headers", "signs_and_spaces"}
+    assert set(hdr) == {"apostrophe", "empty_price", "line_breaks", "next_not_pid", "items_before_header", "two_headers", "signs_and_spaces", "open_decimals"}
     assert hdr["items_before_header"].item_count == 0 and hdr["two_headers"].pos == 3 and hdr["apostrophe"].pos == 1
     items = [r for r in X.items(docs).collect() if r.filename == "apostrophe"]
     assert items[0].description == "Men's glove" and str(items[0].unit_price) == "5.2500"
@@ -199,7 +205,7 @@ def test_inbox_latest_arrival_and_glob(spark):
 
 def test_nested_invoices(docs):
     got = {r.filename: r for r in X.invoices(docs).collect()}
-    assert set(got) == {"apostrophe", "empty_price", "line_breaks", "next_not_pid", "items_before_header", "two_headers", "signs_and_spaces"}
+    assert set(got) == {"apostrophe", "empty_price", "line_breaks", "next_not_pid", "items_before_header", "two_headers", "signs_and_spaces", "open_decimals"}
     two = got["next_not_pid"]
     assert two.po_number == "PO1" and [i.sku for i in two.items] == ["A", "B"]
     assert got["items_before_header"].items == []

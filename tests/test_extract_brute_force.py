@@ -45,7 +45,7 @@ def _extract(name, text):
             len(e) >= 8
             and re.fullmatch(r"[+-]?[0-9]+", e[2]) is not None
             and -(2**31) <= int(e[2]) < 2**31
-            and (e[4] == "" or re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", e[4]) is not None)
+            and (e[4] == "" or re.fullmatch(r"[+-]?(?=\.?[0-9])[0-9]*\.?[0-9]*", e[4]) is not None)
             and nxt is not None
             and len(nxt) >= 6
         )

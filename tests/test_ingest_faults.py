@@ -9,8 +9,7 @@ import pytest
 from edimatch import schemas
 from edimatch.operators import extract, totals
 from edimatch.operators.components import connected_components
-from edimatch.plans import runs
-from edimatch.sources.batch_table import BatchTable
+from edimatch.sources.batch_table import BatchTable, move_files
 from edimatch.streaming import inbox_stream
 
 # Made-up documents for these tests.
@@ -56,10 +55,10 @@ def test_sent_again_file_takes_the_archived_place(spark, scratch_dir):
         _write(inbox, "810_a b.txt", text)
         files = spark.read.text(inbox, wholetext=True).inputFiles()
         _write(inbox, f"810_late_{text}.txt", "lands later")
-        assert runs.archive_files(spark, files, done) == len(files)
+        assert move_files(spark, files, done) == len(files)
     with open(f"{done}/810_a b.txt", encoding="utf-8") as file:
         assert file.read() == "new"
-    assert any(name.endswith(".older") for name in os.listdir(done))
+    assert sorted(os.listdir(done))[:1] == ["810_a b.txt"] and len(os.listdir(f"{done}/older")) == 1
     assert [name for name in os.listdir(inbox) if name.endswith(".txt")] == ["810_late_new.txt"]
 
 
