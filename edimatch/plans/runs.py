@@ -102,14 +102,14 @@ def replay_nightly_ingests(arrivals: DataFrame, table: BatchTable, log: BatchTab
     """Make up for nightly ingest runs that did not take place: one per day of arrival.
 
     All days are worked out together, with the result that one run after the
-    other would have had. Appends their lines to ``table`` and one row per run
-    to ``log``; returns these rows.
+    other would have had. Appends the lines of each run to ``table`` as a batch
+    of its own and one row per run to ``log``; returns these rows.
     """
     batch_id = new_batch_id()
     docs = inbox.daily_documents(arrivals)
     manifests = ingest.nightly_manifests(docs, table.names(list(table.committed()))).persist()
     chosen = manifests.where(F.col("outcome") == ingest.LOADED).select("filename", "run_date")
-    table.append(extract.invoice_lines(docs.join(chosen, ["filename", "run_date"], "left_semi")), batch_id)
+    table.append_each(extract.invoice_lines(docs.join(chosen, ["filename", "run_date"], "left_semi")), "run_date", f"{batch_id}-")
     log.append(ingest.ingest_run_summary(manifests, "run_date"), batch_id)
     manifests.unpersist()
     return log.read_batches([batch_id])
