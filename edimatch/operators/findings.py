@@ -10,6 +10,7 @@ applied to the invoice lines before any aggregation.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -280,6 +281,25 @@ def findings_for_runs(
     """
     run_dates = sorted({to_date(d) for d in run_dates})
     pairs = matched_pairs(lines, receipts, run_dates[0], mode, rules)
+    return findings_of_pairs(pairs, run_dates, mode, rules)
+
+
+def findings_of_pairs(
+    pairs: DataFrame,
+    run_dates: list[dt.date],
+    mode: str = MONTH_END,
+    rules: Rules = DEFAULT_RULES,
+    saw: Callable[[Column], Column] | None = None,
+) -> DataFrame:
+    """Findings of matched pairs in each run whose period covers them, without file lists.
+
+    ``saw``, given a run's date, tells whether that run saw the pair at all.
+    """
+
+    def concerned(run: Column) -> Column:
+        covered = run["start"] <= F.col("date")
+        return covered if saw is None else covered & saw(run["run_as_of"])
+
     runs = F.array(
         *[
             F.struct(F.lit(d).alias("run_as_of"), F.lit(period_start(d, mode, rules)).alias("start"))
@@ -287,7 +307,7 @@ def findings_for_runs(
         ]
     )
     per_run = (
-        pairs.withColumn("_run", F.explode(F.filter(runs, lambda r: r["start"] <= F.col("date"))))
+        pairs.withColumn("_run", F.explode(F.filter(runs, concerned)))
         .withColumn("run_as_of", F.col("_run.run_as_of"))
         .drop("_run")
     )

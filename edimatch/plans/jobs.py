@@ -27,6 +27,7 @@ from edimatch.operators import (
     order_lines,
     profiling,
     report,
+    settlement,
     sketches,
     totals,
     validation,
@@ -422,6 +423,32 @@ def ingest_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runs.replay_nightly_ingests(Tables(spark, tables_dir).edi_inbox(), table, log)
 
 
+def findings_ledger_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored ledger of findings after one ingest and reconciliation run per day of arrival."""
+    t, work = Tables(spark, tables_dir), new_work_dir(spark, "findings-ledger")
+    table, _ = _work_tables(spark, tables_dir)
+    log = BatchTable(spark, f"{work}/runs", schemas.INGEST_LOG)
+    nights = [r.run_date for r in runs.replay_nightly_ingests(t.edi_inbox(), table, log).collect()]
+    ledger = VersionedTable(spark, f"{work}/ledger", schemas.FINDINGS_LEDGER)
+    return runs.update_findings_ledger(table, t.receipts(), ledger, nights)
+
+
+def supplier_dispute_files(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:
+    """Rows of the reports written to suppliers: month-end findings on their own invoices."""
+    t = Tables(spark, tables_dir)
+    out_dir = out_dir or f"{new_work_dir(spark, 'disputes')}/reports"
+    return runs.supplier_reports(t.invoice_lines(), t.receipts(), _as_of(spark, tables_dir, as_of), out_dir)
+
+
+def receipt_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of the receipt lines, with the time in which it was valid."""
+    work = new_work_dir(spark, "receipt-history")
+    exports = BatchTable(spark, f"{work}/exports", schemas.EXPORT_LINES)
+    rejects = BatchTable(spark, f"{work}/rejects", schemas.RECEIPT_FILE_REJECTS)
+    history = VersionedTable(spark, f"{work}/history", schemas.RECEIPT_HISTORY)
+    return runs.load_receipt_history(Tables(spark, tables_dir).receipt_inbox(), exports, rejects, history)
+
+
 def invoice_table_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The invoice table after replacing files that were half loaded or corrected later."""
     table = VersionedTable(spark, f"{new_work_dir(spark, 'repair')}/invoice_lines", schemas.INVOICE_LINES)
@@ -509,3 +536,15 @@ def supplier_findings_summary(spark: SparkSession, tables_dir: str, as_of=None)
     as_of = _as_of(spark, tables_dir, as_of)
     found = findings.findings_without_files(t.invoice_lines(), t.receipts(), as_of, MONTH_END)
     return profiling.supplier_findings_summary(found, t.invoice_lines(), as_of, MONTH_END)
+
+
+def goods_received_not_invoiced(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
+    """Value of the goods received but not invoiced at the end of the month before."""
+    t = Tables(spark, tables_dir)
+    return settlement.goods_received_not_invoiced(t.invoice_lines(), t.receipts(), _as_of(spark, tables_dir, as_of))
+
+
+def invoice_payment_release(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which invoice files can be paid, the oldest served first."""
+    t = Tables(spark, tables_dir)
+    return settlement.invoice_payment_release(t.invoice_lines(), t.receipts())

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from edimatch import schemas
 from edimatch.functions import edi
-from edimatch.operators import extract, ingest, receipt_files
+from edimatch.operators import disputes, extract, ingest, ledger, receipt_files, receipt_history
 from edimatch.operators.findings import findings_without_files, with_file_lists
 from edimatch.operators.report import read_report, run_status, write_report
-from edimatch.rules import DEFAULT_RULES, Rules
+from edimatch.rules import DEFAULT_RULES, MONTH_END, Rules
 from edimatch.sources import inbox
-from edimatch.sources.batch_table import BatchTable, VersionedTable, move_files
+from edimatch.sources.batch_table import BATCH_COLUMN, BatchTable, VersionedTable, move_files
 
 REJECT_KEY = ["filename", "reason", "pos"]
 
@@ -115,6 +115,56 @@ def replay_nightly_ingests(arrivals: DataFrame, table: BatchTable, log: BatchTab
     return log.read_batches([batch_id])
 
 
+def update_findings_ledger(
+    table: BatchTable, receipts: DataFrame, findings_ledger: VersionedTable, run_dates: list[dt.date], rules: Rules = DEFAULT_RULES
+) -> DataFrame:
+    """Merge the month-end findings of nightly runs into the stored ledger; returns it with the state of each finding.
+
+    Each run sees the invoice lines that were loaded by its date. Versions of the ledger are
+    named after their last run, so a run that is repeated changes nothing.
+    """
+    current = findings_ledger.current()
+    last = dt.date.fromisoformat(current.rsplit("=", 1)[1]) if current else dt.date.min
+    fresh = sorted(d for d in set(run_dates) if d > last)
+    if fresh:
+        # Batches of nightly runs end in the date of their run.
+        loaded_on = F.try_to_date(F.substring(BATCH_COLUMN, -10, 10))
+        lines = table.read(with_ids=True).withColumn("loaded_on", loaded_on)
+        found = ledger.findings_of_loads(lines, receipts, fresh, rules)
+        last = fresh[-1]
+        findings_ledger.write_version(ledger.add_runs(findings_ledger.read(), found), last.isoformat())
+    return ledger.with_state(findings_ledger.read(), last, rules)
+
+
+def supplier_reports(lines: DataFrame, receipts: DataFrame, as_of: dt.date, out_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Write each supplier a report of the month-end findings on its own invoices; returns the rows of all."""
+    found = disputes.findings_by_sender(findings_without_files(lines, receipts, as_of, MONTH_END, rules), lines, as_of, rules).persist()
+    if found.isEmpty():
+        return found
+    disputes.write_supplier_reports(found, out_dir)
+    found.unpersist()
+    return disputes.read_supplier_reports(lines.sparkSession, out_dir)
+
+
+def load_receipt_history(files: DataFrame, exports: BatchTable, rejects: BatchTable, history: VersionedTable) -> DataFrame:
+    """Merge new receipt exports into the stored history of receipt lines; returns the history.
+
+    ``exports`` keeps the lines of every good export, so that one that arrives late
+    takes its place in time. Only snapshots with new exports are worked out again.
+    """
+    version = new_batch_id()
+    known = exports.read_batches().select("file_id").unionByName(rejects.read_batches().select("file_id")).distinct()
+    parsed = receipt_history.export_lines(files.join(known, "file_id", "left_anti")).persist()
+    rejects.append(parsed.where("reason IS NOT NULL"), version)
+    exports.append(receipt_history.good_lines(parsed), version)
+    parsed.unpersist()
+    touched = exports.read_batches([version]).select(*receipt_history.SNAPSHOT).distinct()
+    changed = receipt_history.line_history(exports.read_batches().join(touched, receipt_history.SNAPSHOT, "left_semi"))
+    kept = history.read().join(touched, receipt_history.SNAPSHOT, "left_anti")
+    history.write_version(kept.unionByName(changed), version)
+    return history.read()
+
+
 def repair_invoice_table(docs: DataFrame, lines: DataFrame, table: VersionedTable) -> DataFrame:
     """Replace the stored lines of files that were half loaded or have changed since.
 

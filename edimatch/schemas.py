@@ -70,6 +70,54 @@ RECEIPT_REJECTS = T.StructType(
     ]
 )
 
+# Receipt exports that cannot be used.
+RECEIPT_FILE_REJECTS = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("filename", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+
+# Distinct lines of each good receipt export.
+_SNAPSHOT = [T.StructField("warehouse", T.StringType()), T.StructField("snapshot_day", T.DateType())]
+EXPORT_LINES = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("received_at", T.TimestampType()),
+        *_SNAPSHOT,
+        *RECEIPTS.fields,
+        T.StructField("copies", T.LongType()),
+    ]
+)
+RECEIPT_HISTORY = T.StructType(
+    [
+        *_SNAPSHOT,
+        *RECEIPTS.fields,
+        T.StructField("copies", T.LongType()),
+        T.StructField("valid_from", T.TimestampType()),
+        T.StructField("valid_to", T.TimestampType()),
+    ]
+)
+
+# One row per finding ever reported.
+FINDINGS_LEDGER = T.StructType(
+    [
+        T.StructField("po_number", T.StringType()),
+        T.StructField("finding", T.StringType()),
+        T.StructField("sku", T.StringType()),
+        T.StructField("edi_date", T.DateType()),
+        T.StructField("edi_measure_unit", T.StringType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("po_date", T.DateType()),
+        T.StructField("po_measure_unit", T.StringType()),
+        T.StructField("first_run", T.DateType()),
+        T.StructField("last_run", T.DateType()),
+        T.StructField("runs", T.LongType()),
+        T.StructField("diff", T.DecimalType(28, 2)),
+    ]
+)
+
 # One row per ingest run.
 INGEST_LOG = T.StructType(
     [T.StructField("run_date", T.DateType())]
