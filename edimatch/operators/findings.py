@@ -122,6 +122,29 @@ def with_file_lists(found: DataFrame, lines: DataFrame) -> DataFrame:
     return _attach_files(found, lines).select(FINDING_COLUMNS)
 
 
+#: File lists up to this size together are sent to all executors.
+BROADCAST_BYTES = 64 << 20
+
+
+def lists_are_small(lists: DataFrame, limit: int = BROADCAST_BYTES) -> bool:
+    """Whether the file lists of :func:`files_by_po` can be sent to all executors.
+
+    Many findings share a list, so the lists are far smaller than the findings with
+    their lists.
+    """
+    size = F.octet_length("filenames").cast("long") + F.octet_length("po_number")
+    return lists.agg(F.coalesce(F.sum(size), F.lit(0))).first()[0] <= limit
+
+
+def attach_lists(found: DataFrame, lists: DataFrame, small: bool) -> DataFrame:
+    """Add the file lists to findings; ``small`` lists are sent to them, so that the findings keep their order."""
+    files = lists.withColumnRenamed("filenames", "filename")
+    if not small:
+        return found.join(files, "po_number", "left")
+    # The optimizer drops a sort below a join, unless a test it cannot work out beforehand lies between.
+    return found.where(F.spark_partition_id() >= 0).join(F.broadcast(files), "po_number", "left")
+
+
 def findings_without_files(
     lines: DataFrame,
     receipts: DataFrame,

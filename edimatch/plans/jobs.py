@@ -488,7 +488,8 @@ def findings_report_export(
     spark: SparkSession, tables_dir: str, as_of=None, mode: str = DAILY, out_dir: str | None = None
 ) -> DataFrame:
     """Write the run's report file (none without findings) and read it back."""
-    return _reconcile(spark, tables_dir, as_of, mode, out_dir).report
+    run = _reconcile(spark, tables_dir, as_of, mode, out_dir)
+    return report.read_report(spark, run.report_path) if run.report_written else run.report
 
 
 def daily_reconciliation_run(spark: SparkSession, tables_dir: str, as_of=None, out_dir: str | None = None) -> DataFrame:

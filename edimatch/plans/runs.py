@@ -17,12 +17,15 @@ from pyspark.sql import functions as F
 from edimatch import schemas
 from edimatch.functions import edi
 from edimatch.operators import disputes, extract, ingest, ledger, receipt_files, receipt_history
-from edimatch.operators.findings import findings_without_files, with_file_lists
-from edimatch.operators.report import read_report, run_status, write_report
+from edimatch.operators.findings import attach_lists, findings_without_files, lists_are_small, report_rows
+from edimatch.operators.report import run_status, write_report
+from edimatch.operators.totals import files_by_po
 from edimatch.rules import DEFAULT_RULES, MONTH_END, Rules
 from edimatch.sources import inbox
 from edimatch.sources.batch_table import BATCH_COLUMN, BatchTable, VersionedTable, move_files
 
+#: Bytes of file lists in a part of the report, about.
+REPORT_PART_BYTES = 128 << 20
 REJECT_KEY = ["filename", "reason", "pos"]
 
 
@@ -229,22 +232,36 @@ def reconciliation_run(
 ) -> ReconciliationRun:
     """Reconcile, write the report when there are findings, write the status row.
 
-    The findings are computed once and kept without their long file lists: the
-    status counts them, and the lists are built for their POs only.
+    The findings are stored once, without their long file lists, and so is the list
+    of each of their POs. Sorting and counting read the narrow findings, and the
+    lists are attached last.
     """
     spark = lines.sparkSession
     out_dir = out_dir.rstrip("/")
     report_path = f"{out_dir}/report"
-    found = findings_without_files(lines, receipts, as_of, mode, rules).persist()
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{out_dir}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{out_dir}/{name}")
+
+    found = stored(findings_without_files(lines, receipts, as_of, mode, rules), "findings")
     written = not found.isEmpty()
+    report = spark.createDataFrame([], schemas.FINDINGS)
     if written:
-        reported = lines.join(found.select("po_number").distinct(), "po_number", "left_semi")
-        write_report(with_file_lists(found, reported), report_path)
-    report = read_report(spark, report_path) if written else spark.createDataFrame([], schemas.FINDINGS)
+        lists = stored(files_by_po(lines.join(found.select("po_number").distinct(), "po_number", "left_semi")), "file_lists")
+        if lists_are_small(lists):
+            size = attach_lists(found, lists, small=True).agg(F.sum(F.octet_length("filename").cast("long"))).first()[0]
+            parts = 1 + (size or 0) // REPORT_PART_BYTES
+            write_report(found, report_path, complete=lambda rows: attach_lists(rows, lists, small=True), parts=parts)
+            report = attach_lists(report_rows(found), lists, small=True)
+        else:
+            complete = attach_lists(found, lists, small=False)
+            write_report(complete, report_path)
+            report = report_rows(complete)
+        report = report.select(schemas.FINDING_COLUMNS)
     status = run_status(inbox.file_count(docs), loaded_receipt_files, found, as_of)
     status_path = f"{out_dir}/status"
     status.withColumn("as_of", F.lit(as_of)).withColumn("mode", F.lit(mode)).write.json(status_path)
-    found.unpersist()
     stored_status = spark.read.schema(_STATUS_LOG).json(status_path)
     return ReconciliationRun(
         report, stored_status.select("status", "edi_files", "receipt_files", "findings"), written, report_path

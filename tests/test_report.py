@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import csv
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -12,7 +14,9 @@ from compare import spark_rows
 from edimatch import schemas
 from edimatch.operators import findings as FF
 from edimatch.operators import report
-from edimatch.plans import runs
+from edimatch.operators.findings import REPORT_ORDER, lists_are_small
+from edimatch.plans import jobs, runs
+from edimatch.schemas import FINDING_COLUMNS, REPORT_HEADERS
 
 AS_OF = dt.date(2020, 2, 2)
 
@@ -84,3 +88,19 @@ def test_display_rows(spark):
     row = report.display_rows(FF.findings(lines, receipts, AS_OF, "month_end")).first()
     assert row.edi_date == "31/01/2020" and row.edi_qty == "1,200" and row.po_remaining == "-"
     assert row.edi_total == "6,600.00" and row.diff == "-1,650.00" and row.diff_pct == "20.0 %"
+
+
+@pytest.mark.parametrize("broadcast_bytes", [64 << 20, 0])
+def test_parts_follow_the_report_order(spark, sf001, scratch_dir, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(runs, "REPORT_PART_BYTES", 20_000)
+    monkeypatch.setattr(runs, "lists_are_small", lambda lists: lists_are_small(lists, broadcast_bytes))
+    returned = [tuple(r) for r in jobs.month_end_close_run(spark, sf001, "2026-12-24", scratch_dir).collect()]
+    parts = sorted(glob.glob(f"{scratch_dir}/report/part-*"))
+    csv.field_size_limit(1 << 30)
+    written = [row for part in parts for row in csv.reader(open(part, encoding="utf-8", newline=""))]
+    assert written[0] == REPORT_HEADERS and (len(parts) > 1 or not broadcast_bytes)
+    key = [FINDING_COLUMNS.index(c) for c in REPORT_ORDER]
+    assert [[r[k] for k in key] for r in written[1:]] == [["" if r[k] is None else str(r[k]) for k in key] for r in returned]
+    want = [tuple(r) for r in jobs.findings_month_end(spark, sf001, "2026-12-24").collect()]
+    assert sorted(returned, key=str) == sorted(want, key=str) and want
+    assert sorted(r[-1] for r in written[1:]) == sorted(r[-1] for r in want)
