@@ -1,10 +1,12 @@
 """Training passages that repeat benchmark items, also in edited form.
 
-Runs of three words of the items are the seeds. One pass over the corpus notes
-where a document has a seed, with the words around it. What shares enough words
-with the item to reach the limit is aligned with it word by word
-(Smith-Waterman), so a copy is found although words were replaced, added or
-left out, and however many documents have it.
+A copy that reaches the limit shares at least a certain number of words with its
+item. So of an item's words only the rarest in the corpus are its seeds, and as
+many of them that such a copy has several. A first pass over the corpus counts
+words, a second one notes where enough seeds of an item stand close together.
+What shares enough words with the item is then aligned with it word by word
+(Smith-Waterman): no copy that reaches the limit is missed, although words were
+replaced, added or left out, and however many documents have it.
 """
 
 from __future__ import annotations
@@ -18,15 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edimatch.llm.tables import in_small_batches
-from edimatch.llm.text_arrays import NOT_ALPHANUMERIC, Words, ascii_lower, blocks, shingles, string_buffers
+from edimatch.llm.text_arrays import NOT_ALPHANUMERIC, Words, ascii_lower, blocks, string_buffers
 
-SEED_WORDS = 3
+#: One of so many words of an item is a seed beyond those needed for one hit, so that single hits count for nothing.
+SPARE_WORDS = 10
 #: Alignment score of equal words, of different words and of a word left out or added.
 MATCH, REPLACED, GAP = 2, -1, -1
 #: UTF-8 bytes of benchmark items held by every task; a larger benchmark takes several passes.
 ITEM_BYTES = 16 << 20
 #: Words of passages compared with their items at once, and cells of one alignment step.
 PASSAGE_WORDS, CELLS = 1 << 20, 1 << 18
+#: Pairs of a seed's place and an item looked at together.
+HITS = 1 << 21
 
 
 class Items:
@@ -41,25 +46,46 @@ class Items:
         self.lengths = np.diff(words.bounds)
         # Each different word of each item, and how often the item has it.
         self.own_words, self.times = np.unique(words.rows() * len(self.vocabulary) + codes, return_counts=True)
-        runs, bounds = shingles(words, SEED_WORDS)
-        item = np.repeat(np.arange(len(ids)), np.diff(bounds))
-        pairs = np.unique(np.rec.fromarrays([runs, item]))
-        self.seeds, self.first, self.count = np.unique(pairs.f0, return_index=True, return_counts=True)
-        self.seed_items = pairs.f1
         self.maybe = np.zeros(1 << 22, bool)
-        self.maybe[(self.seeds & np.uint64((1 << 22) - 1)).astype(np.int64)] = True
+        self.maybe[(self.vocabulary & np.uint64((1 << 22) - 1)).astype(np.int64)] = True
 
-    def hits(self, runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places of ``runs`` that are a seed, and its number."""
-        at = np.flatnonzero(self.maybe[runs & np.uint64((1 << 22) - 1)])
-        number = np.minimum(np.searchsorted(self.seeds, runs[at]), len(self.seeds) - 1)
-        right = self.seeds[number] == runs[at]
-        return at[right], number[right]
+    def choose_seeds(self, frequency: np.ndarray, least: float) -> None:
+        """Take the rarest words of each item as its seeds; ``frequency`` is that of each word code in the corpus.
+
+        A passage with a share of ``least`` of the item's score has that share of its words,
+        and so at least ``needed`` of its seeds.
+        """
+        self.needed = 1 + self.lengths // SPARE_WORDS
+        matched = np.maximum(np.ceil(least * self.lengths - 1e-9).astype(np.int64), 1)
+        self.needed = np.minimum(self.needed, matched)
+        item = np.repeat(np.arange(len(self.words)), self.lengths)
+        codes = np.concatenate([*self.words, np.zeros(0, np.int32)]).astype(np.int64)
+        order = np.lexsort((codes, frequency[codes], item))
+        rank = np.arange(len(order)) - np.repeat(np.cumsum(self.lengths) - self.lengths, self.lengths)
+        seeds = rank < (self.lengths - matched + self.needed)[item]
+        #: Pairs of seed and item in order, as one number each.
+        self.seeds = np.unique(codes[order][seeds] * len(self.words) + item[seeds])
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """Word codes of the items; -1 for words that no item has."""
-        at = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
-        return np.where(self.vocabulary[at] == hashes, at, -1).astype(np.int32)
+        out = np.full(len(hashes), -1, np.int32)
+        at = np.flatnonzero(self.maybe[hashes & np.uint64((1 << 22) - 1)])
+        number = np.minimum(np.searchsorted(self.vocabulary, hashes[at]), len(self.vocabulary) - 1)
+        right = self.vocabulary[number] == hashes[at]
+        out[at[right]] = number[right]
+        return out
+
+    def hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Places that hold a seed, with each item that it is a seed of; all places of an item come together."""
+        at = np.flatnonzero(codes >= 0)
+        base = codes[at].astype(np.int64) * len(self.words)
+        total = int((np.searchsorted(self.seeds, base + len(self.words)) - np.searchsorted(self.seeds, base)).sum())
+        edges = np.linspace(0, len(self.words), min(len(self.words), 1 + total // HITS) + 1).astype(np.int64)
+        for low, high in zip(edges[:-1], edges[1:]):
+            first = np.searchsorted(self.seeds, base + low)
+            times = np.searchsorted(self.seeds, base + high) - first
+            pair = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
+            yield np.repeat(at, times), self.seeds[pair] % len(self.words)
 
     def shared(self, item: np.ndarray, codes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Words that each passage shares with its item, repeated ones as often as both have them."""
@@ -75,6 +101,41 @@ class Items:
 _FOUND = "doc_id long, item_id long, score double, first_word long, last_word long"
 
 
+def _close_together(
+    items: Items, at: np.ndarray, row: np.ndarray, item: np.ndarray, bounds: np.ndarray, least: float
+) -> tuple[np.ndarray, ...]:
+    """Row, start, end and item of the stretches that hold enough seeds of an item for a copy of it."""
+    order = np.lexsort((at, item, row))
+    at, row, item = at[order], row[order], item[order]
+    # So many words a copy can have at most: every added one costs half a match.
+    reach = items.lengths[item] + np.floor(2 * (1 - least) * items.lengths[item]).astype(np.int64)
+    new = np.ones(len(at), bool)
+    new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (at[1:] - at[:-1] > reach[1:])
+    first = np.flatnonzero(new)
+    last = np.append(first[1:], len(at)) - 1
+    enough = last - first + 1 >= items.needed[item[first]]
+    first, last = first[enough], last[enough]
+    row, item, reach = row[first], item[first], reach[first]
+    return row, np.maximum(bounds[row], at[first] - reach), np.minimum(bounds[row + 1], at[last] + reach + 1), item
+
+
+def _word_counts(items: Items):
+    """How often the texts have each word of the items."""
+
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(len(items.vocabulary), np.int64)
+        for batch in batches:
+            data, offsets = string_buffers(pc.utf8_lower(batch.column("text")))
+            for a, b in blocks(offsets):
+                words = Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], NOT_ALPHANUMERIC, ascii_lower())
+                codes = items.codes(words.hashes)
+                total += np.bincount(codes[codes >= 0], minlength=len(total))
+        code = np.flatnonzero(total)
+        yield pa.record_batch({"code": pa.array(code), "n": pa.array(total[code])})
+
+    return counts
+
+
 def _passages(items: Items, least: float):
     """Where documents repeat an item: passages around its seeds, aligned with it."""
 
@@ -84,45 +145,28 @@ def _passages(items: Items, least: float):
             data, offsets = string_buffers(pc.utf8_lower(batch.column("text")))
             for a, b in blocks(offsets):
                 words = Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], NOT_ALPHANUMERIC, ascii_lower())
-                runs, bounds = shingles(words, SEED_WORDS)
-                at, seed = items.hits(runs)
-                if not len(at):
-                    continue
-                row = np.searchsorted(bounds, at, "right") - 1
-                at = words.bounds[row] + at - bounds[row]
-                # A seed stands for every item that has it.
-                times = items.count[seed]
-                item = items.seed_items[np.repeat(items.first[seed] - np.cumsum(times) + times, times) + np.arange(times.sum())]
-                at, row, seed = (np.repeat(x, times) for x in (at, row, seed))
-                order = np.lexsort((at, item, row))
-                at, row, seed, item = at[order], row[order], seed[order], item[order]
-                length = items.lengths[item]
-                new = np.ones(len(at), bool)
-                new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (at[1:] - at[:-1] > 2 * length[1:])
-                first = np.flatnonzero(new)
-                last = np.append(first[1:], len(at)) - 1
-                start = np.maximum(words.bounds[row[first]], at[first] - length[first])
-                end = np.minimum(words.bounds[row[first] + 1], at[last] + length[first] + SEED_WORDS)
-                row, item = row[first], item[first]
-                sizes = np.concatenate([[0], np.cumsum(end - start)])
-                for x, y in blocks(sizes, PASSAGE_WORDS):
-                    bounds = sizes[x : y + 1] - sizes[x]
-                    codes = items.codes(words.hashes[np.repeat(start[x:y] - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])])
-                    # Every shared word a match: no alignment scores more.
-                    enough = np.flatnonzero(items.shared(item[x:y], codes, bounds) / items.lengths[item[x:y]] >= least)
-                    passages = [codes[bounds[k] : bounds[k + 1]] for k in enough]
-                    number, score, begin, stop = repeats(items, item[x + enough], passages, least)
-                    at = x + enough[number]
-                    offset = start[at] - words.bounds[row[at]]
-                    yield pa.record_batch(
-                        {
-                            "doc_id": ids.take(pa.array(a + row[at])),
-                            "item_id": pa.array(items.ids[item[at]]),
-                            "score": pa.array(score),
-                            "first_word": pa.array(offset + begin),
-                            "last_word": pa.array(offset + stop - 1),
-                        }
-                    )
+                text_codes, rows = items.codes(words.hashes), words.rows()
+                for at, item in items.hits(text_codes):
+                    row, start, end, item = _close_together(items, at, rows[at], item, words.bounds, least)
+                    sizes = np.concatenate([[0], np.cumsum(end - start)])
+                    for x, y in blocks(sizes, PASSAGE_WORDS):
+                        bounds = sizes[x : y + 1] - sizes[x]
+                        codes = text_codes[np.repeat(start[x:y] - bounds[:-1], np.diff(bounds)) + np.arange(bounds[-1])]
+                        # Every shared word a match: no alignment scores more.
+                        enough = np.flatnonzero(items.shared(item[x:y], codes, bounds) / items.lengths[item[x:y]] >= least)
+                        passages = [codes[bounds[k] : bounds[k + 1]] for k in enough]
+                        number, score, begin, stop = repeats(items, item[x + enough], passages, least)
+                        found = x + enough[number]
+                        offset = start[found] - words.bounds[row[found]]
+                        yield pa.record_batch(
+                            {
+                                "doc_id": ids.take(pa.array(a + row[found])),
+                                "item_id": pa.array(items.ids[item[found]]),
+                                "score": pa.array(score),
+                                "first_word": pa.array(offset + begin),
+                                "last_word": pa.array(offset + stop - 1),
+                            }
+                        )
 
     return passages
 
@@ -198,8 +242,8 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float =
     letters and digits in any case, counted from 0. A document that
     has an item in several places has a row for each. Null and empty texts on
     either side match nothing. Documents or items that repeat an id are
-    matched one by one; a document without an id is left out. Other columns
-    are ignored.
+    matched one by one; a document without an id is left out, and an item without
+    one is returned as item -1. Other columns are ignored.
     """
     spark = docs.sparkSession
     docs = in_small_batches(docs).where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -210,7 +254,12 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, least: float =
     for k in range(passes):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).orderBy("item_id", "text").collect()
         if rows:
-            found = docs.mapInArrow(_passages(Items([r[0] if r[0] is not None else -1 for r in rows], [r[1] for r in rows]), least), _FOUND)
+            own = Items([r[0] if r[0] is not None else -1 for r in rows], [r[1] for r in rows])
+            counts = docs.select("text").mapInArrow(_word_counts(own), "code long, n long").groupBy("code").agg(F.sum("n").alias("n")).toPandas()
+            frequency = np.zeros(len(own.vocabulary), np.int64)
+            frequency[counts["code"].to_numpy(np.int64)] = counts["n"].to_numpy(np.int64)
+            own.choose_seeds(frequency, least)
+            found = docs.mapInArrow(_passages(own, least), _FOUND)
             out = found if out is None else out.unionByName(found)
     if out is None:
         return spark.createDataFrame([], "doc_id long, item_id long, score double, first_word long, last_word long")

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from edimatch.llm.signature_tree import SignatureTree, linking_pairs
 from edimatch.llm.tables import in_small_batches, shuffle_partitions, stored
-from edimatch.llm.text_arrays import WHITESPACE, Words, ascii_lower, blocks, shingles, string_buffers
+from edimatch.llm.text_arrays import WHITESPACE, Words, ascii_lower, blocks, shingles, splitmix, string_buffers
 from edimatch.operators.components import connected_components
 
 #: Sets compared within one task, on either side.
@@ -39,6 +39,8 @@ NODE_SETS = 2048
 LEAST_BUCKETS = 64
 #: Bytes of a shingle's hash that travel.
 TOKEN_BYTES = 6
+#: Shingles of all sets of a node together, about.
+NODE_TOKENS = 1 << 22
 
 
 def binary_column(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -80,11 +82,17 @@ def _set_parts(size: int, buckets: int):
                 at = np.flatnonzero(begins)
                 home = np.ones(len(at), bool)
                 home[1:] = row[at[1:]] != row[at[:-1]]
+                # What travels of a shingle may be equal by chance; this tells sets apart that then look equal.
+                whole, filled = np.zeros(b - a, np.uint64), counts > 0
+                if filled.any():
+                    whole[filled] = np.bitwise_xor.reduceat(splitmix(tokens), (np.cumsum(counts) - counts)[filled])
+                whole = whole.astype(np.int64)
                 yield pa.record_batch(
                     {
                         "bucket": pa.array(bucket[at].astype(np.int32)),
                         "doc_id": pa.array(ids[a:b][row[at]]),
                         "n": pa.array(np.where(home, counts[row[at]], -1)),
+                        "whole": pa.array(np.where(home, whole[row[at]], 0)),
                         "tokens": binary_column(packed(tokens), np.append(at, len(tokens))),
                     }
                 )
@@ -95,6 +103,7 @@ def _set_parts(size: int, buckets: int):
                             "bucket": pa.array((none % buckets).astype(np.int32)),
                             "doc_id": pa.array(none),
                             "n": pa.array(np.zeros(len(none), np.int64)),
+                            "whole": pa.array(np.zeros(len(none), np.int64)),
                             "tokens": pa.array([b""] * len(none), pa.binary()),
                         }
                     )
@@ -124,6 +133,7 @@ def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         {
             "doc_id": pa.array(table["doc_id"].to_numpy()[keep]),
             "n": pa.array(n[keep]),
+            "whole": pa.array(table["whole"].to_numpy()[keep]),
             "shared": pa.array(np.diff(bounds)),
             "tokens": binary_column(packed(tokens[shared]), bounds),
             "spread": binary_column(np.minimum(spread[shared], 65535).astype(np.uint16), bounds),
@@ -163,7 +173,8 @@ def _links(percent: int):
             sets = [np.frombuffer(x, np.uint64) for x in part["tokens"]]
             sides.append((part["rep"].to_numpy(), SignatureTree(sets, part["n"].to_numpy())))
         (ids_a, a), (ids_b, b) = sides[0], sides[-1]
-        found = linking_pairs(a, b, percent)
+        # Equal sets are one representative by now. Two different sets of few shingles each cannot reach the limit.
+        found = linking_pairs(a, b, percent, different_below=-(-(100 + percent) // max(1, 100 - percent)))
         return pd.DataFrame({"a": [ids_a[i] for i, _ in found], "b": [ids_b[j] for _, j in found]}, dtype="int64")
 
     return links
@@ -171,10 +182,10 @@ def _links(percent: int):
 
 def _node_pairs(members: DataFrame, node_sets: int, percent: int) -> DataFrame:
     """Members of each pair of nodes to compare: ``pair, side, rep, n, tokens``."""
-    sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("sets"))
-    parts = F.ceil(F.col("sets") / node_sets)
+    sizes = members.groupBy("region").agg(F.count(F.lit(1)).alias("sets"), F.sum("n").alias("all_tokens"))
+    parts = F.ceil(F.greatest(F.col("sets") / node_sets, F.col("all_tokens") / NODE_TOKENS))
     # Sets of one size range go to the same nodes, so that most pairs of nodes fall away by size.
-    band = F.when(F.col("sets") > node_sets, F.floor(F.log(100 / percent, F.greatest("n", F.lit(1))))).otherwise(0)
+    band = F.when(parts > 1, F.floor(F.log(100 / percent, F.greatest("n", F.lit(1))))).otherwise(0)
     members = members.join(sizes, "region").withColumn(
         "node", F.struct(band.cast("long").alias("band"), F.pmod(F.xxhash64("rep"), parts).alias("part"))
     )
@@ -209,10 +220,10 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75, n
     spark = docs.sparkSession
     buckets = max(LEAST_BUCKETS, shuffle_partitions(spark))
     docs = in_small_batches(docs).where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    parts = docs.mapInArrow(_set_parts(shingle_words, buckets), "bucket int, doc_id long, n long, tokens binary")
+    parts = docs.mapInArrow(_set_parts(shingle_words, buckets), "bucket int, doc_id long, n long, whole long, tokens binary")
     shared = stored(
         parts.repartitionById(buckets, F.col("bucket")).mapInArrow(
-            _shared_tokens, "doc_id long, n long, shared long, tokens binary, spread binary"
+            _shared_tokens, "doc_id long, n long, whole long, shared long, tokens binary, spread binary"
         ),
         "shared-shingles",
     )
@@ -223,13 +234,15 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75, n
         .groupBy("doc_id")
         .agg(
             F.sum(F.greatest("n", F.lit(0))).alias("n"),
+            F.bit_xor("whole").cast("string").alias("whole"),
             F.sum("shared").alias("shared"),
             F.collect_list(F.struct("tokens", "spread")).alias("parts"),
         )
         .where(F.col("shared") * 100 >= F.col("n") * percent)
-        .select("doc_id", "n", "shared", rare_first("parts.tokens", "parts.spread").alias("tokens"))
+        .select("doc_id", "n", "whole", "shared", rare_first("parts.tokens", "parts.spread").alias("tokens"))
         # A set with a shingle of its own equals no other.
-        .withColumn("content", F.when(F.col("shared") == F.col("n"), F.sha2("tokens", 256)).otherwise(F.col("doc_id").cast("string")))
+        .withColumn("content", F.when(F.col("shared") == F.col("n"), F.sha2(F.concat("tokens", F.encode("whole", "UTF-8")), 256)).otherwise(F.col("doc_id").cast("string")))
+        .drop("whole")
     )
     sets = stored(gathered, "shared-sets")
     classes = sets.groupBy("n", "content").agg(F.min("doc_id").alias("rep"))

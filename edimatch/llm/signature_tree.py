@@ -83,11 +83,12 @@ def _may_link(a: Node, b: Node, percent: int) -> bool:
     return (100 + percent) * most >= percent * (a.smallest + b.smallest)
 
 
-def linking_pairs(left: SignatureTree, right: SignatureTree, percent: int) -> list[tuple[int, int]]:
+def linking_pairs(left: SignatureTree, right: SignatureTree, percent: int, different_below: int = 0) -> list[tuple[int, int]]:
     """Pairs of set numbers that connect all sets of Jaccard similarity ``percent`` / 100 or more.
 
     Not every similar pair is returned, but any two similar sets are
-    connected over returned pairs. ``left`` and ``right`` may be one tree.
+    connected over returned pairs. ``left`` and ``right`` may be one tree. Sets of
+    fewer tokens than ``different_below`` that seem equal are taken for different ones.
     """
     if left.root is None or right.root is None:
         return []
@@ -116,7 +117,7 @@ def linking_pairs(left: SignatureTree, right: SignatureTree, percent: int) -> li
         _, at_a, at_b = np.intersect1d(tokens_a, tokens_b, assume_unique=True, return_indices=True)
         overlap = np.rint(has_a[:, at_a] @ has_b[:, at_b].T).astype(np.int64)
         total = left.sizes[a.first : a.last, None] + right.sizes[None, b.first : b.last]
-        similar = (100 + percent) * overlap >= percent * total
+        similar = ((100 + percent) * overlap >= percent * total) & ((2 * overlap < total) | (total >= 2 * different_below))
         while True:
             i, j = np.nonzero(similar & (group[a.first : a.last, None] != group[None, shift + b.first : shift + b.last]))
             if not len(i):
