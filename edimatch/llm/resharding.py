@@ -103,30 +103,32 @@ def reshard(docs: DataFrame, old_shard: str, shards: int, path: str | None = Non
     """
     spark: SparkSession = docs.sparkSession
     per_shard = max(1, blocks // shards)
-    placed = docs.drop("shard", "slot").withColumns(
-        {
-            "_old": F.coalesce(F.col(old_shard), F.lit(0)).cast("int"),
-            "_block": F.pmod(F.xxhash64("doc_id", "text"), F.lit(per_shard)).cast("int"),
-        }
+    # The row travels as one column, so that its own columns may have any names.
+    columns = [F.col(f"`{c}`") for c in docs.columns if c not in ("shard", "slot")]
+    placed = docs.select(
+        F.struct(*columns).alias("row"),
+        F.coalesce(F.col(old_shard), F.lit(0)).cast("int").alias("old"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(per_shard)).cast("int").alias("block"),
+        byte_size().alias("size"),
     )
-    sizes = placed.groupBy("_old", "_block").agg(F.sum(byte_size()).alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
+    sizes = placed.groupBy("old", "block").agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
     total = sum(r.bytes for r in sizes)
     capacities = [total // shards + (k < total % shards) for k in range(shards)]
-    plan = plan_transfers([(r._old, r._block, r.bytes) for r in sizes], capacities)
+    plan = plan_transfers([(r.old, r.block, r.bytes) for r in sizes], capacities)
     filled: dict[int, int] = defaultdict(int)
     rows = []
-    for r in sorted(sizes, key=lambda r: (r._old, r._block)):
-        to = plan[r._old, r._block]
-        rows.append((r._old, r._block, to, filled[to]))
+    for r in sorted(sizes, key=lambda r: (r.old, r.block)):
+        to = plan[r.old, r.block]
+        rows.append((r.old, r.block, to, filled[to]))
         filled[to] += r.rows
     changed = {x for (old, _), to in plan.items() if old != to for x in (old, to)}
     # One row for each block, a number fixed by the parameters.
-    transfers = F.broadcast(spark.createDataFrame(rows, "_old int, _block int, shard int, _before long"))
+    transfers = F.broadcast(spark.createDataFrame(rows, "old int, block int, shard int, before long"))
     tasks = max(1, -(-shuffle_partitions(spark) // shards))
-    laid = placed.join(transfers, ["_old", "_block"]).withColumn("_task", F.col("_block") % tasks)
-    laid = laid.repartition(tasks * shards, "shard", "_task")
-    number = F.row_number().over(Window.partitionBy("shard", "_task", "_old", "_block").orderBy("doc_id"))
-    laid = laid.withColumn("slot", F.col("_before") + number - 1).drop("_old", "_block", "_task", "_before")
+    laid = placed.join(transfers, ["old", "block"])
+    laid = laid.repartitionById(tasks * shards, F.col("shard") * tasks + F.col("block") % tasks)
+    number = F.row_number().over(Window.partitionBy("shard", "old", "block").orderBy("row.doc_id", "row.text"))
+    laid = laid.select("row.*", "shard", (F.col("before") + number - 1).alias("slot"))
     path = path or new_work_dir(spark, "shards")
     laid.where(F.col("shard").isin(sorted(changed))).write.partitionBy("shard").parquet(path)
     written = spark.read.schema(laid.schema).parquet(path).select(laid.columns)
