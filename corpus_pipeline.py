@@ -6,13 +6,15 @@ documents with the same columns; the last one returns the packed sequences.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from edimatch.llm import decontamination, language_id, near_duplicates, packing, repeated_passages
 from edimatch.llm.jobs import read
 from edimatch.llm.tables import stored
 
+_PLACE, _KEY = "_place_in_corpus", "_key_of_row"
+
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is in a language that can be told; texts without letters go."""
@@ -26,18 +28,33 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without the passages that stand in an earlier one; a document may end up empty."""
-    kept = repeated_passages.without_repeats(docs, decoded=True).select("doc_id", F.col("kept").alias("text"))
-    cut = docs.drop("text").join(kept, "doc_id")
+    """Documents without the passages that stand in an earlier one; a document may end up empty.
+
+    Documents that share an id follow each other in the order of their texts. Those
+    without an id have no place in the order and stay as they are.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    most = named.groupBy("doc_id").count().agg(F.coalesce(F.max("count"), F.lit(1))).first()[0]
+    if most > 1:
+        # Ids with room between them for all documents of one id.
+        place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text", F.xxhash64(F.struct("*"))))
+        named = stored(named.withColumn(_PLACE, F.col("doc_id") * most + place - 1), "documents-with-repeated-ids")
+    else:
+        named = named.withColumn(_PLACE, F.col("doc_id"))
+    placed = named.select(F.col(_PLACE).alias("doc_id"), "text")
+    kept = repeated_passages.without_repeats(placed, decoded=True).select(F.col("doc_id").alias(_PLACE), F.col("kept").alias("text"))
+    cut = named.drop("text").join(kept, _PLACE)
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.char_length("text").cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def without_benchmark_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that repeat no item of the benchmark."""
-    found = decontamination.contaminated_passages(docs, read(spark, tables_dir, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents that repeat no item of the benchmark, whether they have an id of their own or not."""
+    key = F.xxhash64("doc_id", "text")
+    found = decontamination.contaminated_passages(docs.select(key.alias("doc_id"), "text"), read(spark, tables_dir, "benchmark"))
+    keys = found.select(F.col("doc_id").alias(_PLACE)).distinct()
+    return docs.withColumn(_KEY, key).join(keys, F.col(_KEY) == F.col(_PLACE), "left_anti").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
