@@ -125,9 +125,9 @@ def reshard(docs: DataFrame, old_shard: str, shards: int, path: str | None = Non
     # One row for each block, a number fixed by the parameters.
     transfers = F.broadcast(spark.createDataFrame(rows, "old int, block int, shard int, before long"))
     tasks = max(1, -(-shuffle_partitions(spark) // shards))
-    laid = placed.join(transfers, ["old", "block"])
-    laid = laid.repartitionById(tasks * shards, F.col("shard") * tasks + F.col("block") % tasks)
-    number = F.row_number().over(Window.partitionBy("shard", "old", "block").orderBy("row.doc_id", "row.text"))
+    laid = placed.join(transfers, ["old", "block"]).withColumn("task", F.col("shard") * tasks + F.col("block") % tasks)
+    laid = laid.repartitionById(tasks * shards, F.col("task"))
+    number = F.row_number().over(Window.partitionBy("task", "old", "block").orderBy("row.doc_id"))
     laid = laid.select("row.*", "shard", (F.col("before") + number - 1).alias("slot"))
     path = path or new_work_dir(spark, "shards")
     laid.where(F.col("shard").isin(sorted(changed))).write.partitionBy("shard").parquet(path)
