@@ -65,6 +65,8 @@ class Items:
         seeds = rank < (self.lengths - matched + self.needed)[item]
         #: Pairs of seed and item in order, as one number each.
         self.seeds = np.unique(codes[order][seeds] * len(self.words) + item[seeds])
+        #: Where the pairs of each word begin.
+        self.begins = np.searchsorted(self.seeds, np.arange(len(self.vocabulary) + 1) * len(self.words))
 
     def codes(self, hashes: np.ndarray) -> np.ndarray:
         """Word codes of the items; -1 for words that no item has."""
@@ -78,12 +80,14 @@ class Items:
     def hits(self, codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Places that hold a seed, with each item that it is a seed of; all places of an item come together."""
         at = np.flatnonzero(codes >= 0)
-        base = codes[at].astype(np.int64) * len(self.words)
-        total = int((np.searchsorted(self.seeds, base + len(self.words)) - np.searchsorted(self.seeds, base)).sum())
-        edges = np.linspace(0, len(self.words), min(len(self.words), 1 + total // HITS) + 1).astype(np.int64)
+        word = codes[at].astype(np.int64)
+        first, last = self.begins[word], self.begins[word + 1]
+        parts = min(len(self.words), 1 + int((last - first).sum()) // HITS)
+        edges = np.linspace(0, len(self.words), parts + 1).astype(np.int64)
         for low, high in zip(edges[:-1], edges[1:]):
-            first = np.searchsorted(self.seeds, base + low)
-            times = np.searchsorted(self.seeds, base + high) - first
+            if parts > 1:
+                first, last = (np.searchsorted(self.seeds, word * len(self.words) + x) for x in (low, high))
+            times = last - first
             pair = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
             yield np.repeat(at, times), self.seeds[pair] % len(self.words)
 
@@ -109,12 +113,18 @@ def _close_together(
     at, row, item = at[order], row[order], item[order]
     # So many words a copy can have at most: every added one costs half a match.
     reach = items.lengths[item] + np.floor(2 * (1 - least) * items.lengths[item]).astype(np.int64)
+    # Only seeds with as many others within a copy's length as a copy has.
+    begin = np.arange(len(at))
+    stop = begin + items.needed[item] - 1
+    begin, stop = begin[stop < len(at)], stop[stop < len(at)]
+    close = (row[begin] == row[stop]) & (item[begin] == item[stop]) & (at[stop] - at[begin] < reach[begin])
+    change = np.bincount(begin[close], minlength=len(at) + 1) - np.bincount(stop[close] + 1, minlength=len(at) + 1)
+    kept = np.cumsum(change[:-1]) > 0
+    at, row, item, reach = at[kept], row[kept], item[kept], reach[kept]
     new = np.ones(len(at), bool)
     new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (at[1:] - at[:-1] > reach[1:])
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(at)) - 1
-    enough = last - first + 1 >= items.needed[item[first]]
-    first, last = first[enough], last[enough]
+    last = np.append(first, len(at))[1:] - 1
     row, item, reach = row[first], item[first], reach[first]
     return row, np.maximum(bounds[row], at[first] - reach), np.minimum(bounds[row + 1], at[last] + reach + 1), item
 
@@ -196,6 +206,21 @@ def align(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return best >> 32, best & (unit - 1), end
 
 
+def best_scores(items: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """The scores of :func:`align` alone, in a fraction of the time."""
+    kind = np.int16 if passages.shape[1] < 8192 and items.shape[1] < 8192 else np.int32
+    places = np.arange(passages.shape[1] + 1, dtype=kind) * kind(-GAP)
+    above = np.zeros((len(passages), len(places)), kind)
+    best = np.zeros(len(passages), kind)
+    for words in items.T:
+        here = np.maximum(above + kind(GAP), kind(0))
+        step = np.where(passages == words[:, None], kind(MATCH), kind(REPLACED))
+        np.maximum(here[:, 1:], above[:, :-1] + step, out=here[:, 1:])
+        above = np.maximum.accumulate(here + places, axis=1) - places
+        np.maximum(best, above.max(axis=1), out=best)
+    return best
+
+
 def _padded(rows: list[np.ndarray], filler: int) -> np.ndarray:
     out = np.full((len(rows), max(map(len, rows))), filler, np.int32)
     for row, words in zip(out, rows):
@@ -203,8 +228,8 @@ def _padded(rows: list[np.ndarray], filler: int) -> np.ndarray:
     return out
 
 
-def _aligned(items: Items, item: np.ndarray, passages: list[np.ndarray]) -> np.ndarray:
-    """Score, start and end of the best alignment of each passage with its item."""
+def _aligned(items: Items, item: np.ndarray, passages: list[np.ndarray], least: float) -> np.ndarray:
+    """Score, start and end of the best alignment of each passage with its item; zeros where it does not reach the limit."""
     out = np.zeros((3, len(passages)), np.int64)
     # Pairs of similar size are aligned together.
     sizes = np.array([(int(items.lengths[i]).bit_length(), len(p).bit_length()) for i, p in zip(item, passages)]).reshape(-1, 2)
@@ -213,7 +238,10 @@ def _aligned(items: Items, item: np.ndarray, passages: list[np.ndarray]) -> np.n
         step = max(1, CELLS >> int(size[1]))
         for k in range(0, len(own), step):
             part = own[k : k + step]
-            out[:, part] = align(_padded([items.words[i] for i in item[part]], -2), _padded([passages[i] for i in part], -1))
+            words, texts = _padded([items.words[i] for i in item[part]], -2), _padded([passages[i] for i in part], -1)
+            high = best_scores(words, texts) >= least * MATCH * items.lengths[item[part]]
+            if high.any():
+                out[:, part[high]] = align(words[high], texts[high])
     return out
 
 
@@ -222,7 +250,7 @@ def repeats(items: Items, item: np.ndarray, passages: list[np.ndarray], least: f
     number, offset = np.arange(len(passages)), np.zeros(len(passages), np.int64)
     found = []
     while True:
-        score, start, end = _aligned(items, item[number], passages)
+        score, start, end = _aligned(items, item[number], passages, least)
         share = score / (MATCH * items.lengths[item[number]])
         keep = np.flatnonzero((share >= least) & (score > 0))
         found.append((number[keep], share[keep], offset[keep] + start[keep], offset[keep] + end[keep]))
