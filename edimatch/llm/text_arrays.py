@@ -137,6 +137,16 @@ class Words:
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
 
+def word_beginnings(data: np.ndarray, words: Words, fold: np.ndarray, letters: int) -> np.ndarray:
+    """64-bit hash of the first ``letters`` code points of each word, unlike that of the same letters as a word."""
+    if not len(words.starts):
+        return np.zeros(0, np.uint64)
+    letter_starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    cut = np.searchsorted(letter_starts, words.starts) + letters
+    ends = np.minimum(letter_starts[np.minimum(cut, len(letter_starts) - 1)], words.ends)
+    return splitmix(_string_hashes(fold[data], words.starts, ends))
+
+
 def ascii_lower() -> np.ndarray:
     """Byte table that lower-cases A to Z and leaves all else."""
     table = np.arange(256, dtype=np.uint8)

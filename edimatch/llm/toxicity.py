@@ -1,7 +1,9 @@
 """Severity of toxic language: ordinal regression on the words of a text.
 
-A cumulative-link model has one weight per word and one threshold per grade:
-P(grade >= k) = sigmoid(weights * words - threshold k). The thresholds share
+The features of a text are its words and the beginnings of its words, by which
+rare and inflected forms of a toxic word are known. A cumulative-link model has
+one weight per feature and one threshold per grade:
+P(grade >= k) = sigmoid(weights * features - threshold k). The thresholds share
 the weights, so few labels of the higher grades are enough. A document's
 severity is the expected grade, the sum of these probabilities.
 """
@@ -18,31 +20,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from edimatch.llm.tables import in_small_batches
-from edimatch.llm.text_arrays import NOT_ALPHANUMERIC, Words, ascii_lower, blocks, string_buffers
+from edimatch.llm.text_arrays import NOT_ALPHANUMERIC, Words, ascii_lower, blocks, string_buffers, word_beginnings
 
 #: Graded documents that the model learns from, about.
 SAMPLE_DOCUMENTS = 20_000
-#: Words that the model weighs, the most telling ones of those seen often enough.
+#: Features that the model weighs, the most telling ones.
 FEATURES = 2048
-LEAST_DOCUMENTS = 10
-#: Standard deviations by which a word's share of toxic documents differs from that of all.
-LEAST_DEVIATIONS = 8
-#: Different telling words from which on a toxic text is of grade 2, and of grade 3.
-SEVERE_WORDS = (3, 6)
-
-
-def _distinct_words(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Blocks of texts: row range, and row and hash of each distinct word of a text."""
+#: Documents that a feature is in at least. A toxic word of a language with few labels is in no more.
+LEAST_DOCUMENTS = 3
+#: Standard deviations by which a feature's share of toxic documents differs from that of all.
+LEAST_DEVIATIONS = 4
+#: Letters of a word's beginning.
+BEGINNING = 5
+#: Different telling features from which on a text that is only labelled toxic is of grade 2, and of grade 3.
+SEVERE_FEATURES = (6, 12)
+
+
+def _features(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Blocks of texts: row range, and row and hash of each word and of each word's beginning."""
     data, offsets = string_buffers(pc.utf8_lower(column))
+    fold = ascii_lower()
     for a, b in blocks(offsets):
-        words = Words(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], NOT_ALPHANUMERIC, ascii_lower())
-        yield a, b, words.rows(), words.hashes
+        block = data[offsets[a] : offsets[b]]
+        words = Words(block, offsets[a : b + 1] - offsets[a], NOT_ALPHANUMERIC, fold)
+        hashes = np.stack([words.hashes, word_beginnings(block, words, fold, BEGINNING)], axis=1)
+        yield a, b, np.repeat(words.rows(), 2), hashes.ravel()
 
 
 @dataclass
 class SeverityModel:
-    #: Word hashes in ascending order, and the weight of each.
-    words: np.ndarray
+    #: Hashes of the features in ascending order, and the weight of each.
+    features: np.ndarray
     weights: np.ndarray
     thresholds: np.ndarray
 
@@ -51,14 +59,14 @@ class SeverityModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds[None, :] - scores[:, None], -50, 50)))
 
 
-def _sample_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sample_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for a, b, rows, hashes in _distinct_words(batch.column("text")):
+        for a, b, rows, hashes in _features(batch.column("text")):
             ends = np.searchsorted(rows, np.arange(b - a + 1))
             yield pa.record_batch(
                 {
                     "grade": batch.column("grade").slice(a, b - a),
-                    "words": pa.array([np.unique(hashes[x:y]).astype(np.int64) for x, y in zip(ends[:-1], ends[1:])], pa.list_(pa.int64())),
+                    "features": pa.array([np.unique(hashes[x:y]).astype(np.int64) for x, y in zip(ends[:-1], ends[1:])], pa.list_(pa.int64())),
                 }
             )
 
@@ -66,7 +74,7 @@ def _sample_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int, steps: int = 2000) -> tuple[np.ndarray, np.ndarray]:
     """Weights and thresholds by proximal gradient descent with momentum on sparse 0/1 features.
 
-    An absolute penalty keeps words at weight 0 that explain only a few documents.
+    An absolute penalty keeps features at weight 0 that explain only a few documents.
     """
     penalty = 0.5 / len(grades)
     top = int(grades.max(initial=1))
@@ -88,69 +96,77 @@ def fit(rows: np.ndarray, columns: np.ndarray, grades: np.ndarray, features: int
     return weights, thresholds
 
 
-def train(graded: DataFrame, sample_documents: int = SAMPLE_DOCUMENTS, features: int = FEATURES) -> SeverityModel:
+def train(
+    graded: DataFrame,
+    sample_documents: int = SAMPLE_DOCUMENTS,
+    features: int = FEATURES,
+    severe_features: tuple[int, ...] = SEVERE_FEATURES,
+) -> SeverityModel:
     """Learn from the ``text`` and ``grade`` (0 upwards) of graded documents.
 
     About ``sample_documents`` different pairs of text and grade are used,
     chosen by the hash of the text, so a text that is repeated often weighs no
-    more than others. Rows without a text or a grade are left out. Labels that only tell
-    toxic (1) from other texts (0) are graded here: the more different telling
-    words a toxic text has, the more severe it is (SEVERE_WORDS).
+    more than others. Rows without a text or a grade are left out.
+
+    Grades above 1 are learned as they are given. Where the labels only tell
+    toxic (1) from other texts (0), ``severe_features`` states what a higher
+    grade means: a toxic text is of grade 2, 3 and so on from these numbers of
+    different telling features on. An empty tuple leaves the two grades.
     """
     rows = in_small_batches(graded).select(F.col("text").cast("string"), F.col("grade").cast("int")).where("text IS NOT NULL AND grade IS NOT NULL")
     share = min(1.0, sample_documents / max(1, rows.count()))
     while True:
         chosen = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share * 1_000_000).distinct()
-        words = chosen.mapInArrow(_sample_words, "grade int, words array<long>").persist()
-        total, toxic = words.agg(F.count(F.lit(1)), F.coalesce(F.sum((F.col("grade") > 0).cast("int")), F.lit(0))).first()
+        sample = chosen.mapInArrow(_sample_features, "grade int, features array<long>").persist()
+        total, toxic = sample.agg(F.count(F.lit(1)), F.coalesce(F.sum((F.col("grade") > 0).cast("int")), F.lit(0))).first()
         if share == 1 or 2 * total >= sample_documents:
             break
         # Many rows repeat a text, so there is room for more different ones.
-        words.unpersist()
+        sample.unpersist()
         share = min(1.0, 2 * share)
     if not total or toxic in (0, total):
-        words.unpersist()
+        sample.unpersist()
         return SeverityModel(np.zeros(0, np.uint64), np.zeros(0), np.full(1, -50.0 if toxic else 50.0))
-    # How much more often toxic documents have a word than others, in standard deviations.
+    # How much more often toxic documents have a feature than others, in standard deviations.
     base = toxic / total
-    seen = words.select(F.explode("words").alias("word"), (F.col("grade") > 0).cast("int").alias("toxic")).groupBy("word")
+    seen = sample.select(F.explode("features").alias("feature"), (F.col("grade") > 0).cast("int").alias("toxic")).groupBy("feature")
     telling = (
         seen.agg(F.count(F.lit(1)).alias("n"), F.sum("toxic").alias("k"))
         .where(F.col("n") >= LEAST_DOCUMENTS)
         .withColumn("z", F.abs(F.col("k") - F.col("n") * base) / F.sqrt(F.col("n") * base * (1 - base)))
         .where(F.col("z") >= LEAST_DEVIATIONS)
-        .orderBy(F.desc("z"), "word")
+        .orderBy(F.desc("z"), "feature")
         .limit(features)
-        .select("word")
-        .toPandas()["word"]
+        .select("feature")
+        .toPandas()["feature"]
     )
-    chosen_words = np.sort(telling.to_numpy(np.int64).astype(np.uint64))
-    kept = F.array_intersect("words", F.lit(chosen_words.astype(np.int64).tolist()).cast("array<long>"))
-    data = words.select("grade", kept.alias("words")).toPandas()
-    words.unpersist()
+    weighed = np.sort(telling.to_numpy(np.int64).astype(np.uint64))
+    kept = F.array_intersect("features", F.lit(weighed.astype(np.int64).tolist()).cast("array<long>"))
+    data = sample.select("grade", kept.alias("features")).toPandas()
+    sample.unpersist()
     grades = data["grade"].to_numpy()
-    counts = data["words"].str.len().to_numpy()
+    counts = data["features"].str.len().to_numpy()
     if grades.max() == 1:
-        grades = np.where(grades > 0, 1 + np.searchsorted(SEVERE_WORDS, counts, "right"), 0)
-    columns = np.searchsorted(chosen_words, np.array([x for own in data["words"] for x in own], np.int64).astype(np.uint64))
-    weights, thresholds = fit(np.repeat(np.arange(len(grades)), counts), columns, grades, len(chosen_words))
-    return SeverityModel(chosen_words, weights, thresholds)
+        grades = np.where(grades > 0, 1 + np.searchsorted(severe_features, counts, "right"), 0)
+    columns = np.searchsorted(weighed, np.array([x for own in data["features"] for x in own], np.int64).astype(np.uint64))
+    weights, thresholds = fit(np.repeat(np.arange(len(grades)), counts), columns, grades, len(weighed))
+    return SeverityModel(weighed, weights, thresholds)
 
 
 def _severity(model: SeverityModel):
     def severity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         mask = np.uint64((1 << 20) - 1)
         maybe = np.zeros(1 << 20, bool)
-        maybe[(model.words & mask).astype(np.int64)] = True
+        maybe[(model.features & mask).astype(np.int64)] = True
         for batch in batches:
-            for a, b, rows, hashes in _distinct_words(batch.column("text")):
+            for a, b, rows, hashes in _features(batch.column("text")):
                 at = np.flatnonzero(maybe[hashes & mask])
                 scores = np.zeros(b - a)
                 if len(at):
-                    number = np.minimum(np.searchsorted(model.words, hashes[at]), len(model.words) - 1)
-                    right = model.words[number] == hashes[at]
-                    pairs = np.unique(rows[at][right] * len(model.words) + number[right])
-                    scores = np.bincount(pairs // len(model.words), model.weights[pairs % len(model.words)], minlength=b - a)
+                    number = np.minimum(np.searchsorted(model.features, hashes[at]), len(model.features) - 1)
+                    right = model.features[number] == hashes[at]
+                    pairs = np.unique(rows[at][right] * len(model.features) + number[right])
+                    scores = np.bincount(pairs // len(model.features), model.weights[pairs % len(model.features)], minlength=b - a)
                 chances = model.at_least(scores)
                 yield pa.record_batch(
                     {

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from edimatch.llm.text_arrays import WHITESPACE, Words, ascii_lower
+from edimatch.llm.text_arrays import WHITESPACE, Words, ascii_lower, word_beginnings
 
 
 def test_words_with_opposite_letters_have_different_hashes():
@@ -28,3 +28,12 @@ def test_hash_depends_on_the_word_alone():
     assert len(words.hashes) == len(plain)
     assert len(set(words.hashes.tolist())) == len(set(plain))
     assert len(set(zip(plain, words.hashes.tolist()))) == len(set(plain))
+
+
+def test_beginnings_count_letters_not_bytes():
+    raw = "éßabc éßabd éßab éßa x".encode()
+    data = np.frombuffer(raw, np.uint8)
+    words = Words(data, np.array([0, len(raw)]), WHITESPACE, ascii_lower())
+    found = word_beginnings(data, words, ascii_lower(), 4).tolist()
+    assert found[0] == found[1] == found[2] and len(set(found)) == 3
+    assert not set(found) & set(words.hashes.tolist())
