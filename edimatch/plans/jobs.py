@@ -387,7 +387,9 @@ def _work_tables(spark: SparkSession, tables_dir: str) -> tuple[BatchTable, Batc
     """A fresh invoice table over the stored lines, and a fresh rejects table."""
     work = new_work_dir(spark, "ingest")
     t = Tables(spark, tables_dir)
-    table = BatchTable(spark, f"{work}/invoice_lines", schemas.INVOICE_LINES, base_path=t.path("invoice_lines"))
+    table = BatchTable(
+        spark, f"{work}/invoice_lines", schemas.INVOICE_LINES, base_path=t.path("invoice_lines"), month_of="date"
+    )
     rejects = BatchTable(spark, f"{work}/rejects", schemas.REJECTS)
     return table, rejects
 
@@ -521,7 +523,8 @@ def nightly_end_to_end_run(
     ingested = runs.batch_ingest(docs, table, rejects)
     appended = ingested.appended.agg(F.count(F.lit(1))).first()[0]
     out_dir = out_dir or new_work_dir(spark, f"nightly-{mode}")
-    run = runs.reconciliation_run(table.read(), t.receipts(), docs, t.receipt_files(), as_of, mode, out_dir)
+    po_files = BatchTable(spark, f"{out_dir.rstrip('/')}/po_files", schemas.PO_FILES)
+    run = runs.reconcile_table(table, po_files, t.receipts(), docs, t.receipt_files(), as_of, mode, out_dir)
     return run.status.withColumn("lines_appended", F.lit(appended).cast("long"))
 
 

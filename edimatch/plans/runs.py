@@ -19,7 +19,7 @@ from edimatch.functions import edi
 from edimatch.operators import disputes, extract, ingest, ledger, receipt_files, receipt_history
 from edimatch.operators.findings import attach_lists, findings_without_files, lists_are_small, report_rows
 from edimatch.operators.report import run_status, write_report
-from edimatch.operators.totals import files_by_po
+from edimatch.operators.totals import files_by_po, period_start
 from edimatch.rules import DEFAULT_RULES, MONTH_END, Rules
 from edimatch.sources import inbox
 from edimatch.sources.batch_table import BATCH_COLUMN, BatchTable, VersionedTable, move_files
@@ -27,6 +27,8 @@ from edimatch.sources.batch_table import BATCH_COLUMN, BatchTable, VersionedTabl
 #: Bytes of file lists in a part of the report, about.
 REPORT_PART_BYTES = 128 << 20
 REJECT_KEY = ["filename", "reason", "pos"]
+#: Id under which the pairs of an invoice table's read-only base are kept.
+BASE_BATCH = "base"
 
 
 @dataclass
@@ -229,12 +231,14 @@ def reconciliation_run(
     mode: str,
     out_dir: str,
     rules: Rules = DEFAULT_RULES,
+    po_files: DataFrame | None = None,
 ) -> ReconciliationRun:
     """Reconcile, write the report when there are findings, write the status row.
 
     The findings are stored once, without their long file lists, and so is the list
     of each of their POs. Sorting and counting read the narrow findings, and the
-    lists are attached last.
+    lists are attached last. The lists name every file ever loaded for a PO; where
+    ``lines`` hold the run's period only, ``po_files`` gives these pairs.
     """
     spark = lines.sparkSession
     out_dir = out_dir.rstrip("/")
@@ -248,7 +252,8 @@ def reconciliation_run(
     written = not found.isEmpty()
     report = spark.createDataFrame([], schemas.FINDINGS)
     if written:
-        lists = stored(files_by_po(lines.join(found.select("po_number").distinct(), "po_number", "left_semi")), "file_lists")
+        loads = lines if po_files is None else po_files
+        lists = stored(files_by_po(loads.join(found.select("po_number").distinct(), "po_number", "left_semi")), "file_lists")
         if lists_are_small(lists):
             size = attach_lists(found, lists, small=True).agg(F.sum(F.octet_length("filename").cast("long"))).first()[0]
             parts = 1 + (size or 0) // REPORT_PART_BYTES
@@ -268,4 +273,43 @@ def reconciliation_run(
     )
 
 
+def update_po_files(table: BatchTable, po_files: BatchTable) -> DataFrame:
+    """Add what was loaded into the invoice table since the last call to the stored pairs of PO and file; returns all pairs.
+
+    The pairs of a batch are kept under its own id, so each batch is read once, and
+    a call that stopped midway is made up for by the next one.
+    """
+    known = po_files.committed()
+    if table.base_path is not None and BASE_BATCH not in known:
+        po_files.append(table.read_base().select("po_number", "filename").distinct(), BASE_BATCH)
+    fresh = [b for b in table.committed() if b not in known]
+    if fresh:
+        pairs = table.read_batches(fresh, with_ids=True).select("po_number", "filename", BATCH_COLUMN).distinct()
+        po_files.append_each(pairs, BATCH_COLUMN)
+    return po_files.read()
+
+
+def reconcile_table(
+    table: BatchTable,
+    po_files: BatchTable,
+    receipts: DataFrame,
+    docs: DataFrame,
+    loaded_receipt_files: DataFrame,
+    as_of: dt.date,
+    mode: str,
+    out_dir: str,
+    rules: Rules = DEFAULT_RULES,
+) -> ReconciliationRun:
+    """Reconcile a stored invoice table, reading only the months of the run's period.
+
+    Older lines matter for the file lists alone, which come from ``po_files``,
+    see :func:`update_po_files`.
+    """
+    since = period_start(as_of, mode, rules) if table.month_of else None
+    pairs = update_po_files(table, po_files)
+    return reconciliation_run(
+        table.read(since=since), receipts, docs, loaded_receipt_files, as_of, mode, out_dir, rules, po_files=pairs
+    )
+
+
 _STATUS_LOG = "status string, edi_files long, receipt_files long, findings long, as_of date, mode string"

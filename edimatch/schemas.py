@@ -10,6 +10,9 @@ EDI_INBOX = T.StructType(
     ]
 )
 
+#: Which files were ever loaded for a purchase order.
+PO_FILES = T.StructType([T.StructField("po_number", T.StringType()), T.StructField("filename", T.StringType())])
+
 INVOICE_LINES = T.StructType(
     [
         T.StructField("filename", T.StringType()),

@@ -17,6 +17,8 @@ from edimatch.operators import report
 from edimatch.operators.findings import REPORT_ORDER, lists_are_small
 from edimatch.plans import jobs, runs
 from edimatch.schemas import FINDING_COLUMNS, REPORT_HEADERS
+from edimatch.sources.batch_table import BatchTable
+from edimatch.sources.tables import Tables
 
 AS_OF = dt.date(2020, 2, 2)
 
@@ -72,6 +74,30 @@ def test_report_written_only_with_findings(spark, scratch_dir):
     assert run.status.first().status == "CLEAN"
 
 
+def test_stored_table_is_reconciled_by_its_recent_months(spark, scratch_dir):
+    base, when = f"{scratch_dir}/stored", [dt.date(2019, 3, 1), dt.date(2020, 1, 31)]
+    invoice_rows(spark, [dict(filename="old", date=when[0]), dict(filename="older", po_number="PO2", date=when[0])]).write.parquet(base)
+    table = BatchTable(spark, f"{scratch_dir}/lines", schemas.INVOICE_LINES, base_path=base, month_of="date")
+    po_files = BatchTable(spark, f"{scratch_dir}/po_files", schemas.PO_FILES)
+    table.append(invoice_rows(spark, [dict(filename="b", quantity=8, date=when[1]), dict(filename="a", date=when[0])]), "one")
+    table.merge()
+    receipts, docs, files = receipt_rows(spark, [dict(quantity=10, received=10)]), _docs(spark, 1), _receipt_files(spark, [AS_OF])
+    for night, names in enumerate(("a, b, old", "a, b, c, old")):
+        found = runs.reconcile_table(table, po_files, receipts, docs, files, AS_OF, "month_end", f"{scratch_dir}/{night}")
+        assert [r.filename for r in found.report.collect()] == [names]
+        assert spark_rows(found.report) == spark_rows(FF.findings(table.read(), receipts, AS_OF, "month_end"))
+        table.append(invoice_rows(spark, [dict(filename="c", date=when[0])] * 2), f"later-{night}")
+    assert set(po_files.committed()) == {"base", "one", "later-0"}
+
+
+def test_nightly_run_counts_what_it_loads(spark, sf001):
+    row = jobs.nightly_end_to_end_run(spark, sf001, mode="month_end").first()
+    table, _ = jobs._work_tables(spark, sf001)
+    loaded = runs.batch_ingest(jobs._docs(spark, sf001), table).appended.count()
+    found = FF.findings(table.read(), Tables(spark, sf001).receipts(), jobs._as_of(spark, sf001, None), "month_end")
+    assert loaded and (row.lines_appended, row.findings) == (loaded, found.count())
+
+
 def test_report_keeps_spaces_and_empty_strings(spark, scratch_dir):
     # Made-up values with spaces and an empty unit, which must survive the file.
     lines = invoice_rows(spark, [dict(po_number=" PO 7 ", sku="A ", measure_unit="", quantity=8, unit_price=5)])
