@@ -395,9 +395,10 @@ def _work_tables(spark: SparkSession, tables_dir: str) -> tuple[BatchTable, Batc
 
 
 def inbox_batch_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows one batch ingest of the inbox appends to the invoice table."""
+    """Rows one batch ingest of the inbox appends to the invoice table; its counts go to the run log."""
     table, rejects = _work_tables(spark, tables_dir)
-    return runs.batch_ingest(_docs(spark, tables_dir), table, rejects).appended
+    log = BatchTable(spark, f"{new_work_dir(spark, 'ingest-log')}/runs", schemas.INGEST_LOG)
+    return runs.batch_ingest(_docs(spark, tables_dir), table, rejects, log=log).appended
 
 
 def ingest_idempotent(spark: SparkSession, tables_dir: str, repeat: int = 2) -> DataFrame:
@@ -453,8 +454,10 @@ def receipt_line_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def invoice_table_repair(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The invoice table after replacing files that were half loaded or corrected later."""
-    table = VersionedTable(spark, f"{new_work_dir(spark, 'repair')}/invoice_lines", schemas.INVOICE_LINES)
-    return runs.repair_invoice_table(_docs(spark, tables_dir), Tables(spark, tables_dir).invoice_lines(), table)
+    table = BatchTable(spark, f"{new_work_dir(spark, 'repair')}/invoice_lines", schemas.INVOICE_LINES, month_of="date")
+    table.append(Tables(spark, tables_dir).invoice_lines(), "stored")
+    runs.repair_invoice_table(_docs(spark, tables_dir), table)
+    return table.read()
 
 
 def receipts_snapshot_load(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -170,20 +170,23 @@ def load_receipt_history(files: DataFrame, exports: BatchTable, rejects: BatchTa
     return history.read()
 
 
-def repair_invoice_table(docs: DataFrame, lines: DataFrame, table: VersionedTable) -> DataFrame:
-    """Replace the stored lines of files that were half loaded or have changed since.
-
-    The repaired table is written as a new version, so readers see all of a
-    file's old lines or all of its new ones. Files that are not loaded yet are
-    not added, and a file that cannot be read now keeps its stored lines.
+def repair_invoice_table(docs: DataFrame, table: BatchTable, po_files: BatchTable | None = None) -> list[str]:
+    """Replace the stored lines of files that were half loaded or have changed since; returns the batches written anew.
+
+    Readers see all of a file's old lines or all of its new ones. Files that are
+    not loaded yet are not added, and a file that cannot be read now keeps its
+    stored lines, as do those of the table's read-only base. ``po_files``, the pairs
+    that :func:`update_po_files` keeps, are mended first: a repair that stops
+    in between finds the same files again.
     """
-    changed = ingest.loaded_name_content_changed(docs, lines).where("NOT rejected AND file_lines > 0")
+    changed = ingest.loaded_name_content_changed(docs, table.read_batches()).where("NOT rejected AND file_lines > 0")
     names = changed.select("filename").persist()
-    kept = lines.join(names, "filename", "left_anti")
     fresh = extract.invoice_lines(docs.join(names, "filename", "left_semi"))
-    table.write_version(kept.unionByName(fresh), new_batch_id())
+    if po_files is not None:
+        po_files.replace_files(names, fresh.select("po_number", "filename").distinct())
+    rewritten = table.replace_files(names, fresh)
     names.unpersist()
-    return table.read()
+    return rewritten
 
 
 def load_receipt_files(files: DataFrame, receipts: VersionedTable, rejects: BatchTable) -> DataFrame:

@@ -68,14 +68,22 @@ def test_replayed_nights_equal_single_runs(spark, scratch_dir):
 
 def test_repair_replaces_whole_files(spark, scratch_dir):
     docs = _docs(spark, {"half": _document(1, [1, 2]), "broken": "", "new": _document(4, [1])})
-    lines = invoice_rows(spark, [dict(filename="half"), dict(filename="broken"), dict(filename="gone"), dict(filename="gone")])
-    first = runs.repair_invoice_table(docs, lines, VersionedTable(spark, f"{scratch_dir}/one", schemas.INVOICE_LINES))
-    again = runs.repair_invoice_table(docs, first, VersionedTable(spark, f"{scratch_dir}/two", schemas.INVOICE_LINES))
-    for table in (first, again):
-        assert sorted((r.filename, r.invoice_number) for r in table.collect()) == [
-            ("broken", "INV1"), ("gone", "INV1"), ("gone", "INV1"), ("half", "INV1"), ("half", "INV1")
-        ]
-        assert sorted(r.sku for r in table.where("filename = 'half'").collect()) == ["SKU0", "SKU1"]
+    table = BatchTable(spark, f"{scratch_dir}/lines", schemas.INVOICE_LINES)
+    po_files = BatchTable(spark, f"{scratch_dir}/po_files", schemas.PO_FILES)
+    table.append(invoice_rows(spark, [dict(filename="gone"), dict(filename="gone")]), "a")
+    table.append(invoice_rows(spark, [dict(filename="half"), dict(filename="broken")]), "b")
+    table.append(invoice_rows(spark, [dict(filename="half")]), "c")
+    runs.update_po_files(table, po_files)
+    assert runs.repair_invoice_table(docs, table, po_files) == ["b", "c"]
+    repaired = sorted((r.filename, r.invoice_number, r.sku) for r in table.read().collect())
+    assert repaired == [("broken", "INV1", "A"), ("gone", "INV1", "A"), ("gone", "INV1", "A"), ("half", "INV1", "SKU0"), ("half", "INV1", "SKU1")]
+    # Ids of replayed batches are still known, and a second repair finds nothing to do.
+    assert table.has_batch("c") and runs.repair_invoice_table(docs, table, po_files) == []
+    pairs = sorted((r.po_number, r.filename) for r in runs.update_po_files(table, po_files).distinct().collect())
+    assert pairs == [("5500000009", "half"), ("PO1", "broken"), ("PO1", "gone")]
+    # A file corrected later is replaced together with the batches that share its merged files.
+    assert runs.repair_invoice_table(_docs(spark, {"broken": _document(1, [7])}), table) == ["b", "c"]
+    assert [r.quantity for r in table.read().where("filename = 'broken'").collect()] == [7]
 
 
 def test_receipt_files_become_receipts(spark, scratch_dir):
