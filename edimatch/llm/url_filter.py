@@ -72,13 +72,14 @@ def train(labelled: DataFrame, sample_addresses: int = SAMPLE_ADDRESSES) -> Pipe
     return PipelineModel([hashing, LogisticRegression(maxIter=30, regParam=0.01).fit(features)])
 
 
-def judge(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
+def judge(pages: DataFrame, rules: Mapping[str, str], labelled: DataFrame | None = None) -> DataFrame:
     """``page_id, host, path, rule, verdict, blocked_probability`` of every page.
 
-    ``rules`` maps each rule to ``allow`` or ``block``; the addresses they
-    cover are also what the model learns from. An address that is null or has
-    no ``://`` has an empty host and path. Without rules of both kinds in use,
-    addresses that no rule covers are allowed. Rows may repeat or lack a
+    ``rules`` maps each rule to ``allow`` or ``block``. The model learns from
+    ``labelled``, a table of ``url`` and ``blocked`` (0 or 1); without it, from
+    the addresses that the rules cover. An address that is null or has
+    no ``://`` has an empty host and path. Without addresses of both kinds to
+    learn from, those that no rule covers are allowed. Rows may repeat or lack a
     ``page_id``; other columns are ignored.
     """
     url = F.col("url").cast("string")
@@ -88,7 +89,12 @@ def judge(pages: DataFrame, rules: Mapping[str, str]) -> DataFrame:
     for rule, verdict in rules.items():
         decision = F.when(F.col("rule") == rule, F.lit(verdict)).otherwise(decision)
     found = found.withColumn("decided", decision)
-    model = train(found.where("rule IS NOT NULL").withColumn("blocked", (F.col("decided") == "block").cast("int")))
+    if labelled is None:
+        known = found.where("rule IS NOT NULL").withColumn("blocked", (F.col("decided") == "block").cast("int"))
+    else:
+        address = F.col("url").cast("string")
+        known = labelled.select(host_of(address).alias("host"), path_of(address).alias("path"), "blocked")
+    model = train(known)
     if model is None:
         found = found.withColumn("blocked_probability", F.lit(0.0))
     else:
