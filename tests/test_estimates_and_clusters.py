@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 
 from edimatch.operators import clusters, profiling, sketches
 from edimatch.operators import findings as FF
+from edimatch.rules import PRICE_DIFFERENCE
 from edimatch.sources.tables import Tables
 
 H = "BIG*20261201*{inv}**{po}***DI~IT1*1*1*EA*1**VP*A~PID*F****X~"
@@ -133,3 +135,14 @@ def test_supplier_summary_matches_brute_force(spark, sf001):
             want_n[(s, f.finding)] += 1
             want_pos[(s, f.finding)].add(f.po_number)
     assert got == {k: (n, len(want_pos[k])) for k, n in want_n.items()}
+
+
+def test_price_differences_are_counted_and_summed_by_sku(spark):
+    rows = [
+        ("A", "P1", PRICE_DIFFERENCE, Decimal("1.50")), ("A", "P1", PRICE_DIFFERENCE, Decimal("-4.25")),
+        ("A", "P2", PRICE_DIFFERENCE, None), ("A", "P3", "another label", Decimal("9.00")), ("B", "P1", PRICE_DIFFERENCE, Decimal("2.00")),
+    ]
+    found = spark.createDataFrame(rows, "sku string, po_number string, finding string, diff decimal(18,2)")
+    assert sorted(tuple(r) for r in profiling.price_difference_by_sku(found).collect()) == [
+        ("A", 3, 2, Decimal("-2.75")), ("B", 1, 1, Decimal("2.00"))
+    ]
