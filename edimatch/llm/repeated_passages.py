@@ -10,13 +10,15 @@ earlier: in a document with a smaller id, or before in the same one.
    repeated as a whole. Stretches that share only their seed may still share
    strings, and only of these the text is fetched.
 3. A run-length Burrows-Wheeler index over the fetched stretches of a group of
-   seeds finds their common strings.
+   seeds finds their common strings. Stretches of a seed too common for one index
+   are first told apart by longer seeds.
 4. What was found is cut out of each document.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ LENGTH = 100
 SEED = 20
 #: Fewest groups that seeds are dealt into; a larger cluster has one for each shuffle partition.
 LEAST_BUCKETS = 128
+#: Text in one index, which takes about a hundred times as much memory.
+INDEX_BYTES = 2 << 20
 
 #: Stretches: seed and content hash, first byte, and number of strings that start in it.
 STRETCH = np.dtype([("seed", "<u8"), ("content", "<u8"), ("start", "<i4"), ("strings", "<i4")])
@@ -38,10 +42,10 @@ STRETCH = np.dtype([("seed", "<u8"), ("content", "<u8"), ("start", "<i4"), ("str
 SPAN = np.dtype([("start", "<i4"), ("end", "<i4")])
 
 
-def stretches(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def stretches(data: np.ndarray, offsets: np.ndarray, length: int, seed: int = SEED) -> tuple[np.ndarray, np.ndarray]:
     """All stretches of some texts and the row of each; starts count from the text's first byte."""
     n, size = len(data), np.diff(offsets)
-    seed = min(SEED, length)
+    seed = min(seed, length)
     if n < length:
         return np.zeros(0, STRETCH), np.zeros(0, np.int64)
     ranges = ByteRanges(data)
@@ -120,20 +124,26 @@ def _gathered(batches: Iterator[pa.RecordBatch], column: str, kind: np.dtype) ->
     return np.concatenate(ids), np.concatenate(values)
 
 
+def _told_apart(ids: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Order of stretches by seed, content and place; which repeat an earlier one, and which share only their seed with others."""
+    order = np.lexsort((found["start"], ids, found["content"], found["seed"]))
+    seed, content = found["seed"][order], found["content"][order]
+    new_seed = np.append(True, seed[1:] != seed[:-1])[: len(seed)]
+    new = new_seed.copy()
+    new[1:] |= content[1:] != content[:-1]
+    number = np.cumsum(new_seed) - 1
+    several = np.bincount(number, new)[number] > 1 if len(number) else new
+    return order, ~new, new & several
+
+
 def _compare(length: int):
     """Of one bucket: spans that are repeated as a whole, and stretches whose text is needed."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, found = _gathered(batches, "stretches", STRETCH)
-        order = np.lexsort((found["start"], ids, found["content"], found["seed"]))
+        order, repeated, shared = _told_apart(ids, found)
         ids, found = ids[order], found[order]
-        seed, content = found["seed"], found["content"]
-        new_seed = np.append(True, seed[1:] != seed[:-1])[: len(seed)]
-        new = new_seed.copy()
-        new[1:] |= content[1:] != content[:-1]
-        number = np.cumsum(new_seed) - 1
-        several = np.bincount(number, new)[number] > 1 if len(number) else new
-        for chosen, name in ((~new, "gone"), (new & several, "asked")):
+        for chosen, name in ((repeated, "gone"), (shared, "asked")):
             own, values = ids[chosen], found[chosen]
             order = np.lexsort((values["start"], own))
             own, values = own[order], values[order]
@@ -184,6 +194,7 @@ def _fetch(length: int, buckets: int):
                         "bucket": pa.array(bucket[part].astype(np.int32)),
                         "doc_id": pa.array(ids[row[part]]),
                         "start": pa.array(every["start"][part]),
+                        "seed": pa.array(every["seed"][part].view(np.int64)),
                         "content": pa.array([raw[x:y] for x, y in zip(first[part].tolist(), last.tolist())], pa.binary()),
                     }
                 )
@@ -191,6 +202,73 @@ def _fetch(length: int, buckets: int):
     return fetch
 
 
+class Fetched(NamedTuple):
+    """Stretches with their text: document, first byte in it, seed, and where the text of each begins and ends in ``data``."""
+
+    ids: np.ndarray
+    start: np.ndarray
+    seed: np.ndarray
+    data: np.ndarray
+    offsets: np.ndarray
+
+    def part(self, a: int, b: int) -> Fetched:
+        at = self.offsets[a : b + 1]
+        return Fetched(self.ids[a:b], self.start[a:b], self.seed[a:b], self.data[at[0] : at[-1]], at - at[0])
+
+
+def _indexed(texts: Fetched, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Documents and spans of strings that also start earlier in these texts."""
+    index = RunLengthIndex(texts.data, texts.offsets)
+    text = np.repeat(np.arange(len(texts.ids)), np.diff(texts.offsets) + 1)
+    within = texts.start[text] + np.arange(len(text)) - index.starts[text]
+    _, number = np.unique(texts.ids, return_inverse=True)
+    found = index.repeats(length, (number[text] << 32) + within)
+    return _spans(texts.ids[text[found]], within[found], length)
+
+
+def _spans(ids: np.ndarray, start: np.ndarray, size: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+    order = np.lexsort((start, ids))
+    spans = np.empty(len(ids), SPAN)
+    spans["start"], spans["end"] = start, start + size
+    return merged(ids[order], spans[order])
+
+
+def shared_strings(texts: Fetched, length: int, most: int = INDEX_BYTES, seed: int = SEED) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Documents and spans of strings that also start earlier in a text of the same seed; ``texts`` are in the order of their seeds.
+
+    An index holds whole seeds, with ``most`` bytes together. Where one seed has more,
+    its texts are cut into stretches anew, by the smallest hash of a longer part. Each
+    time fewer of them share their seed, up to seeds as long as the strings themselves.
+    """
+    bounds = np.append(np.flatnonzero(np.append(True, texts.seed[1:] != texts.seed[:-1])), len(texts.seed))
+    for a, b in blocks(texts.offsets[bounds], most):
+        own = texts.part(bounds[a], bounds[b])
+        if len(own.data) <= most:
+            yield _indexed(own, length)
+            continue
+        longer = (seed + length + 1) // 2
+        parts = [(x, *stretches(own.part(x, y).data, own.part(x, y).offsets, length, longer)) for x, y in blocks(own.offsets)]
+        row = np.concatenate([x + rows for x, _, rows in parts])
+        found = np.concatenate([f for _, f, _ in parts])
+        first = own.offsets[row] + found["start"]
+        ids, found["start"] = own.ids[row], own.start[row] + found["start"]
+        order, repeated, shared = _told_apart(ids, found)
+        gone, asked = order[repeated], order[shared]
+        yield _spans(ids[gone], found["start"][gone].astype(np.int64), found["strings"][gone] + length - 1)
+        bytes_of = found["strings"][asked].astype(np.int64) + length - 1
+        seeds = found["seed"][asked]
+        ends = np.append(np.flatnonzero(np.append(True, seeds[1:] != seeds[:-1])), len(seeds)) if len(seeds) else np.zeros(1, np.int64)
+        offsets = np.concatenate([[0], np.cumsum(bytes_of)])
+        # The new stretches overlap, so their text is put together for a few seeds at a time.
+        for c, d in blocks(offsets[ends], most):
+            few = asked[ends[c] : ends[d]]
+            sizes = bytes_of[ends[c] : ends[d]]
+            begins = np.cumsum(sizes) - sizes
+            data = own.data[np.repeat(first[few] - begins, sizes) + np.arange(sizes.sum())]
+            part = Fetched(ids[few], found["start"][few].astype(np.int64), found["seed"][few], data, np.append(begins, len(data)))
+            yield from shared_strings(part, length, most, longer)
+
+
 def _search(length: int):
     """Of one bucket of stretches: the spans whose strings also start earlier."""
 
@@ -199,24 +277,15 @@ def _search(length: int):
         if not table:
             return
         table = pa.Table.from_batches(table).combine_chunks()
-        ids, start = table["doc_id"].to_numpy(), table["start"].to_numpy().astype(np.int64)
-        # Texts ordered by document and place, so that a place in the index tells which comes first.
-        order = np.lexsort((start, ids))
-        ids, start = ids[order], start[order]
+        ids, start, seed = (table[c].to_numpy() for c in ("doc_id", "start", "seed"))
+        order = np.lexsort((start, ids, seed))
         contents = table["content"].combine_chunks().take(pa.array(order)).to_pylist()
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in contents])])
-        index = RunLengthIndex(np.frombuffer(b"".join(contents), np.uint8), offsets)
-        text = np.repeat(np.arange(len(ids)), np.diff(offsets) + 1)
-        within = start[text] + np.arange(len(text)) - index.starts[text]
-        _, number = np.unique(ids, return_inverse=True)
-        found = index.repeats(length, (number[text] << 32) + within)
-        own, at = ids[text[found]], within[found]
-        order = np.lexsort((at, own))
-        spans = np.empty(len(found), SPAN)
-        spans["start"], spans["end"] = at[order], at[order] + length
-        own, spans = merged(own[order], spans)
-        first, column = _slices(spans, own)
-        yield pa.record_batch({"doc_id": pa.array(own[first]), "gone": column})
+        data = np.frombuffer(b"".join(contents), np.uint8)
+        del table, contents
+        for own, spans in shared_strings(Fetched(ids[order], start[order].astype(np.int64), seed[order], data, offsets), length):
+            first, column = _slices(spans, own)
+            yield pa.record_batch({"doc_id": pa.array(own[first]), "gone": column})
 
     return search
 
@@ -267,7 +336,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, decoded: bool = False
         "repeated-stretches",
     )
     asked = found.where("asked IS NOT NULL").groupBy("doc_id").agg(F.collect_list("asked").alias("asked"))
-    texts = docs.join(asked, "doc_id").mapInArrow(_fetch(length, buckets), "bucket int, doc_id long, start int, content binary")
+    texts = docs.join(asked, "doc_id").mapInArrow(_fetch(length, buckets), "bucket int, doc_id long, start int, seed long, content binary")
     shared = stored(
         texts.repartitionById(buckets, F.col("bucket")).mapInArrow(_search(length), "doc_id long, gone binary"), "repeated-strings"
     )

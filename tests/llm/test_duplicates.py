@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 
+from edimatch.llm import repeated_passages
 from edimatch.llm.near_duplicates import jaccard_groups
 from edimatch.llm.repeated_passages import without_repeats
 from edimatch.llm.run_length_index import RunLengthIndex
@@ -78,3 +79,36 @@ def test_index_finds_equal_strings():
                 places.setdefault(text[i : i + length], []).append(start + i)
         want = sorted(p for own in places.values() for p in own if priority[p] > min(priority[own]))
         assert index.repeats(length, priority).tolist() == want
+
+
+def test_texts_around_a_common_part_are_compared_in_small_indexes(monkeypatch):
+    """All texts share one seed, more than fits into an index; the strings found are those of one large index."""
+    rng = np.random.default_rng(3)
+    common = rng.integers(97, 123, 200).astype(np.uint8)
+    texts = []
+    for _ in range(400):
+        left, right = rng.integers(0, 80), rng.integers(20, 100)
+        texts.append(np.concatenate([rng.integers(97, 99, 80 - left), common[100 - left : 100 + right], rng.integers(97, 99, 100 - right)]).astype(np.uint8))
+    ids, start = np.arange(400) // 2, np.arange(400) % 2 * 500
+    offsets = np.arange(401) * 180
+    sizes = []
+
+    class Measured(RunLengthIndex):
+        def __init__(self, data, offsets):
+            sizes.append(len(data))
+            super().__init__(data, offsets)
+
+    monkeypatch.setattr(repeated_passages, "RunLengthIndex", Measured)
+
+    def found(most):
+        texts_of_seed = repeated_passages.Fetched(ids, start, np.zeros(400, np.int64), np.concatenate(texts), offsets)
+        places = set()
+        for own, spans in repeated_passages.shared_strings(texts_of_seed, 100, most):
+            places |= {(i, at) for i, s in zip(own.tolist(), spans.tolist()) for at in range(*s)}
+        return places
+
+    whole = found(1 << 30)
+    assert whole and sizes == [400 * 180]
+    sizes.clear()
+    assert found(5_000) == whole
+    assert len(sizes) > 1 and max(sizes) <= 5_000
