@@ -31,8 +31,10 @@ from edimatch.llm.text_arrays import ByteRanges, blocks, splitmix, string_buffer
 
 LENGTH = 100
 SEED = 20
-#: Fewest groups that seeds are dealt into; a larger cluster has one for each shuffle partition.
+#: Fewest groups that seeds are dealt into.
 LEAST_BUCKETS = 128
+#: Text of the corpus for each group of seeds, at most.
+BUCKET_BYTES = 4 << 20
 #: Text in one index, which takes about a hundred times as much memory.
 INDEX_BYTES = 2 << 20
 
@@ -315,6 +317,11 @@ def _cut(decoded: bool):
     return cut
 
 
+def bucket_count(corpus_bytes: int, partitions: int) -> int:
+    """Groups that the seeds of a corpus are dealt into: more for a larger one, so that a group stays small."""
+    return max(LEAST_BUCKETS, partitions, -(-corpus_bytes // BUCKET_BYTES))
+
+
 def without_repeats(docs: DataFrame, length: int = LENGTH, decoded: bool = False) -> DataFrame:
     """``doc_id, n_bytes, kept, removed`` of every document.
 
@@ -326,9 +333,11 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, decoded: bool = False
     the one with the greatest text counts, and rows without one are left out.
     Other columns are ignored.
     """
-    buckets = max(LEAST_BUCKETS, shuffle_partitions(docs.sparkSession))
     docs = in_small_batches(docs).where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    if not docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+    sizes = docs.groupBy("doc_id").agg(F.count(F.lit(1)).alias("rows"), F.sum(F.octet_length("text").cast("long")).alias("bytes"))
+    most, size = sizes.agg(F.max("rows"), F.sum("bytes")).first()
+    buckets = bucket_count(size or 0, shuffle_partitions(docs.sparkSession))
+    if (most or 0) > 1:
         docs = stored(docs.groupBy("doc_id").agg(F.max("text").alias("text")), "single-documents")
     dealt = docs.mapInArrow(_deal(length, buckets), "bucket int, doc_id long, stretches binary")
     found = stored(

@@ -112,3 +112,10 @@ def test_texts_around_a_common_part_are_compared_in_small_indexes(monkeypatch):
     sizes.clear()
     assert found(5_000) == whole
     assert len(sizes) > 1 and max(sizes) <= 5_000
+
+
+def test_larger_corpora_are_dealt_into_more_groups_of_seeds():
+    assert repeated_passages.bucket_count(0, 4) == repeated_passages.LEAST_BUCKETS
+    assert repeated_passages.bucket_count(0, 500) == 500
+    for size in (10**9, 10**11):
+        assert size / repeated_passages.bucket_count(size, 200) <= 4 << 20
