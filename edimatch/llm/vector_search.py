@@ -121,7 +121,8 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     blocks = blocks.select(
         "dim", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"), F.pmod(F.xxhash64("ids"), F.lit(columns)).cast("int").alias("column")
     ).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    best = shards.join(blocks, ["part", "column", "dim"]).mapInArrow(_tiles(k), "query_id long, part int, vec_id long, score long")
+    # Blocks are repeated for every row of the grid, so however small they look, they must not pass through the driver.
+    best = shards.join(blocks.hint("merge"), ["part", "column", "dim"]).mapInArrow(_tiles(k), "query_id long, part int, vec_id long, score long")
     while True:
         # Both groupings use the same exchange.
         best = best.repartition("query_id", "part").groupBy("query_id", "part", "vec_id").agg(F.max("score").alias("score"))
