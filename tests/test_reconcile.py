@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import duckdb
 import pytest
 from builders import invoice_rows, receipt_rows
 from compare import diff_summary, duckdb_rows, spark_rows
+from pyspark.sql import functions as F
 
 from edimatch import rules as R
 from edimatch.operators import findings as FF
+from edimatch.operators import ledger
+from edimatch.operators.totals import receipt_totals
 from edimatch.sources.tables import Tables
 
 AS_OF = dt.date(2020, 2, 2)
@@ -184,3 +188,12 @@ def test_findings_by_label_equals_both_modes(spark, sf01):
             want[(mode, r.finding)] += 1
     got = {(r.mode, r.finding): r.findings for r in FF.findings_by_label(lines, receipts, "2026-12-24").collect()}
     assert got == dict(want)
+
+
+def _before_exchange(df):
+    """The part of the plan whose rows go into its last exchanges."""
+    return df._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning", 1)[1]
+
+
+def test_receipts_are_exchanged_before_they_are_totalled(spark):
+    assert "Aggregate" not in _before_exchange(receipt_totals(receipt_rows(spark, [{}])))
