@@ -28,6 +28,8 @@ def _group_versions(lines: DataFrame, start: dt.date, rules: Rules) -> DataFrame
     loads = (
         eligible_invoice_lines(lines, rules)
         .where(F.col("date") >= F.lit(start))
+        # One exchange serves the totals and the versions; few lines share a group, so totals made before it would only take memory.
+        .repartition(*INVOICE_GROUP_KEYS)
         .groupBy(*INVOICE_GROUP_KEYS, "loaded_on")
         .agg(*[F.sum(c).alias(name) for name, c in sums.items()], F.count(F.lit(1)).alias("line_count"), F.count("unit_price").alias(PRICE_N))
     )

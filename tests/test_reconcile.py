@@ -197,3 +197,8 @@ def _before_exchange(df):
 
 def test_receipts_are_exchanged_before_they_are_totalled(spark):
     assert "Aggregate" not in _before_exchange(receipt_totals(receipt_rows(spark, [{}])))
+
+
+def test_ledger_exchanges_lines_before_they_are_totalled(spark):
+    lines = invoice_rows(spark, [{}]).withColumn("loaded_on", F.lit(AS_OF).cast("date"))
+    assert "Aggregate" not in _before_exchange(ledger._group_versions(lines, dt.date(2020, 1, 1), R.DEFAULT_RULES))
