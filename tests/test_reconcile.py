@@ -202,3 +202,20 @@ def test_receipts_are_exchanged_before_they_are_totalled(spark):
 def test_ledger_exchanges_lines_before_they_are_totalled(spark):
     lines = invoice_rows(spark, [{}]).withColumn("loaded_on", F.lit(AS_OF).cast("date"))
     assert "Aggregate" not in _before_exchange(ledger._group_versions(lines, dt.date(2020, 1, 1), R.DEFAULT_RULES))
+
+
+@pytest.fixture()
+def order_with_many_files(spark):
+    """An order of 12,000 files, made up for the test, whose list is longer than a megabyte, and 40 findings on it."""
+    names = F.concat(F.sha2(F.col("id").cast("string"), 256), F.sha2((-F.col("id")).cast("string"), 256))
+    lines = invoice_rows(spark, [{}]).crossJoin(spark.range(12_000)).withColumn("filename", names)
+    return lines.withColumn("sku", F.concat(F.lit("S"), F.col("id") % 40)).drop("id"), receipt_rows(spark, [{"po_number": "other"}])
+
+
+def test_stored_findings_hold_a_long_file_list_once(spark, order_with_many_files, scratch_dir):
+    found = FF.findings(*order_with_many_files, "2020-02-10", "month_end")
+    found.coalesce(1).write.parquet(f"{scratch_dir}/found")
+    back = spark.read.parquet(f"{scratch_dir}/found")
+    size = 12_000 * 130 - 2
+    assert back.select(F.length("filename").alias("n")).groupBy("n").count().collect() == [(size, 40)]
+    assert sum(p.stat().st_size for p in Path(scratch_dir, "found").glob("*.parquet")) < 3 * size
