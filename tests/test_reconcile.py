@@ -219,3 +219,11 @@ def test_stored_findings_hold_a_long_file_list_once(spark, order_with_many_files
     size = 12_000 * 130 - 2
     assert back.select(F.length("filename").alias("n")).groupBy("n").count().collect() == [(size, 40)]
     assert sum(p.stat().st_size for p in Path(scratch_dir, "found").glob("*.parquet")) < 3 * size
+
+
+def test_findings_are_sorted_without_their_file_lists(spark, order_with_many_files):
+    rows = FF.findings(*order_with_many_files, "2020-02-10", "month_end", ordered=True)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.index("Join") < plan.index("Sort ")
+    skus = [r.sku for r in rows.select("sku").collect()]
+    assert len(skus) == 40 and skus == sorted(skus)
