@@ -37,6 +37,8 @@ from edimatch.operators.components import connected_components
 NODE_SETS = 2048
 #: Fewest buckets that shingles are dealt into; a larger cluster has one for each shuffle partition.
 LEAST_BUCKETS = 64
+#: Text whose shingles share a bucket, about: a task holds all of them at once.
+BUCKET_BYTES = 64 << 20
 #: Bytes of a shingle's hash that travel.
 TOKEN_BYTES = 6
 #: Shingles of all sets of a node together, about.
@@ -111,6 +113,23 @@ def _set_parts(size: int, buckets: int):
     return parts
 
 
+def bucket_count(corpus_bytes: int, partitions: int) -> int:
+    """Buckets for the shingles of a corpus: more for a larger one, so that a bucket fits a task."""
+    return max(LEAST_BUCKETS, partitions, -(-corpus_bytes // BUCKET_BYTES))
+
+
+def occurrences(tokens: np.ndarray) -> np.ndarray:
+    """How often the token at each place occurs, up to 65535."""
+    order = np.argsort(tokens)
+    ordered = tokens[order]
+    starts = np.flatnonzero(np.concatenate([np.ones(min(1, len(tokens)), bool), ordered[1:] != ordered[:-1]]))
+    del ordered
+    counts = np.diff(np.append(starts, len(tokens)))
+    out = np.empty(len(tokens), np.uint16)
+    out[order] = np.repeat(np.minimum(counts, 65535).astype(np.uint16), counts)
+    return out
+
+
 def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of one bucket: the shingles that several rows have, each with its number of rows."""
     batches = [b for b in batches if b.num_rows]
@@ -122,8 +141,7 @@ def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     data = column.buffers()[2]
     tokens = unpacked(data[ends[0] : ends[-1]] if data is not None else b"")
     ends = (ends - ends[0]) // TOKEN_BYTES
-    _, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
-    spread = counts[place]
+    spread = occurrences(tokens)
     shared = spread > 1
     kept = np.concatenate([[0], np.cumsum(shared)])[ends]
     n = table["n"].to_numpy()
@@ -136,7 +154,7 @@ def _shared_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             "whole": pa.array(table["whole"].to_numpy()[keep]),
             "shared": pa.array(np.diff(bounds)),
             "tokens": binary_column(packed(tokens[shared]), bounds),
-            "spread": binary_column(np.minimum(spread[shared], 65535).astype(np.uint16), bounds),
+            "spread": binary_column(spread[shared], bounds),
         }
     )
 
@@ -217,9 +235,9 @@ def jaccard_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 75, n
     without a ``doc_id`` are left out; rows that repeat one are one document
     with all their runs. Other columns are ignored.
     """
-    spark = docs.sparkSession
-    buckets = max(LEAST_BUCKETS, shuffle_partitions(spark))
     docs = in_small_batches(docs).where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    buckets = bucket_count(size, shuffle_partitions(docs.sparkSession))
     parts = docs.mapInArrow(_set_parts(shingle_words, buckets), "bucket int, doc_id long, n long, whole long, tokens binary")
     shared = stored(
         parts.repartitionById(buckets, F.col("bucket")).mapInArrow(

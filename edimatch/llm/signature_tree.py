@@ -40,7 +40,7 @@ class SignatureTree:
         self.order = np.lexsort((sizes, [s.min() if len(s) else 0 for s in sets]))
         self.sets = [sets[i] for i in self.order]
         self.sizes = np.asarray(sizes, np.int64)[self.order]
-        self._leaves: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self._leaves: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
         nodes = [self._leaf(i, min(i + LEAF_SETS, len(sets))) for i in range(0, len(sets), LEAF_SETS)]
         while len(nodes) > 1:
             nodes = [self._join(nodes[i : i + 2]) for i in range(0, len(nodes), 2)]
@@ -65,17 +65,29 @@ class SignatureTree:
             max(a.excess, b.excess), (a, b),
         )
 
-    def incidence(self, node: Node) -> tuple[np.ndarray, np.ndarray]:
-        """Tokens of a leaf, and for each of its sets which of them it has."""
+    def incidence(self, node: Node) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Tokens of a leaf, and the set and the token of each of its entries.
+
+        A table of sets by tokens would take many times the memory of the sets.
+        """
         if node.first not in self._leaves:
             own = self.sets[node.first : node.last]
             tokens, column = np.unique(np.concatenate(own), return_inverse=True)
-            has = np.zeros((len(own), len(tokens)), np.float32)
-            has[np.repeat(np.arange(len(own)), [len(s) for s in own]), column] = 1
-            self._leaves[node.first] = tokens, has
+            row = np.repeat(np.arange(len(own), dtype=np.uint8), [len(s) for s in own])
+            self._leaves[node.first] = tokens, row, column.astype(np.int32)
         return self._leaves[node.first]
 
 
+def _sets_with(row: np.ndarray, column: np.ndarray, sets: int, tokens: int, chosen: np.ndarray) -> np.ndarray:
+    """For each set of a leaf, which of the ``chosen`` of its ``tokens`` it has."""
+    place = np.full(tokens, -1, np.int32)
+    place[chosen] = np.arange(len(chosen))
+    at = place[column]
+    has = np.zeros((sets, len(chosen)), np.float32)
+    has[row[at >= 0], at[at >= 0]] = 1
+    return has
+
+
 def _may_link(a: Node, b: Node, percent: int) -> bool:
     if 100 * a.largest < percent * b.smallest or 100 * b.largest < percent * a.smallest:
         return False
@@ -112,10 +124,12 @@ def linking_pairs(left: SignatureTree, right: SignatureTree, percent: int, diffe
         if b.children:
             stack += [(a, x) for x in b.children]
             continue
-        tokens_a, has_a = left.incidence(a)
-        tokens_b, has_b = right.incidence(b)
+        tokens_a, *entries_a = left.incidence(a)
+        tokens_b, *entries_b = right.incidence(b)
         _, at_a, at_b = np.intersect1d(tokens_a, tokens_b, assume_unique=True, return_indices=True)
-        overlap = np.rint(has_a[:, at_a] @ has_b[:, at_b].T).astype(np.int64)
+        has_a = _sets_with(*entries_a, a.last - a.first, len(tokens_a), at_a)
+        has_b = _sets_with(*entries_b, b.last - b.first, len(tokens_b), at_b)
+        overlap = np.rint(has_a @ has_b.T).astype(np.int64)
         total = left.sizes[a.first : a.last, None] + right.sizes[None, b.first : b.last]
         similar = ((100 + percent) * overlap >= percent * total) & ((2 * overlap < total) | (total >= 2 * different_below))
         while True:

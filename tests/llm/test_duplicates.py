@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+import tracemalloc
 
 import numpy as np
 
-from edimatch.llm import repeated_passages
+from edimatch.llm import near_duplicates, repeated_passages
 from edimatch.llm.near_duplicates import jaccard_groups
 from edimatch.llm.repeated_passages import without_repeats
 from edimatch.llm.run_length_index import RunLengthIndex
+from edimatch.llm.signature_tree import SignatureTree, linking_pairs
 
 
 def _groups(texts, percent=75):
@@ -119,3 +121,25 @@ def test_larger_corpora_are_dealt_into_more_groups_of_seeds():
     assert repeated_passages.bucket_count(0, 500) == 500
     for size in (10**9, 10**11):
         assert size / repeated_passages.bucket_count(size, 200) <= 4 << 20
+
+
+def test_comparing_sets_takes_memory_in_proportion_to_them():
+    rng = np.random.default_rng(3)
+    sets = [np.unique(rng.integers(0, 1 << 40, 1000).astype(np.uint64)) for _ in range(400)]
+    sets += [s[:-100] for s in sets]
+    tracemalloc.start()
+    tree = SignatureTree(sets, np.array([len(s) for s in sets]))
+    links = linking_pairs(tree, tree, 75)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {tuple(sorted(link)) for link in links} == {(i, i + 400) for i in range(400)}
+    assert peak < 6 * sum(s.nbytes for s in sets)
+
+
+def test_a_bucket_of_shingles_stays_small_in_a_larger_corpus():
+    assert near_duplicates.bucket_count(0, 4) == near_duplicates.LEAST_BUCKETS
+    assert near_duplicates.bucket_count(0, 500) == 500
+    assert 10**12 / near_duplicates.bucket_count(10**12, 200) <= near_duplicates.BUCKET_BYTES
+    tokens = np.array([7, 3, 7, 9, 7, 3], np.uint64)
+    assert near_duplicates.occurrences(tokens).tolist() == [3, 2, 3, 1, 3, 2]
+    assert near_duplicates.occurrences(tokens[:0]).tolist() == []
