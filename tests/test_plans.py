@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from edimatch.operators import extract
+from edimatch.operators import extract, ingest
 from edimatch.operators import findings as FF
 from edimatch.sources import inbox
 from edimatch.sources.tables import Tables
@@ -41,3 +41,10 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<filename:string>" in plan
     lines_plan = _plan(t.invoice_lines().select("filename").distinct())
     assert "ReadSchema: struct<filename:string>" in lines_plan
+
+
+def test_conditions_on_changed_files_do_not_repeat_the_parse(spark, sf001):
+    t = Tables(spark, sf001)
+    changed = ingest.loaded_name_content_changed(inbox.documents(t.edi_inbox()), t.invoice_lines())
+    plan = changed.where("NOT rejected AND file_lines > 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(", ~, -1)") == 1
