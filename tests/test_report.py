@@ -10,6 +10,7 @@ import os
 import pytest
 from builders import invoice_rows, receipt_rows
 from compare import spark_rows
+from pyspark.sql import functions as F
 
 from edimatch import schemas
 from edimatch.operators import findings as FF
@@ -130,3 +131,10 @@ def test_parts_follow_the_report_order(spark, sf001, scratch_dir, monkeypatch, b
     want = [tuple(r) for r in jobs.findings_month_end(spark, sf001, "2026-12-24").collect()]
     assert sorted(returned, key=str) == sorted(want, key=str) and want
     assert sorted(r[-1] for r in written[1:]) == sorted(r[-1] for r in want)
+
+
+def test_returned_rows_are_in_as_many_parts_as_the_report(spark, sf001, scratch_dir, monkeypatch):
+    monkeypatch.setattr(runs, "REPORT_PART_BYTES", 20_000)
+    returned = jobs.month_end_close_run(spark, sf001, "2026-12-24", scratch_dir)
+    parts = glob.glob(f"{scratch_dir}/report/part-*")
+    assert returned.select(F.spark_partition_id()).distinct().count() == len(parts) > 1
