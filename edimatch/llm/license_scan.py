@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from edimatch.llm.tables import stored
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# Java looks characters that are listed one by one up in a table, but tests ranges one after the other, many times slower.
+_BREAKS = "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 #: Letters, digits and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
-BREAK = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+WORD = f"[^{_BREAKS}]"
+BREAK = f"[{_BREAKS}]"
 
 PHRASES = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 TEMPLATES = {
